@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgelens.operators import market, prepare, rankings
+from lodgelens.operators import keywords, market, neighbourhoods, prepare, rankings
+from lodgelens.sources.geojson import polygon_vertices
 from lodgelens.sources.tables import read_table
 
 # Default parameters of the recommendation and keyword queries.
@@ -174,3 +175,76 @@ def guest_bookings_by_city(spark: SparkSession, tables: str) -> DataFrame:
 def top_guests_by_spend(spark: SparkSession, tables: str) -> DataFrame:
     """The guest who spent the most over all cities."""
     return rankings.top_guests_by_spend(_listings(spark, tables), _raw(spark, tables, "reviews"))
+
+
+# -- neighbourhoods -------------------------------------------------------------
+
+def _vertices(spark: SparkSession, tables: str) -> DataFrame:
+    return polygon_vertices(_raw(spark, tables, "neighbourhoods"))
+
+
+def assign_neighbourhoods(spark: SparkSession, tables: str) -> DataFrame:
+    """Neighbourhood of every listing row (first ring of first polygon)."""
+    return neighbourhoods.assign_neighbourhoods(_listings(spark, tables), _vertices(spark, tables))
+
+
+def assign_neighbourhoods_full_geometry(spark: SparkSession, tables: str) -> DataFrame:
+    """Neighbourhood of every listing row, honouring holes and all parts."""
+    return neighbourhoods.assign_neighbourhoods(
+        _listings(spark, tables), _vertices(spark, tables), full_geometry=True
+    )
+
+
+def avg_price_by_neighbourhood(spark: SparkSession, tables: str) -> DataFrame:
+    """Listing count and mean price per neighbourhood and city."""
+    return neighbourhoods.avg_price_by_neighbourhood(_listings(spark, tables), _vertices(spark, tables))
+
+
+def neighbourhood_evaluation(spark: SparkSession, tables: str) -> DataFrame:
+    """Computed Seattle neighbourhoods against the truth labels."""
+    return neighbourhoods.neighbourhood_evaluation(
+        _listings(spark, tables), _vertices(spark, tables), _raw(spark, tables, "neighbourhood_truth")
+    )
+
+
+def neighbourhood_amenities(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct amenities per neighbourhood and city."""
+    listings = _listings(spark, tables)
+    assignments = neighbourhoods.assign_neighbourhoods(listings, _vertices(spark, tables))
+    return neighbourhoods.amenities_by_neighbourhood(listings, assignments)
+
+
+def price_map_points(spark: SparkSession, tables: str) -> DataFrame:
+    """Coordinates and price of New York listings."""
+    return neighbourhoods.price_map_points(_listings(spark, tables))
+
+
+# -- keywords -------------------------------------------------------------------
+
+def term_frequencies(spark: SparkSession, tables: str) -> DataFrame:
+    """Term counts and frequencies of every listing description."""
+    return keywords.term_frequencies(keywords.documents(_listings(spark, tables)))
+
+
+def document_frequencies(spark: SparkSession, tables: str) -> DataFrame:
+    """Listings containing each description word, and its inverse frequency."""
+    return keywords.document_frequencies(_listings(spark, tables))
+
+
+def listing_keywords(spark: SparkSession, tables: str) -> DataFrame:
+    """Top 100 TF-IDF terms of every listing."""
+    return keywords.listing_keywords(_listings(spark, tables))
+
+
+def neighbourhood_keywords(spark: SparkSession, tables: str) -> DataFrame:
+    """Top 100 TF-IDF terms of every neighbourhood, pooling its listings."""
+    listings = _listings(spark, tables)
+    assignments = neighbourhoods.assign_neighbourhoods(listings, _vertices(spark, tables))
+    return keywords.neighbourhood_keywords(listings, assignments)
+
+
+def neighbourhood_keywords_first(spark: SparkSession, tables: str) -> DataFrame:
+    """Top 100 TF-IDF terms of each neighbourhood's lowest listing id."""
+    listings = _listings(spark, tables)
+    assignments = neighbourhoods.assign_neighbourhoods(listings, _vertices(spark, tables))
+    return keywords.neighbourhood_keywords(listings, assignments, mode="first")

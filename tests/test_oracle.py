@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from lodgelens import queries as Q
-from lodgelens.operators import market, prepare, rankings
+from lodgelens.operators import keywords, market, neighbourhoods, prepare, rankings
 
 from tests.oracle import assert_same_rows
 
@@ -37,6 +37,18 @@ CASES = {
     "top_guests_by_bookings": (Q.top_guests_by_bookings, rankings.TOP_GUESTS_BY_BOOKINGS_SQL),
     "guest_bookings_by_city": (Q.guest_bookings_by_city, rankings.GUEST_BOOKINGS_BY_CITY_SQL),
     "top_guests_by_spend": (Q.top_guests_by_spend, rankings.TOP_GUESTS_BY_SPEND_SQL),
+    "assign_neighbourhoods": (Q.assign_neighbourhoods, neighbourhoods.ASSIGN_NEIGHBOURHOODS_SQL),
+    "assign_neighbourhoods_full_geometry": (
+        Q.assign_neighbourhoods_full_geometry, neighbourhoods.ASSIGN_NEIGHBOURHOODS_FULL_GEOMETRY_SQL),
+    "avg_price_by_neighbourhood": (Q.avg_price_by_neighbourhood, neighbourhoods.AVG_PRICE_BY_NEIGHBOURHOOD_SQL),
+    "neighbourhood_evaluation": (Q.neighbourhood_evaluation, neighbourhoods.NEIGHBOURHOOD_EVALUATION_SQL),
+    "neighbourhood_amenities": (Q.neighbourhood_amenities, neighbourhoods.NEIGHBOURHOOD_AMENITIES_SQL),
+    "price_map_points": (Q.price_map_points, neighbourhoods.PRICE_MAP_SQL),
+    "term_frequencies": (Q.term_frequencies, keywords.TERM_FREQUENCIES_SQL),
+    "document_frequencies": (Q.document_frequencies, keywords.DOCUMENT_FREQUENCIES_SQL),
+    "listing_keywords": (Q.listing_keywords, keywords.LISTING_KEYWORDS_SQL),
+    "neighbourhood_keywords": (Q.neighbourhood_keywords, keywords.NEIGHBOURHOOD_KEYWORDS_SQL),
+    "neighbourhood_keywords_first": (Q.neighbourhood_keywords_first, keywords.NEIGHBOURHOOD_KEYWORDS_FIRST_SQL),
 }
 
 
