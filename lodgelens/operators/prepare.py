@@ -220,15 +220,15 @@ PREPARED_LISTINGS_SQL = "SELECT " + ", ".join(
 # A WITH clause naming the cleaned listings ``prepared``.
 WITH_PREPARED = f"WITH prepared AS ({PREPARED_LISTINGS_SQL}) "
 
-_SQL_UPPER_PUNCT = C.UPPER_ASCII + C.DESCRIPTION_PUNCTUATION.replace("'", "''")
-_SQL_UPPER_AMENITY_PUNCT = C.UPPER_ASCII + C.AMENITY_PUNCTUATION.replace("'", "''")
+SQL_UPPER_PUNCT = C.UPPER_ASCII + C.DESCRIPTION_PUNCTUATION.replace("'", "''")
+SQL_UPPER_AMENITY_PUNCT = C.UPPER_ASCII + C.AMENITY_PUNCTUATION.replace("'", "''")
 
 NORMALIZED_DESCRIPTIONS_SQL = (
-    f"SELECT id, translate(description, '{_SQL_UPPER_PUNCT}', '{C.LOWER_ASCII}') AS description FROM listings"
+    f"SELECT id, translate(description, '{SQL_UPPER_PUNCT}', '{C.LOWER_ASCII}') AS description FROM listings"
 )
 
 NORMALIZED_AMENITIES_SQL = (
-    f"SELECT id, string_split(translate(amenities, '{_SQL_UPPER_AMENITY_PUNCT}', '{C.LOWER_ASCII}'), ',')"
+    f"SELECT id, string_split(translate(amenities, '{SQL_UPPER_AMENITY_PUNCT}', '{C.LOWER_ASCII}'), ',')"
     " AS amenities FROM listings"
 )
 

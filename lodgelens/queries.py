@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgelens.operators import keywords, market, neighbourhoods, prepare, rankings
+from lodgelens.operators import keywords, market, neighbourhoods, prepare, rankings, recommend
 from lodgelens.sources.geojson import polygon_vertices
 from lodgelens.sources.tables import read_table
 
@@ -248,3 +248,43 @@ def neighbourhood_keywords_first(spark: SparkSession, tables: str) -> DataFrame:
     listings = _listings(spark, tables)
     assignments = neighbourhoods.assign_neighbourhoods(listings, _vertices(spark, tables))
     return keywords.neighbourhood_keywords(listings, assignments, mode="first")
+
+
+# -- recommendations --------------------------------------------------------------
+
+def listings_within_radius(spark: SparkSession, tables: str) -> DataFrame:
+    """Listing rows within the default radius of the default anchor."""
+    return recommend.listings_within_radius(_listings(spark, tables), [ANCHOR_ID], RADIUS_KM)
+
+
+def comparable_listings(spark: SparkSession, tables: str) -> DataFrame:
+    """Open, same-room-type, similarly priced listings for the default anchor."""
+    return recommend.comparable_listings(
+        _listings(spark, tables), _raw(spark, tables, "calendar"), [ANCHOR_ID], STAY_DATE, PRICE_SENSITIVITY_PCT
+    )
+
+
+def amenity_overlap(spark: SparkSession, tables: str) -> DataFrame:
+    """Amenities every listing shares with the default anchor."""
+    return recommend.amenity_overlap(_listings(spark, tables), ANCHOR_ID)
+
+
+def alternative_listings(spark: SparkSession, tables: str) -> DataFrame:
+    """Up to twenty ranked alternatives for the default anchor and date."""
+    return recommend.alternative_listings(
+        _listings(spark, tables), _raw(spark, tables, "calendar"), [ANCHOR_ID],
+        STAY_DATE, PRICE_SENSITIVITY_PCT, RADIUS_KM, RESULTS,
+    )
+
+
+def alternatives_for_all_listings(spark: SparkSession, tables: str) -> DataFrame:
+    """Up to twenty alternatives for every listing on the default date."""
+    return recommend.alternatives_for_all_listings(
+        _listings(spark, tables), _raw(spark, tables, "calendar"),
+        STAY_DATE, PRICE_SENSITIVITY_PCT, RADIUS_KM, RESULTS,
+    )
+
+
+def nearby_listing_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of listings within one kilometre of each other."""
+    return recommend.nearby_listing_pairs(_listings(spark, tables), PAIR_RADIUS_KM)

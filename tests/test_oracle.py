@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from lodgelens import queries as Q
-from lodgelens.operators import keywords, market, neighbourhoods, prepare, rankings
+from lodgelens.operators import keywords, market, neighbourhoods, prepare, rankings, recommend
 
 from tests.oracle import assert_same_rows
 
@@ -49,6 +49,14 @@ CASES = {
     "listing_keywords": (Q.listing_keywords, keywords.LISTING_KEYWORDS_SQL),
     "neighbourhood_keywords": (Q.neighbourhood_keywords, keywords.NEIGHBOURHOOD_KEYWORDS_SQL),
     "neighbourhood_keywords_first": (Q.neighbourhood_keywords_first, keywords.NEIGHBOURHOOD_KEYWORDS_FIRST_SQL),
+    "listings_within_radius": (Q.listings_within_radius, recommend.listings_within_radius_sql(41573, 10.0)),
+    "comparable_listings": (Q.comparable_listings, recommend.comparable_listings_sql(41573, "2016-12-15", 30.0)),
+    "amenity_overlap": (Q.amenity_overlap, recommend.amenity_overlap_sql(41573)),
+    "alternative_listings": (
+        Q.alternative_listings, recommend.alternative_listings_sql(41573, "2016-12-15", 30.0, 10.0, 20)),
+    "alternatives_for_all_listings": (
+        Q.alternatives_for_all_listings, recommend.alternative_listings_sql(None, "2016-12-15", 30.0, 10.0, 20)),
+    "nearby_listing_pairs": (Q.nearby_listing_pairs, recommend.nearby_listing_pairs_sql(1.0)),
 }
 
 
