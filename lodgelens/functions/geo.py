@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
@@ -68,35 +68,36 @@ def _band_of(lat: Column, cell_km: Column) -> Column:
     return F.floor((lat + F.lit(90.0)) / step).cast("bigint")
 
 
-def grid_cell(lat: Column, lon: Column, cell_km: Column | float) -> Column:
-    """The cell of a point: struct(band, cell).  Null for a null coordinate."""
-    size = F.lit(cell_km) if not isinstance(cell_km, Column) else cell_km
-    band = _band_of(lat, size)
-    cell = F.struct(band.alias("band"), _cell_of(lon, _cells_in_band(band, size)).alias("cell"))
-    return F.when(lat.isNotNull() & lon.isNotNull(), cell)
-
-
-def neighbour_cells(lat: Column, lon: Column, cell_km: Column | float) -> Column:
-    """The cells (up to 9) that can hold a point within ``cell_km`` of the
-    given one, as an array of struct(band, cell) without repeats.  Empty for
-    a null coordinate, so an explode drops the row."""
-    size = F.lit(cell_km) if not isinstance(cell_km, Column) else cell_km
-    home = _band_of(lat, size)
-
-    def band_cells(offset: int) -> Column:
-        band = home + offset
-        cells = _cells_in_band(band, size)
-        centre = _cell_of(lon, cells)
-        shifted = [F.pmod(centre + d, cells) for d in (-1, 0, 1)]
-        return F.transform(
-            F.array_distinct(F.array(*shifted)),
-            lambda c: F.struct(band.alias("band"), c.alias("cell")),
-        )
-
-    every = F.concat(band_cells(-1), band_cells(0), band_cells(1))
-    return F.when(lat.isNotNull() & lon.isNotNull(), every).otherwise(
-        F.array().cast("array<struct<band:bigint,cell:bigint>>")
-    )
+def with_grid_cell(df: DataFrame, lat: str, lon: str, cell_km: Column | float) -> DataFrame:
+    """Add ``band`` and ``cell``, the cell holding each point; rows with a
+    null coordinate are dropped.  Built in stages so every generated
+    expression stays small."""
+    size = cell_km if isinstance(cell_km, Column) else F.lit(float(cell_km))
+    known = df.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+    # Keys are declared non-null (coordinates were checked above), so the
+    # join does not push not-null filters that would repeat the key
+    # expressions below the projection.
+    out = known.withColumn("band", F.coalesce(_band_of(F.col(lat), size), F.lit(0).cast("bigint")))
+    out = out.withColumn("__cells", _cells_in_band(F.col("band"), size))
+    cell = F.coalesce(_cell_of(F.col(lon), F.col("__cells")), F.lit(0).cast("bigint"))
+    return out.withColumn("cell", cell).drop("__cells")
+
+
+def with_neighbour_cells(df: DataFrame, lat: str, lon: str, cell_km: Column | float) -> DataFrame:
+    """One row per cell (up to 9) that can hold a point within ``cell_km``
+    of the row's point, as ``band`` and ``cell`` columns; rows with a null
+    coordinate are dropped."""
+    size = cell_km if isinstance(cell_km, Column) else F.lit(float(cell_km))
+    known = df.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+    bands = known.withColumn("__offset", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
+    home = F.coalesce(_band_of(F.col(lat), size), F.lit(0).cast("bigint"))
+    bands = bands.withColumn("band", home + F.col("__offset")).drop("__offset")
+    bands = bands.withColumn("__cells", _cells_in_band(F.col("band"), size))
+    bands = bands.withColumn("__centre", _cell_of(F.col(lon), F.col("__cells")))
+    around = F.array_distinct(F.array(*[
+        F.coalesce(F.pmod(F.col("__centre") + d, F.col("__cells")), F.lit(0).cast("bigint")) for d in (-1, 0, 1)
+    ]))
+    return bands.withColumn("cell", F.explode(around)).drop("__cells", "__centre")
 
 
 def grid_level(radius_km: Column) -> Column:

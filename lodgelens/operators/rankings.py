@@ -36,7 +36,7 @@ def taken_days(calendar: DataFrame) -> DataFrame:
     )
 
 
-def _host_income(listings: DataFrame, calendar: DataFrame, cities: Sequence[str] | None) -> DataFrame:
+def host_income(listings: DataFrame, calendar: DataFrame, cities: Sequence[str] | None) -> DataFrame:
     """Income per (city, host_id, host_name): the listing price summed over
     every pair of a taken calendar row and a listing row of equal id."""
     days = taken_days(calendar)
@@ -61,7 +61,7 @@ def top_hosts_by_income(
 ) -> DataFrame:
     """Per city, the ``k`` hosts with the highest income from taken days at
     list price; ``cities=None`` ranks every city text, ``k=None`` keeps all."""
-    income = _host_income(listings, calendar, cities)
+    income = host_income(listings, calendar, cities)
     out = ranked(income, ["city"], _income_order(), k)
     return out.select("city", F.col("rank").cast("int"), "host_id", "host_name", "income")
 
@@ -85,7 +85,7 @@ def listing_income(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def _bookings(listings: DataFrame, reviews: DataFrame, cities: Sequence[str] | None) -> DataFrame:
+def guest_bookings(listings: DataFrame, reviews: DataFrame, cities: Sequence[str] | None) -> DataFrame:
     """Bookings per (city, reviewer_id, reviewer_name): one per pair of a
     review row and a listing row with equal id."""
     per_guest = reviews.groupBy("listing_id", "reviewer_id", "reviewer_name").agg(
@@ -110,7 +110,7 @@ def top_guests_by_bookings(
     listings: DataFrame, reviews: DataFrame, cities: Sequence[str] | None = REPORT_CITIES, k: int | None = 3
 ) -> DataFrame:
     """Per city, the ``k`` guests with the most bookings (one per review)."""
-    out = ranked(_bookings(listings, reviews, cities), ["city"], _booking_order(), k)
+    out = ranked(guest_bookings(listings, reviews, cities), ["city"], _booking_order(), k)
     return out.select("city", F.col("rank").cast("int"), "reviewer_id", "reviewer_name", "bookings")
 
 

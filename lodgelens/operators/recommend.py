@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.cleaning import amenity_tokens
-from lodgelens.functions.geo import grid_cell, grid_level, haversine_km, level_cell_km, neighbour_cells
+from lodgelens.functions.geo import grid_level, haversine_km, level_cell_km, with_grid_cell, with_neighbour_cells
 from lodgelens.functions.ranking import ranked
 from lodgelens.operators.prepare import PREPARED_LISTINGS_SQL, SQL_UPPER_AMENITY_PUNCT
 
@@ -87,11 +87,9 @@ def _within_radius(points: DataFrame, anchors: DataFrame, radius_km: float, broa
     """Pairs of anchors and listing rows within ``radius_km`` (inclusive),
     found through one equi-join on grid cells of the radius's size."""
     cell_km = max(radius_km, 1e-3)
-    probe = anchors.select("*", F.explode(neighbour_cells(F.col("a_lat"), F.col("a_lon"), cell_km)).alias("k"))
-    probe = probe.select("*", F.col("k.band").alias("band"), F.col("k.cell").alias("cell")).drop("k")
+    probe = with_neighbour_cells(anchors, "a_lat", "a_lon", cell_km)
     cells = points.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    cells = cells.withColumn("k", grid_cell(F.col("latitude"), F.col("longitude"), cell_km))
-    cells = cells.select("*", F.col("k.band").alias("band"), F.col("k.cell").alias("cell")).drop("k")
+    cells = with_grid_cell(cells, "latitude", "longitude", cell_km)
     probe = F.broadcast(probe) if broadcast else probe
     pairs = cells.join(probe, ["band", "cell"])
     distance = haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("latitude"), F.col("longitude"))
@@ -165,10 +163,9 @@ def alternatives(
         asks = asks.withColumn("cell_km", level_cell_km(F.col("level")))
         levels = sorted(r[0] for r in asks.select("level").distinct().collect())
 
-    probe = asks.select("*", F.explode(neighbour_cells(F.col("a_lat"), F.col("a_lon"), F.col("cell_km"))).alias("k"))
-    probe = probe.select(
+    probe = with_neighbour_cells(asks, "a_lat", "a_lon", F.col("cell_km")).select(
         "request_key", "anchor_id", "date", "level", "radius_km", "n", "cap", "a_lat", "a_lon", "a_tokens",
-        F.col("a_room_type").alias("room_type"), F.col("k.band").alias("band"), F.col("k.cell").alias("cell"),
+        F.col("a_room_type").alias("room_type"), "band", "cell",
     )
 
     open_days = open_on(calendar, requests).withColumnRenamed("listing_id", "id")
@@ -177,13 +174,11 @@ def alternatives(
     ).select("id", "name", "room_type", "price", "latitude", "longitude", "amenities")
     candidates = rows.join(open_days, "id")
     if levels is None:
-        candidates = candidates.withColumn("level", F.lit(0)).withColumn(
-            "k", grid_cell(F.col("latitude"), F.col("longitude"), max(radius_km, 1e-3)))
+        candidates = with_grid_cell(candidates.withColumn("level", F.lit(0)), "latitude", "longitude",
+                                    max(radius_km, 1e-3))
     else:
         candidates = candidates.withColumn("level", F.explode(F.array(*[F.lit(v) for v in levels] or [F.lit(0)])))
-        candidates = candidates.withColumn(
-            "k", grid_cell(F.col("latitude"), F.col("longitude"), level_cell_km(F.col("level"))))
-    candidates = candidates.select("*", F.col("k.band").alias("band"), F.col("k.cell").alias("cell")).drop("k")
+        candidates = with_grid_cell(candidates, "latitude", "longitude", level_cell_km(F.col("level")))
 
     probe = F.broadcast(probe) if bounded_requests else probe
     pairs = candidates.join(probe, ["date", "level", "band", "cell", "room_type"])

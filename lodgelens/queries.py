@@ -10,9 +10,14 @@ are parameters of the underlying operators.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.operators import keywords, market, neighbourhoods, prepare, rankings, recommend
+from lodgelens.plans import exports, requests
+from lodgelens.session import work_dir
+from lodgelens.streaming import incremental
 from lodgelens.sources.geojson import polygon_vertices
 from lodgelens.sources.tables import read_table
 
@@ -288,3 +293,105 @@ def alternatives_for_all_listings(spark: SparkSession, tables: str) -> DataFrame
 def nearby_listing_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Pairs of listings within one kilometre of each other."""
     return recommend.nearby_listing_pairs(_listings(spark, tables), PAIR_RADIUS_KM)
+
+
+# -- request batches and published files ---------------------------------------------
+
+def _published_root(spark: SparkSession) -> str:
+    return f"{work_dir(spark)}/published"
+
+
+def alternative_search_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """Answer the batch of recommendation requests; publish answers and
+    rejected requests with their reasons."""
+    answers, rejected = requests.answer_alternative_requests(
+        _listings(spark, tables), _raw(spark, tables, "calendar"), _raw(spark, tables, "alternative_requests")
+    )
+    return exports.publish_request_answers(
+        spark, answers, rejected, _published_root(spark), "alternative_search_requests",
+        exports.ALTERNATIVES_SCHEMA,
+    )
+
+
+def keyword_search_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """Answer the batch of keyword requests; publish answers and rejected
+    requests with their reasons."""
+    listings = _listings(spark, tables)
+    assignments = neighbourhoods.assign_neighbourhoods(listings, _vertices(spark, tables))
+    answers, rejected = requests.answer_keyword_requests(
+        listings, assignments, _raw(spark, tables, "keyword_requests")
+    )
+    return exports.publish_request_answers(
+        spark, answers, rejected, _published_root(spark), "keyword_search_requests", exports.KEYWORDS_SCHEMA
+    )
+
+
+def export_neighbourhood_assignments(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish the neighbourhood of every listing row."""
+    return exports.export_neighbourhood_assignments(
+        _listings(spark, tables), _vertices(spark, tables), _published_root(spark)
+    )
+
+
+def export_neighbourhood_amenities(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish the distinct amenities per neighbourhood and city."""
+    return exports.export_neighbourhood_amenities(
+        _listings(spark, tables), _vertices(spark, tables), _published_root(spark)
+    )
+
+
+def export_price_map(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish coordinates and prices of New York listings."""
+    return exports.export_price_map(_listings(spark, tables), _published_root(spark))
+
+
+# -- streaming ---------------------------------------------------------------------
+
+def _stream_folders(spark: SparkSession, tables: str, job: str) -> tuple[str, str]:
+    """State and checkpoint folders of a streaming job over one table folder;
+    the same folder resumes where the last run stopped."""
+    key = hashlib.sha1(tables.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    base = f"{work_dir(spark)}/streaming/{job}/{key}"
+    return f"{base}/state", f"{base}/checkpoint"
+
+
+def streaming_market_summary_by_city(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-city market summary kept current as listing rows arrive."""
+    state, checkpoint = _stream_folders(spark, tables, "market_summary_by_city")
+    incremental.maintain(incremental.table_stream(spark, tables, "listings"), incremental.market_partials,
+                         state, checkpoint)
+    return incremental.market_summary(incremental.committed_partials(spark, state, incremental.MARKET_PARTIAL))
+
+
+def streaming_document_frequencies(spark: SparkSession, tables: str) -> DataFrame:
+    """Description-word document counts kept current as listing rows arrive."""
+    state, checkpoint = _stream_folders(spark, tables, "document_frequencies")
+    incremental.maintain(incremental.table_stream(spark, tables, "listings"),
+                         incremental.document_frequency_partials, state, checkpoint)
+    return incremental.document_frequency_totals(
+        incremental.committed_partials(spark, state, incremental.DF_PARTIAL))
+
+
+def streaming_guest_bookings(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-city guest bookings kept current as review rows arrive."""
+    state, checkpoint = _stream_folders(spark, tables, "guest_bookings")
+    incremental.maintain(incremental.table_stream(spark, tables, "reviews"),
+                         incremental.guest_booking_partials(_listings(spark, tables)), state, checkpoint)
+    return incremental.guest_booking_totals(incremental.committed_partials(spark, state, incremental.GUEST_PARTIAL))
+
+
+def streaming_host_income(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-city host income kept current as calendar rows arrive."""
+    state, checkpoint = _stream_folders(spark, tables, "host_income")
+    incremental.maintain(incremental.table_stream(spark, tables, "calendar"),
+                         incremental.host_income_partials(_listings(spark, tables)), state, checkpoint)
+    return incremental.host_income_totals(incremental.committed_partials(spark, state, incremental.HOST_PARTIAL))
+
+
+def streaming_listing_income(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-listing taken days and income kept current as calendar rows arrive."""
+    state, checkpoint = _stream_folders(spark, tables, "listing_income")
+    incremental.maintain(incremental.table_stream(spark, tables, "calendar"), incremental.taken_day_partials,
+                         state, checkpoint)
+    return incremental.listing_income_totals(
+        incremental.committed_partials(spark, state, incremental.TAKEN_PARTIAL), _listings(spark, tables))
