@@ -139,6 +139,7 @@ _DOCS_SQL = (
 )
 TERM_FREQUENCIES_SQL = _DOCS_SQL + "SELECT id, term, n, tf FROM tf"
 DOCUMENT_FREQUENCIES_SQL = _DOCS_SQL + "SELECT term, df, idf FROM dfs"
+DOCUMENT_COUNTS_SQL = _DOCS_SQL + "SELECT term, df FROM dfs"
 LISTING_KEYWORDS_SQL = _DOCS_SQL + (
     "SELECT id, rank, term, tf_idf FROM (SELECT id, term, tf * idf AS tf_idf, row_number() OVER ("
     "PARTITION BY id ORDER BY tf * idf DESC, term ASC) AS rank FROM tf JOIN dfs USING (term)) WHERE rank <= 100"

@@ -58,3 +58,8 @@ def ingest_neighbourhood_polygons(spark: SparkSession, geojson_path: str, table_
     """GeoJSON boundaries to the vertex table."""
     read_polygons(spark, geojson_path, name_property).write.mode("errorifexists").parquet(table_path)
     return spark.read.schema(_ddl(VERTEX_COLUMNS)).parquet(table_path)
+
+
+# Reference SQL (DuckDB): an ingested table equals the table it was exported from.
+INGESTED_CALENDAR_SQL = "SELECT listing_id, date, available FROM calendar"
+INGESTED_REVIEWS_SQL = "SELECT listing_id, id, date, reviewer_id, reviewer_name, comments FROM reviews"

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.operators import keywords, market, neighbourhoods, prepare, rankings, recommend
 from lodgelens.plans import exports, requests
+from lodgelens.plans.report import rental_report as _report
 from lodgelens.session import work_dir
 from lodgelens.streaming import incremental
 from lodgelens.sources.geojson import polygon_vertices
@@ -29,6 +30,16 @@ RADIUS_KM = 10.0
 RESULTS = 20
 PAIR_RADIUS_KM = 1.0
 
+# Reference SQL (DuckDB) of the recommendation queries at the defaults above.
+LISTINGS_WITHIN_RADIUS_SQL = recommend.listings_within_radius_sql(ANCHOR_ID, RADIUS_KM)
+COMPARABLE_LISTINGS_SQL = recommend.comparable_listings_sql(ANCHOR_ID, STAY_DATE, PRICE_SENSITIVITY_PCT)
+AMENITY_OVERLAP_SQL = recommend.amenity_overlap_sql(ANCHOR_ID)
+ALTERNATIVE_LISTINGS_SQL = recommend.alternative_listings_sql(
+    ANCHOR_ID, STAY_DATE, PRICE_SENSITIVITY_PCT, RADIUS_KM, RESULTS)
+ALTERNATIVES_FOR_ALL_LISTINGS_SQL = recommend.alternative_listings_sql(
+    None, STAY_DATE, PRICE_SENSITIVITY_PCT, RADIUS_KM, RESULTS)
+NEARBY_LISTING_PAIRS_SQL = recommend.nearby_listing_pairs_sql(PAIR_RADIUS_KM)
+
 
 def _raw(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return read_table(spark, tables, name)
@@ -395,3 +406,13 @@ def streaming_listing_income(spark: SparkSession, tables: str) -> DataFrame:
                          state, checkpoint)
     return incremental.listing_income_totals(
         incremental.committed_partials(spark, state, incremental.TAKEN_PARTIAL), _listings(spark, tables))
+
+
+# -- the whole report -------------------------------------------------------------------
+
+def rental_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Run every report section into a new run folder; one row per section."""
+    return _report(
+        spark, _raw(spark, tables, "listings"), _raw(spark, tables, "calendar"), _raw(spark, tables, "reviews"),
+        _vertices(spark, tables), _raw(spark, tables, "neighbourhood_truth"), f"{work_dir(spark)}/reports",
+    )

@@ -69,3 +69,18 @@ def read_polygons(spark: SparkSession, path: str, name_property: str = "neighbou
         F.col("f.geometry.coordinates").alias("coordinates"),
     )
     return _vertices(features)
+
+
+# Reference SQL (DuckDB) for the vertex table of a neighbourhoods table,
+# used by the tests to check the readers above.
+POLYGON_VERTICES_SQL = (
+    "WITH geo AS (SELECT feature_idx, neighbourhood, json_transform(CASE WHEN geometry_type = 'Polygon' "
+    "THEN '[' || coordinates || ']' ELSE coordinates END, '[[[[\"DOUBLE\"]]]]') AS g FROM neighbourhoods "
+    "WHERE geometry_type IN ('Polygon', 'MultiPolygon')), "
+    "parts AS (SELECT feature_idx, neighbourhood, g, unnest(range(1, len(g) + 1)) AS p FROM geo), "
+    "rings AS (SELECT feature_idx, neighbourhood, g, p, unnest(range(1, len(g[p]) + 1)) AS r FROM parts), "
+    "verts AS (SELECT feature_idx, neighbourhood, g, p, r, unnest(range(1, len(g[p][r]) + 1)) AS v FROM rings) "
+    "SELECT feature_idx::INTEGER AS feature_idx, neighbourhood, (p - 1)::INTEGER AS part_idx, "
+    "(r - 1)::INTEGER AS ring_idx, (v - 1)::INTEGER AS vertex_idx, g[p][r][v][1] AS x, g[p][r][v][2] AS y "
+    "FROM verts"
+)

@@ -29,7 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.functions.cleaning import description_tokens, normalized_description
-from lodgelens.operators import market, prepare, rankings
+from lodgelens.operators import keywords, market, prepare, rankings
+from lodgelens.operators.prepare import WITH_PREPARED
 
 LEDGER_SCHEMA = "batch_id bigint, attempt string"
 
@@ -195,3 +196,21 @@ def listing_income_totals(partials: DataFrame, listings: DataFrame) -> DataFrame
     prices = listings.groupBy("id").agg(F.sum("price").alias("price_sum"))
     joined = days.join(prices, days.listing_id == prices.id)
     return joined.select("listing_id", "taken_days", (F.col("taken_days") * F.col("price_sum")).alias("income"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): once every row has arrived, each result equals the
+# batch computation over the whole table.
+
+STREAMING_MARKET_SUMMARY_SQL = market.MARKET_SUMMARY_BY_CITY_SQL
+STREAMING_DOCUMENT_FREQUENCIES_SQL = keywords.DOCUMENT_COUNTS_SQL
+STREAMING_GUEST_BOOKINGS_SQL = WITH_PREPARED + (
+    "SELECT l.city, r.reviewer_id, r.reviewer_name, count(*) AS bookings FROM reviews r "
+    "JOIN prepared l ON r.listing_id = l.id GROUP BY l.city, r.reviewer_id, r.reviewer_name"
+)
+STREAMING_HOST_INCOME_SQL = WITH_PREPARED + (
+    "SELECT l.city, l.host_id, l.host_name, count(*) AS taken_days, sum(l.price) AS income "
+    "FROM prepared l JOIN calendar c ON c.listing_id = l.id WHERE c.available = 'f' "
+    "GROUP BY l.city, l.host_id, l.host_name"
+)
+STREAMING_LISTING_INCOME_SQL = rankings.LISTING_INCOME_SQL
