@@ -65,6 +65,39 @@ def shared_amenities(candidate_tokens: Column, anchor_tokens: Column) -> Column:
     return F.size(F.filter(candidate_tokens, lambda t: F.array_contains(anchor_tokens, t))).cast("int")
 
 
+# Repeat levels kept per candidate: level k holds each token once for every
+# occurrence beyond its k-th, so a token repeated c times lies in levels
+# 0 .. c-1.  Deeper repeats fall back to a per-entry test.
+REPEAT_LEVELS = 3
+
+
+def with_repeat_levels(df: DataFrame, tokens: str) -> DataFrame:
+    """Add ``<tokens>_r1`` .. ``<tokens>_r{REPEAT_LEVELS}``: the entries of
+    the previous level that are not the first occurrence of their value."""
+    prev = tokens
+    for k in range(1, REPEAT_LEVELS + 1):
+        name = f"{tokens}_r{k}"
+        level = F.col(prev)
+        df = df.withColumn(name, F.filter(level, lambda x, i: F.array_position(level, x) < i + 1))
+        prev = name
+    return df
+
+
+def shared_amenities_by_levels(tokens: str, anchor_tokens: Column) -> Column:
+    """Same count as ``shared_amenities`` from the repeat levels of
+    ``with_repeat_levels``: a token occurring c times in the candidate
+    list is counted once per level it reaches, so the sum over levels of
+    distinct common tokens (a hash-based, code-generated intersection)
+    equals the entries found in the anchor's list.  Only tokens repeated
+    more than REPEAT_LEVELS times reach the per-entry test."""
+    total = F.size(F.array_intersect(F.col(tokens), anchor_tokens))
+    for k in range(1, REPEAT_LEVELS):
+        total = total + F.size(F.array_intersect(F.col(f"{tokens}_r{k}"), anchor_tokens))
+    deepest = F.col(f"{tokens}_r{REPEAT_LEVELS}")
+    rest = F.when(F.size(deepest) > 0, shared_amenities(deepest, anchor_tokens)).otherwise(F.lit(0))
+    return (total + rest).cast("int")
+
+
 def amenity_overlap(listings: DataFrame, anchor_id: int) -> DataFrame:
     """anchor_id, id and shared amenity count for every listing row.
 
@@ -90,7 +123,7 @@ def _within_radius(points: DataFrame, anchors: DataFrame, radius_km: float, broa
     probe = with_neighbour_cells(anchors, "a_lat", "a_lon", cell_km)
     cells = points.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     cells = with_grid_cell(cells, "latitude", "longitude", cell_km)
-    probe = F.broadcast(probe) if broadcast else probe
+    probe = F.broadcast(probe) if broadcast else probe.hint("merge")
     pairs = cells.join(probe, ["band", "cell"])
     distance = haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("latitude"), F.col("longitude"))
     return pairs.withColumn("distance", distance).where(F.col("distance") <= F.lit(radius_km))
@@ -171,8 +204,8 @@ def alternatives(
     open_days = open_on(calendar, requests).withColumnRenamed("listing_id", "id")
     rows = listings.where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("price").isNotNull()
-    ).select("id", "name", "room_type", "price", "latitude", "longitude", "amenities")
-    candidates = rows.join(open_days, "id")
+    ).select("id", "name", "room_type", "price", "latitude", "longitude", amenity_tokens("amenities").alias("tokens"))
+    candidates = with_repeat_levels(rows, "tokens").join(open_days, "id")
     if levels is None:
         candidates = with_grid_cell(candidates.withColumn("level", F.lit(0)), "latitude", "longitude",
                                     max(radius_km, 1e-3))
@@ -180,29 +213,29 @@ def alternatives(
         candidates = candidates.withColumn("level", F.explode(F.array(*[F.lit(v) for v in levels] or [F.lit(0)])))
         candidates = with_grid_cell(candidates, "latitude", "longitude", level_cell_km(F.col("level")))
 
-    probe = F.broadcast(probe) if bounded_requests else probe
+    # A bounded request table is broadcast.  Otherwise both sides are
+    # shuffled on the cell key: pair generation then spreads over many
+    # tasks, and adaptive execution splits cells that hold many listings.
+    probe = F.broadcast(probe) if bounded_requests else probe.hint("merge")
     pairs = candidates.join(probe, ["date", "level", "band", "cell", "room_type"])
     distance = haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("latitude"), F.col("longitude"))
     pairs = pairs.withColumn("distance", distance).where(
         (F.col("price") <= F.col("cap")) & (F.col("distance") <= F.col("radius_km"))
     )
     scored = pairs.select(
-        "request_key", "n", F.col("id").alias("listing_id"),
-        F.struct(
-            shared_amenities(amenity_tokens("amenities"), F.col("a_tokens")).alias("overlap"),
-            F.col("name").alias("name"), "distance", "price",
-        ).alias("s"),
+        "request_key", "n", F.col("id").alias("listing_id"), F.col("name").alias("listing_name"),
+        shared_amenities_by_levels("tokens", F.col("a_tokens")).alias("number_of_common_amenities"),
+        "distance", "price",
     )
-    # An id keeps its best row: the maximum of (overlap, name, distance,
-    # price) compares field by field, all descending.
-    best = scored.groupBy("request_key", "n", "listing_id").agg(F.max("s").alias("s"))
-    order = [F.col("s.overlap").desc(), F.col("s.name").desc(), F.col("s.distance").desc(),
-             F.col("s.price").desc(), F.col("listing_id").asc()]
-    top = ranked(best, ["request_key"], order, n if n is not None else F.col("n"))
+    order = [F.col("number_of_common_amenities").desc(), F.col("listing_name").desc(),
+             F.col("distance").desc(), F.col("price").desc()]
+    # An id keeps only its best row, then the first n rows per request
+    # remain; both windows cut rows per task before their shuffle.
+    best = ranked(scored, ["request_key", "listing_id"], order, 1).drop("rank")
+    top = ranked(best, ["request_key"], order + [F.col("listing_id").asc()], n if n is not None else F.col("n"))
     return top.select(
-        "request_key", F.col("rank").cast("int"), "listing_id",
-        F.col("s.name").alias("listing_name"), F.col("s.overlap").alias("number_of_common_amenities"),
-        F.col("s.distance").alias("distance"), F.col("s.price").alias("price"),
+        "request_key", F.col("rank").cast("int"), "listing_id", "listing_name",
+        "number_of_common_amenities", "distance", "price",
     )
 
 
