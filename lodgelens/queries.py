@@ -1,11 +1,11 @@
 """Named queries over a folder of rental tables.
 
 Each function takes a session and the folder holding the tables
-(``listings.parquet``, ``calendar.parquet``, ...) and returns a lazy
-DataFrame; nothing runs until the caller acts on it.  Parameters that the
-original command-line tools took as arguments (anchor listing, stay date,
-price sensitivity, radius, number of results) have the defaults below and
-are parameters of the underlying operators.
+(``listings.parquet``, ``calendar.parquet``, ...) and returns a DataFrame.
+Most are lazy; jobs that publish files, maintain streaming state or write
+the report run when called and return what they wrote.  Search parameters
+(anchor listing, stay date, price sensitivity, radius, number of results)
+have the defaults below and are parameters of the underlying operators.
 """
 
 from __future__ import annotations
