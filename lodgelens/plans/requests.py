@@ -1,8 +1,9 @@
 """Answering batches of recommendation and keyword requests.
 
-Requests arrive as raw command-line style arguments, all text.  Every request is validated with native expressions; valid ones
-are answered together in one plan (not one job per request) and rejected
-ones are returned with the reason, so a batch never fails on one bad line.
+Requests arrive as raw command-line style arguments, all text.  Every
+request is validated with native expressions; valid ones are answered
+together in one plan (not one job per request) and rejected ones are
+returned with the reason, so a batch never fails on one bad line.
 """
 
 from __future__ import annotations
