@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions.cleaning import amenity_export_pieces
 from lodgelens.operators.prepare import PREPARED_LISTINGS_SQL
+from lodgelens.sources.geojson import parse_coordinates
 
 # Grid cell size in degrees for the spatial join.  Cells about the size of
 # a neighbourhood keep both the number of cells per shape and the number of
@@ -33,34 +34,54 @@ DEFAULT_CELL_DEG = 0.05
 BROADCAST_EDGE_LIMIT = 2_000_000
 
 
-def _edges(points: Column) -> Column:
-    """Edges of a ring given as vertices sorted by position, closing the
-    ring from the last vertex back to the first."""
-    n = F.size(points)
-    return F.transform(
-        F.sequence(F.lit(0), n - 1),
+def _ring_edges(ring: Column) -> Column:
+    """Edges of a ring given as [x, y] positions, closing it from the last
+    position back to the first; an empty ring has no edges."""
+    n = F.size(ring)
+
+    def coord(i: Column, axis: int) -> Column:
+        return F.try_element_at(F.try_element_at(ring, i + 1), F.lit(axis + 1))
+
+    edges = F.transform(
+        F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
         lambda i: F.struct(
-            points[i]["x"].alias("x1"), points[i]["y"].alias("y1"),
-            points[F.pmod(i + 1, n)]["x"].alias("x2"), points[F.pmod(i + 1, n)]["y"].alias("y2"),
+            coord(i, 0).alias("x1"), coord(i, 1).alias("y1"),
+            coord(F.pmod(i + 1, n), 0).alias("x2"), coord(F.pmod(i + 1, n), 1).alias("y2"),
         ),
     )
+    return F.when(n > 0, edges).otherwise(F.array().cast(
+        "array<struct<x1:double,y1:double,x2:double,y2:double>>"))
 
 
-def polygon_shapes(vertices: DataFrame, full_geometry: bool = False) -> DataFrame:
-    """One row per polygon that takes part in containment tests:
-    feature_idx, part_idx, neighbourhood, bounding box and edge list.
-
-    By default only the first ring of each feature's first polygon counts.
-    With ``full_geometry`` every part is a shape and its edges are those of
-    all its rings (outer ring and holes), so a point in a hole is outside.
-    """
+def _shapes_from_geometry(boundaries: DataFrame, full_geometry: bool) -> DataFrame:
+    """Shapes straight from a boundaries table (coordinates as GeoJSON
+    text): one row per polygon, built row by row without a shuffle."""
+    parts = boundaries.select(
+        F.col("feature_idx").cast("int").alias("feature_idx"), "neighbourhood",
+        F.posexplode(parse_coordinates(F.col("geometry_type"), F.col("coordinates"))).alias("part_idx", "rings"),
+    )
+    if not full_geometry:
+        parts = parts.where(F.col("part_idx") == 0).withColumn("rings", F.slice("rings", 1, 1))
+    positions = F.flatten(F.col("rings"))
+    xs = F.transform(positions, lambda p: F.try_element_at(p, F.lit(1)))
+    ys = F.transform(positions, lambda p: F.try_element_at(p, F.lit(2)))
+    return parts.select(
+        "feature_idx", "neighbourhood", F.col("part_idx").cast("int").alias("part_idx"),
+        F.flatten(F.transform("rings", _ring_edges)).alias("edges"),
+        F.array_min(xs).alias("min_x"), F.array_max(xs).alias("max_x"),
+        F.array_min(ys).alias("min_y"), F.array_max(ys).alias("max_y"),
+    ).where(F.size("edges") > 0)
+
+
+def _shapes_from_vertices(vertices: DataFrame, full_geometry: bool) -> DataFrame:
+    """Shapes from a vertex table (one row per ring vertex)."""
     v = vertices if full_geometry else vertices.where((F.col("part_idx") == 0) & (F.col("ring_idx") == 0))
     rings = v.groupBy("feature_idx", "neighbourhood", "part_idx", "ring_idx").agg(
         F.array_sort(F.collect_list(F.struct("vertex_idx", "x", "y"))).alias("points"),
         F.min("x").alias("min_x"), F.max("x").alias("max_x"),
         F.min("y").alias("min_y"), F.max("y").alias("max_y"),
     )
-    rings = rings.withColumn("edges", _edges(F.col("points")))
+    rings = rings.withColumn("edges", _ring_edges(F.transform("points", lambda p: F.array(p["x"], p["y"]))))
     return rings.groupBy("feature_idx", "neighbourhood", "part_idx").agg(
         F.flatten(F.collect_list("edges")).alias("edges"),
         F.min("min_x").alias("min_x"), F.max("max_x").alias("max_x"),
@@ -68,6 +89,22 @@ def polygon_shapes(vertices: DataFrame, full_geometry: bool = False) -> DataFram
     )
 
 
+def polygon_shapes(polygons: DataFrame, full_geometry: bool = False) -> DataFrame:
+    """One row per polygon that takes part in containment tests:
+    feature_idx, part_idx, neighbourhood, bounding box and edge list.
+
+    ``polygons`` is either a boundaries table (feature_idx, neighbourhood,
+    geometry_type, coordinates as GeoJSON text) or a vertex table
+    (feature_idx, neighbourhood, part_idx, ring_idx, vertex_idx, x, y).
+    By default only the first ring of each feature's first polygon counts.
+    With ``full_geometry`` every part is a shape and its edges are those of
+    all its rings (outer ring and holes), so a point in a hole is outside.
+    """
+    if "coordinates" in polygons.columns:
+        return _shapes_from_geometry(polygons, full_geometry)
+    return _shapes_from_vertices(polygons, full_geometry)
+
+
 def shape_cells(shapes: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
     """Grid cells with the shapes whose bounding box touches them, sorted
     by feature order: cx, cy, shapes array."""
@@ -102,16 +139,20 @@ def _contains(shape: Column, x: Column, y: Column) -> Column:
     return F.when(in_box, F.pmod(crossings(shape["edges"], x, y), 2) == 1).otherwise(F.lit(False))
 
 
-def _cell_table(vertices: DataFrame, full_geometry: bool, cell_deg: float) -> DataFrame:
-    cells = shape_cells(polygon_shapes(vertices, full_geometry), cell_deg)
-    edge_count = cells.agg(F.sum(F.aggregate(
-        "shapes", F.lit(0).cast("bigint"), lambda acc, s: acc + F.size(s["edges"])
-    ))).first()[0] or 0
-    return F.broadcast(cells) if edge_count <= BROADCAST_EDGE_LIMIT else cells
+def _cell_table(polygons: DataFrame, full_geometry: bool, cell_deg: float) -> DataFrame:
+    """The cell table, broadcast when the edges it repeats across cells are
+    within BROADCAST_EDGE_LIMIT (checked on the shapes, before grouping)."""
+    shapes = polygon_shapes(polygons, full_geometry)
+    size = F.lit(cell_deg)
+    span_x = F.floor(F.col("max_x") / size) - F.floor(F.col("min_x") / size) + 1
+    span_y = F.floor(F.col("max_y") / size) - F.floor(F.col("min_y") / size) + 1
+    repeated_edges = shapes.agg(F.sum(span_x * span_y * F.size("edges"))).first()[0] or 0
+    cells = shape_cells(shapes, cell_deg)
+    return F.broadcast(cells) if repeated_edges <= BROADCAST_EDGE_LIMIT else cells
 
 
 def with_neighbourhood(
-    listings: DataFrame, vertices: DataFrame, full_geometry: bool = False, cell_deg: float = DEFAULT_CELL_DEG
+    listings: DataFrame, polygons: DataFrame, full_geometry: bool = False, cell_deg: float = DEFAULT_CELL_DEG
 ) -> DataFrame:
     """Listings with a ``neighbourhood`` column: the name of the containing
     feature with the lowest feature_idx, '' when none contains the point or
@@ -121,7 +162,7 @@ def with_neighbourhood(
         "__cx": F.floor(F.col("longitude") / size),
         "__cy": F.floor(F.col("latitude") / size),
     })
-    cells = _cell_table(vertices, full_geometry, cell_deg).withColumnsRenamed({"cx": "__cx", "cy": "__cy"})
+    cells = _cell_table(polygons, full_geometry, cell_deg).withColumnsRenamed({"cx": "__cx", "cy": "__cy"})
     joined = points.join(cells, ["__cx", "__cy"], "left")
     x, y = F.col("longitude"), F.col("latitude")
     matches = F.filter("shapes", lambda s: _contains(s, x, y))
@@ -130,16 +171,17 @@ def with_neighbourhood(
 
 
 def assign_neighbourhoods(
-    listings: DataFrame, vertices: DataFrame, full_geometry: bool = False, cell_deg: float = DEFAULT_CELL_DEG
+    listings: DataFrame, polygons: DataFrame, full_geometry: bool = False, cell_deg: float = DEFAULT_CELL_DEG
 ) -> DataFrame:
-    """id, neighbourhood, city for every listing row (repeats kept)."""
-    return with_neighbourhood(listings, vertices, full_geometry, cell_deg).select("id", "neighbourhood", "city")
+    """id, neighbourhood, city for every listing row (repeats kept);
+    ``polygons`` as in ``polygon_shapes``."""
+    return with_neighbourhood(listings, polygons, full_geometry, cell_deg).select("id", "neighbourhood", "city")
 
 
-def avg_price_by_neighbourhood(listings: DataFrame, vertices: DataFrame) -> DataFrame:
+def avg_price_by_neighbourhood(listings: DataFrame, polygons: DataFrame) -> DataFrame:
     """Listing rows and mean price per (neighbourhood, city); '' groups the
     unassigned listings."""
-    assigned = with_neighbourhood(listings.select("id", "city", "price", "latitude", "longitude"), vertices)
+    assigned = with_neighbourhood(listings.select("id", "city", "price", "latitude", "longitude"), polygons)
     return assigned.groupBy("neighbourhood", "city").agg(
         F.count(F.lit(1)).alias("listings"), F.avg("price").alias("avg_price")
     )
@@ -192,10 +234,10 @@ def missing_labels(predicted: DataFrame, truth: DataFrame) -> DataFrame:
 
 
 def neighbourhood_evaluation(
-    listings: DataFrame, vertices: DataFrame, truth: DataFrame, city: str = "Seattle"
+    listings: DataFrame, polygons: DataFrame, truth: DataFrame, city: str = "Seattle"
 ) -> DataFrame:
     """Agreement of the computed neighbourhoods of one city with truth labels."""
-    predicted = assign_neighbourhoods(listings.where(F.col("city") == city), vertices)
+    predicted = assign_neighbourhoods(listings.where(F.col("city") == city), polygons)
     return label_agreement(predicted, truth)
 
 

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.functions.ranking import ranked
+from lodgelens.functions.ranking import ranked, ranked_across_tasks
 from lodgelens.operators.market import NIGHTS_PER_STAY, REVIEW_RATE
 from lodgelens.operators.prepare import WITH_PREPARED
 
@@ -60,9 +60,14 @@ def top_hosts_by_income(
     listings: DataFrame, calendar: DataFrame, cities: Sequence[str] | None = REPORT_CITIES, k: int | None = 3
 ) -> DataFrame:
     """Per city, the ``k`` hosts with the highest income from taken days at
-    list price; ``cities=None`` ranks every city text, ``k=None`` keeps all."""
+    list price; ``cities=None`` ranks every city text, ``k=None`` keeps all
+    (a full ranking spread over many tasks, so a large city is not ranked
+    in one place)."""
     income = host_income(listings, calendar, cities)
-    out = ranked(income, ["city"], _income_order(), k)
+    if k is None:
+        out = ranked_across_tasks(income, "city", _income_order())
+    else:
+        out = ranked(income, ["city"], _income_order(), k)
     return out.select("city", F.col("rank").cast("int"), "host_id", "host_name", "income")
 
 
@@ -110,7 +115,11 @@ def top_guests_by_bookings(
     listings: DataFrame, reviews: DataFrame, cities: Sequence[str] | None = REPORT_CITIES, k: int | None = 3
 ) -> DataFrame:
     """Per city, the ``k`` guests with the most bookings (one per review)."""
-    out = ranked(guest_bookings(listings, reviews, cities), ["city"], _booking_order(), k)
+    bookings = guest_bookings(listings, reviews, cities)
+    if k is None:
+        out = ranked_across_tasks(bookings, "city", _booking_order())
+    else:
+        out = ranked(bookings, ["city"], _booking_order(), k)
     return out.select("city", F.col("rank").cast("int"), "reviewer_id", "reviewer_name", "bookings")
 
 

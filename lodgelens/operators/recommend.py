@@ -194,7 +194,9 @@ def alternatives(
     else:
         asks = asks.withColumn("level", grid_level(F.col("radius_km")))
         asks = asks.withColumn("cell_km", level_cell_km(F.col("level")))
-        levels = sorted(r[0] for r in asks.select("level").distinct().collect())
+        # The grid levels in use: a handful of small integers, whatever the
+        # number of requests.
+        levels = sorted(r[0] for r in requests.select(grid_level(F.col("radius_km"))).distinct().collect())
 
     probe = with_neighbour_cells(asks, "a_lat", "a_lon", F.col("cell_km")).select(
         "request_key", "anchor_id", "date", "level", "radius_km", "n", "cap", "a_lat", "a_lon", "a_tokens",
@@ -232,7 +234,14 @@ def alternatives(
     # An id keeps only its best row, then the first n rows per request
     # remain; both windows cut rows per task before their shuffle.
     best = ranked(scored, ["request_key", "listing_id"], order, 1).drop("rank")
-    top = ranked(best, ["request_key"], order + [F.col("listing_id").asc()], n if n is not None else F.col("n"))
+    if n is None:
+        # Per-request limits: cut every request to the batch's largest n
+        # per task before the shuffle, then apply each request's own n.
+        largest = requests.agg(F.max("n")).first()[0] or 0
+        top = ranked(best, ["request_key"], order + [F.col("listing_id").asc()], int(largest))
+        top = top.where(F.col("rank") <= F.col("n"))
+    else:
+        top = ranked(best, ["request_key"], order + [F.col("listing_id").asc()], n)
     return top.select(
         "request_key", F.col("rank").cast("int"), "listing_id", "listing_name",
         "number_of_common_amenities", "distance", "price",

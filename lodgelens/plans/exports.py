@@ -44,16 +44,16 @@ KEYWORDS_SCHEMA = [("request_id", "bigint"), ("rank", "int"), ("term", "string")
 REJECTED_SCHEMA = [("request_id", "bigint"), ("reason", "string")]
 
 
-def export_neighbourhood_assignments(listings: DataFrame, vertices: DataFrame, root: str) -> DataFrame:
+def export_neighbourhood_assignments(listings: DataFrame, polygons: DataFrame, root: str) -> DataFrame:
     """Publish id, neighbourhood, city of every listing row."""
-    assignments = neighbourhoods.assign_neighbourhoods(listings, vertices)
+    assignments = neighbourhoods.assign_neighbourhoods(listings, polygons)
     return publish(assignments, new_run_folder(root, "neighbourhood_assignments"), ASSIGNMENT_SCHEMA)
 
 
-def export_neighbourhood_amenities(listings: DataFrame, vertices: DataFrame, root: str) -> DataFrame:
+def export_neighbourhood_amenities(listings: DataFrame, polygons: DataFrame, root: str) -> DataFrame:
     """Publish the distinct amenities per neighbourhood and city, rows
     ordered by neighbourhood, each set joined by ','; return them as lists."""
-    assignments = neighbourhoods.assign_neighbourhoods(listings, vertices)
+    assignments = neighbourhoods.assign_neighbourhoods(listings, polygons)
     sets = neighbourhoods.amenities_by_neighbourhood(listings, assignments)
     text = sets.select("neighbourhood", "city", F.array_join("amenities", ",").alias("amenities"))
     written = publish(text.orderBy("neighbourhood", "city"), new_run_folder(root, "neighbourhood_amenities"),

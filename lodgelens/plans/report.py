@@ -29,7 +29,7 @@ def rental_report(
     raw_listings: DataFrame,
     calendar: DataFrame,
     reviews: DataFrame,
-    vertices: DataFrame,
+    polygons: DataFrame,
     truth: DataFrame,
     output_root: str,
 ) -> DataFrame:
@@ -41,7 +41,7 @@ def rental_report(
 
     prepare.prepare_listings(raw_listings).write.parquet(f"{run}/listings")
     listings = spark.read.parquet(f"{run}/listings")
-    neighbourhoods.assign_neighbourhoods(listings, vertices).write.parquet(f"{run}/assignments")
+    neighbourhoods.assign_neighbourhoods(listings, polygons).write.parquet(f"{run}/assignments")
     assignments = spark.read.parquet(f"{run}/assignments")
 
     tables = {

@@ -19,7 +19,6 @@ from lodgelens.plans import exports, requests
 from lodgelens.plans.report import rental_report as _report
 from lodgelens.session import work_dir
 from lodgelens.streaming import incremental
-from lodgelens.sources.geojson import polygon_vertices
 from lodgelens.sources.tables import read_table
 
 # Default parameters of the recommendation and keyword queries.
@@ -195,38 +194,40 @@ def top_guests_by_spend(spark: SparkSession, tables: str) -> DataFrame:
 
 # -- neighbourhoods -------------------------------------------------------------
 
-def _vertices(spark: SparkSession, tables: str) -> DataFrame:
-    return polygon_vertices(_raw(spark, tables, "neighbourhoods"))
+def _boundaries(spark: SparkSession, tables: str) -> DataFrame:
+    """The neighbourhood boundaries table; operators read its GeoJSON
+    coordinates directly."""
+    return _raw(spark, tables, "neighbourhoods")
 
 
 def assign_neighbourhoods(spark: SparkSession, tables: str) -> DataFrame:
     """Neighbourhood of every listing row (first ring of first polygon)."""
-    return neighbourhoods.assign_neighbourhoods(_listings(spark, tables), _vertices(spark, tables))
+    return neighbourhoods.assign_neighbourhoods(_listings(spark, tables), _boundaries(spark, tables))
 
 
 def assign_neighbourhoods_full_geometry(spark: SparkSession, tables: str) -> DataFrame:
     """Neighbourhood of every listing row, honouring holes and all parts."""
     return neighbourhoods.assign_neighbourhoods(
-        _listings(spark, tables), _vertices(spark, tables), full_geometry=True
+        _listings(spark, tables), _boundaries(spark, tables), full_geometry=True
     )
 
 
 def avg_price_by_neighbourhood(spark: SparkSession, tables: str) -> DataFrame:
     """Listing count and mean price per neighbourhood and city."""
-    return neighbourhoods.avg_price_by_neighbourhood(_listings(spark, tables), _vertices(spark, tables))
+    return neighbourhoods.avg_price_by_neighbourhood(_listings(spark, tables), _boundaries(spark, tables))
 
 
 def neighbourhood_evaluation(spark: SparkSession, tables: str) -> DataFrame:
     """Computed Seattle neighbourhoods against the truth labels."""
     return neighbourhoods.neighbourhood_evaluation(
-        _listings(spark, tables), _vertices(spark, tables), _raw(spark, tables, "neighbourhood_truth")
+        _listings(spark, tables), _boundaries(spark, tables), _raw(spark, tables, "neighbourhood_truth")
     )
 
 
 def neighbourhood_amenities(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct amenities per neighbourhood and city."""
     listings = _listings(spark, tables)
-    assignments = neighbourhoods.assign_neighbourhoods(listings, _vertices(spark, tables))
+    assignments = neighbourhoods.assign_neighbourhoods(listings, _boundaries(spark, tables))
     return neighbourhoods.amenities_by_neighbourhood(listings, assignments)
 
 
@@ -255,14 +256,14 @@ def listing_keywords(spark: SparkSession, tables: str) -> DataFrame:
 def neighbourhood_keywords(spark: SparkSession, tables: str) -> DataFrame:
     """Top 100 TF-IDF terms of every neighbourhood, pooling its listings."""
     listings = _listings(spark, tables)
-    assignments = neighbourhoods.assign_neighbourhoods(listings, _vertices(spark, tables))
+    assignments = neighbourhoods.assign_neighbourhoods(listings, _boundaries(spark, tables))
     return keywords.neighbourhood_keywords(listings, assignments)
 
 
 def neighbourhood_keywords_first(spark: SparkSession, tables: str) -> DataFrame:
     """Top 100 TF-IDF terms of each neighbourhood's lowest listing id."""
     listings = _listings(spark, tables)
-    assignments = neighbourhoods.assign_neighbourhoods(listings, _vertices(spark, tables))
+    assignments = neighbourhoods.assign_neighbourhoods(listings, _boundaries(spark, tables))
     return keywords.neighbourhood_keywords(listings, assignments, mode="first")
 
 
@@ -328,7 +329,7 @@ def keyword_search_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Answer the batch of keyword requests; publish answers and rejected
     requests with their reasons."""
     listings = _listings(spark, tables)
-    assignments = neighbourhoods.assign_neighbourhoods(listings, _vertices(spark, tables))
+    assignments = neighbourhoods.assign_neighbourhoods(listings, _boundaries(spark, tables))
     answers, rejected = requests.answer_keyword_requests(
         listings, assignments, _raw(spark, tables, "keyword_requests")
     )
@@ -340,14 +341,14 @@ def keyword_search_requests(spark: SparkSession, tables: str) -> DataFrame:
 def export_neighbourhood_assignments(spark: SparkSession, tables: str) -> DataFrame:
     """Publish the neighbourhood of every listing row."""
     return exports.export_neighbourhood_assignments(
-        _listings(spark, tables), _vertices(spark, tables), _published_root(spark)
+        _listings(spark, tables), _boundaries(spark, tables), _published_root(spark)
     )
 
 
 def export_neighbourhood_amenities(spark: SparkSession, tables: str) -> DataFrame:
     """Publish the distinct amenities per neighbourhood and city."""
     return exports.export_neighbourhood_amenities(
-        _listings(spark, tables), _vertices(spark, tables), _published_root(spark)
+        _listings(spark, tables), _boundaries(spark, tables), _published_root(spark)
     )
 
 
@@ -414,5 +415,5 @@ def rental_report(spark: SparkSession, tables: str) -> DataFrame:
     """Run every report section into a new run folder; one row per section."""
     return _report(
         spark, _raw(spark, tables, "listings"), _raw(spark, tables, "calendar"), _raw(spark, tables, "reviews"),
-        _vertices(spark, tables), _raw(spark, tables, "neighbourhood_truth"), f"{work_dir(spark)}/reports",
+        _boundaries(spark, tables), _raw(spark, tables, "neighbourhood_truth"), f"{work_dir(spark)}/reports",
     )

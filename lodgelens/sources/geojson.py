@@ -14,7 +14,7 @@ bracket, and both are parsed with one ``from_json`` schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _MULTIPOLYGON = "array<array<array<array<double>>>>"
@@ -24,17 +24,23 @@ _FEATURES_SCHEMA = (
 )
 
 
-def _vertices(features: DataFrame) -> DataFrame:
-    """Vertex table from (feature_idx, neighbourhood, geometry_type, coordinates text)."""
-    text = F.col("coordinates")
+def parse_coordinates(geometry_type: Column, coordinates: Column) -> Column:
+    """GeoJSON coordinates text as MultiPolygon arrays (parts, rings,
+    positions); a Polygon becomes a one-part MultiPolygon, other geometry
+    types and unreadable text give null."""
     as_multi = (
-        F.when(F.col("geometry_type") == "MultiPolygon", text)
-        .when(F.col("geometry_type") == "Polygon", F.concat(F.lit("["), text, F.lit("]")))
+        F.when(geometry_type == "MultiPolygon", coordinates)
+        .when(geometry_type == "Polygon", F.concat(F.lit("["), coordinates, F.lit("]")))
     )
+    return F.from_json(as_multi, _MULTIPOLYGON)
+
+
+def _vertices(features: DataFrame) -> DataFrame:
+    """Vertex table from (feature_idx, neighbourhood, geometry_type, coordinates text)."""
     parts = features.select(
         F.col("feature_idx").cast("int").alias("feature_idx"),
         "neighbourhood",
-        F.posexplode(F.from_json(as_multi, _MULTIPOLYGON)).alias("part_idx", "part"),
+        F.posexplode(parse_coordinates(F.col("geometry_type"), F.col("coordinates"))).alias("part_idx", "part"),
     )
     rings = parts.select("feature_idx", "neighbourhood", "part_idx",
                          F.posexplode("part").alias("ring_idx", "ring"))
@@ -43,7 +49,7 @@ def _vertices(features: DataFrame) -> DataFrame:
     return points.select(
         "feature_idx", "neighbourhood",
         F.col("part_idx").cast("int"), F.col("ring_idx").cast("int"), F.col("vertex_idx").cast("int"),
-        F.col("xy")[0].alias("x"), F.col("xy")[1].alias("y"),
+        F.try_element_at("xy", F.lit(1)).alias("x"), F.try_element_at("xy", F.lit(2)).alias("y"),
     )
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import random
 
 from pyspark.sql import functions as F
 
+from lodgelens.functions.ranking import ranked, ranked_across_tasks
 from lodgelens.operators import market, rankings
 
 LISTING_SCHEMA = (
@@ -108,3 +110,15 @@ def test_guest_bookings_names_compare_exactly(spark):
     got = [(r.rank, r.reviewer_name, r.bookings) for r in
            rankings.top_guests_by_bookings(df, reviews).orderBy("rank").collect()]
     assert got == [(1, "Ana", 2), (2, "ana ", 1)]
+
+
+def test_ranking_across_tasks_equals_window(spark):
+    rng = random.Random(1)
+    # One group holds most rows, several tie on the metric, and one group is null.
+    rows = [(rng.choice(["big"] * 8 + ["b", "c", None]), rng.randint(0, 5), rng.randint(0, 40), f"n{rng.randint(0, 3)}")
+            for _ in range(3000)]
+    df = spark.createDataFrame(rows, "city string, metric int, key int, name string").distinct()
+    order = [F.col("metric").desc(), F.col("key").asc_nulls_last(), F.col("name").asc_nulls_last()]
+    want = {tuple(r) for r in ranked(df, ["city"], order).collect()}
+    got = {tuple(r) for r in ranked_across_tasks(df, "city", order).collect()}
+    assert got == want
