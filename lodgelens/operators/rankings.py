@@ -205,3 +205,74 @@ TOP_GUESTS_BY_SPEND_SQL = WITH_PREPARED + (
     "ORDER BY spend DESC NULLS LAST, reviewer_id ASC NULLS LAST, reviewer_name ASC NULLS LAST) AS rank "
     "FROM spend) WHERE rank <= 1"
 )
+
+
+def occupancy_by_city_and_day(listings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Demand per city and day: taken ('f') and open ('t') calendar rows of
+    the city's listings, counted per (calendar row, listing row) pair as the
+    income figures are, and occupancy = taken / (taken + open); other flags
+    count in neither, and occupancy is null without any.
+
+    Calendar rows are first reduced to per (listing, day) counts, so the
+    shuffle carries counts rather than rows.
+    """
+    per_day = calendar.groupBy("listing_id", "date").agg(
+        F.count_if(F.col("available") == "f").alias("taken"),
+        F.count_if(F.col("available") == "t").alias("open"),
+    )
+    copies = listings.groupBy("id", "city").agg(F.count(F.lit(1)).alias("copies"))
+    pairs = per_day.join(copies, per_day.listing_id == copies.id)
+    totals = pairs.groupBy("city", "date").agg(
+        F.sum(F.col("taken") * F.col("copies")).alias("taken_days"),
+        F.sum(F.col("open") * F.col("copies")).alias("open_days"),
+    )
+    return totals.select(
+        "city", "date", "taken_days", "open_days",
+        F.try_divide(F.col("taken_days").cast("double"), F.col("taken_days") + F.col("open_days"))
+        .alias("occupancy"),
+    )
+
+
+def host_portfolio(listings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """One row per (host_id, host_name): listing rows, distinct listing
+    ids, distinct cities, mean price and income from taken days (price
+    summed over every taken calendar row and listing row of equal id)."""
+    days = taken_days(calendar)
+    rows = listings.select("id", "city", "host_id", "host_name", "price")
+    with_days = rows.join(days, rows.id == days.listing_id, "left")
+    return with_days.groupBy("host_id", "host_name").agg(
+        F.count(F.lit(1)).alias("listing_rows"),
+        F.count_distinct("id").alias("listings"),
+        F.count_distinct("city").alias("cities"),
+        F.avg("price").alias("avg_price"),
+        F.sum(F.col("price") * F.col("taken_days")).alias("income"),
+    )
+
+
+def review_activity_by_month(listings: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Bookings (review rows paired with listing rows of equal id) per city
+    and month of the review date; rows without a date form a null month."""
+    per_month = reviews.groupBy("listing_id", F.date_trunc("month", "date").cast("date").alias("month")).agg(
+        F.count(F.lit(1)).alias("reviews"))
+    copies = listings.groupBy("id", "city").agg(F.count(F.lit(1)).alias("copies"))
+    pairs = per_month.join(copies, per_month.listing_id == copies.id)
+    return pairs.groupBy("city", "month").agg(F.sum(F.col("reviews") * F.col("copies")).alias("bookings"))
+
+
+OCCUPANCY_BY_CITY_AND_DAY_SQL = WITH_PREPARED + (
+    ", t AS (SELECT l.city, c.date, count(*) FILTER (WHERE c.available = 'f') AS taken_days, "
+    "count(*) FILTER (WHERE c.available = 't') AS open_days FROM calendar c JOIN prepared l ON c.listing_id = l.id "
+    "GROUP BY l.city, c.date) "
+    "SELECT city, date, taken_days, open_days, CASE WHEN taken_days + open_days > 0 "
+    "THEN taken_days::DOUBLE / (taken_days + open_days) END AS occupancy FROM t"
+)
+HOST_PORTFOLIO_SQL = WITH_PREPARED + (
+    ", days AS (SELECT listing_id, count(*) AS taken_days FROM calendar WHERE available = 'f' GROUP BY listing_id) "
+    "SELECT l.host_id, l.host_name, count(*) AS listing_rows, count(DISTINCT l.id) AS listings, "
+    "count(DISTINCT l.city) AS cities, avg(l.price) AS avg_price, sum(l.price * d.taken_days) AS income "
+    "FROM prepared l LEFT JOIN days d ON d.listing_id = l.id GROUP BY l.host_id, l.host_name"
+)
+REVIEW_ACTIVITY_BY_MONTH_SQL = WITH_PREPARED + (
+    "SELECT l.city, date_trunc('month', r.date)::DATE AS month, count(*) AS bookings "
+    "FROM reviews r JOIN prepared l ON r.listing_id = l.id GROUP BY l.city, date_trunc('month', r.date)::DATE"
+)

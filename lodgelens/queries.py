@@ -187,6 +187,21 @@ def guest_bookings_by_city(spark: SparkSession, tables: str) -> DataFrame:
     return rankings.guest_bookings_by_city(_listings(spark, tables), _raw(spark, tables, "reviews"))
 
 
+def occupancy_by_city_and_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Taken and open calendar days and occupancy per city and day."""
+    return rankings.occupancy_by_city_and_day(_listings(spark, tables), _raw(spark, tables, "calendar"))
+
+
+def host_portfolio(spark: SparkSession, tables: str) -> DataFrame:
+    """Listings, cities, mean price and income per host."""
+    return rankings.host_portfolio(_listings(spark, tables), _raw(spark, tables, "calendar"))
+
+
+def review_activity_by_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Bookings per city and month of the review date."""
+    return rankings.review_activity_by_month(_listings(spark, tables), _raw(spark, tables, "reviews"))
+
+
 def top_guests_by_spend(spark: SparkSession, tables: str) -> DataFrame:
     """The guest who spent the most over all cities."""
     return rankings.top_guests_by_spend(_listings(spark, tables), _raw(spark, tables, "reviews"))

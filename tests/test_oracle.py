@@ -37,6 +37,9 @@ CASES = {
     "top_guests_by_bookings": (Q.top_guests_by_bookings, rankings.TOP_GUESTS_BY_BOOKINGS_SQL),
     "guest_bookings_by_city": (Q.guest_bookings_by_city, rankings.GUEST_BOOKINGS_BY_CITY_SQL),
     "top_guests_by_spend": (Q.top_guests_by_spend, rankings.TOP_GUESTS_BY_SPEND_SQL),
+    "occupancy_by_city_and_day": (Q.occupancy_by_city_and_day, rankings.OCCUPANCY_BY_CITY_AND_DAY_SQL),
+    "host_portfolio": (Q.host_portfolio, rankings.HOST_PORTFOLIO_SQL),
+    "review_activity_by_month": (Q.review_activity_by_month, rankings.REVIEW_ACTIVITY_BY_MONTH_SQL),
     "assign_neighbourhoods": (Q.assign_neighbourhoods, neighbourhoods.ASSIGN_NEIGHBOURHOODS_SQL),
     "assign_neighbourhoods_full_geometry": (
         Q.assign_neighbourhoods_full_geometry, neighbourhoods.ASSIGN_NEIGHBOURHOODS_FULL_GEOMETRY_SQL),
