@@ -344,13 +344,18 @@ def keyword_search_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Answer the batch of keyword requests; publish answers and rejected
     requests with their reasons."""
     listings = _listings(spark, tables)
-    assignments = neighbourhoods.assign_neighbourhoods(listings, _boundaries(spark, tables))
-    answers, rejected = requests.answer_keyword_requests(
-        listings, assignments, _raw(spark, tables, "keyword_requests")
-    )
-    return exports.publish_request_answers(
-        spark, answers, rejected, _published_root(spark), "keyword_search_requests", exports.KEYWORDS_SCHEMA
-    )
+    # Answers and rejections are written by two jobs that both need the
+    # assignments; keep them for the length of this job only.
+    assignments = neighbourhoods.assign_neighbourhoods(listings, _boundaries(spark, tables)).persist()
+    try:
+        answers, rejected = requests.answer_keyword_requests(
+            listings, assignments, _raw(spark, tables, "keyword_requests")
+        )
+        return exports.publish_request_answers(
+            spark, answers, rejected, _published_root(spark), "keyword_search_requests", exports.KEYWORDS_SCHEMA
+        )
+    finally:
+        assignments.unpersist()
 
 
 def export_neighbourhood_assignments(spark: SparkSession, tables: str) -> DataFrame:
