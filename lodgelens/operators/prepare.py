@@ -79,7 +79,13 @@ def cleaned_value(name: str, raw: Column, raw_is_text: bool = True) -> Column:
     return raw
 
 
-def prepare_listings(raw: DataFrame) -> DataFrame:
+def parse_price(df: DataFrame, column: str = "price") -> DataFrame:
+    """Replace a price text column by its value: '$' stripped from both
+    ends, commas removed, then a decimal number (else null)."""
+    return df.withColumn(column, C.price_from_text(F.col(column)))
+
+
+def prepare_listings(raw: DataFrame, cache: bool = False, view: str | None = None) -> DataFrame:
     """Typed listings from raw text listings.
 
     One row per input row, in any order; repeats stay.  Text columns are
@@ -87,7 +93,8 @@ def prepare_listings(raw: DataFrame) -> DataFrame:
     be an optional sign and digits; decimal fields must be plain decimal
     numbers; prices lose '$' at both ends and every comma.  Anything else
     becomes null.  ``availability_30`` is dropped.  A column missing from
-    the export becomes a null column of its type.
+    the export becomes a null column of its type.  ``cache`` keeps the
+    result for repeated use; ``view`` also exposes it to SQL under that name.
     """
     types = dict(raw.dtypes)
     exprs = []
@@ -96,17 +103,22 @@ def prepare_listings(raw: DataFrame) -> DataFrame:
             exprs.append(F.lit(None).cast(dtype).alias(name))
             continue
         exprs.append(cleaned_value(name, F.col(name), types[name] == "string").alias(name))
-    return raw.select(exprs)
+    out = raw.select(exprs)
+    if cache:
+        out = out.cache()
+    if view:
+        out.createOrReplaceTempView(view)
+    return out
 
 
-def normalize_descriptions(listings: DataFrame) -> DataFrame:
-    """id and the normalised description of every listing row."""
-    return listings.select("id", C.normalized_description("description").alias("description"))
+def normalize_descriptions(listings: DataFrame, column: str = "description") -> DataFrame:
+    """id and the normalised text of ``column`` for every listing row."""
+    return listings.select("id", C.normalized_description(column).alias(column))
 
 
-def normalize_amenities(listings: DataFrame) -> DataFrame:
-    """id and the amenity token list of every listing row."""
-    return listings.select("id", C.amenity_tokens("amenities").alias("amenities"))
+def normalize_amenities(listings: DataFrame, column: str = "amenities") -> DataFrame:
+    """id and the amenity token list of ``column`` for every listing row."""
+    return listings.select("id", C.amenity_tokens(column).alias(column))
 
 
 def filter_calendar(calendar: DataFrame, available: str = "t", date=None) -> DataFrame:

@@ -119,3 +119,11 @@ def test_orphans(spark):
     got = {r.source: (r.orphan_rows, r.orphan_ids) for r in
            prepare.orphan_listing_references(listings, calendar, reviews, truth).collect()}
     assert got == {"calendar": (3, 2), "reviews": (0, 0), "neighbourhood_truth": (1, 1)}
+
+
+def test_parse_price_and_prepared_view(spark):
+    df = spark.createDataFrame([("$1,250.00",), ("1$2",)], "price string")
+    assert [r.price for r in prepare.parse_price(df).collect()] == [1250.0, None]
+    prepared = prepare.prepare_listings(raw_frame(spark, [raw_listing(price="$5")]), cache=True, view="prepared_test")
+    assert spark.sql("SELECT price FROM prepared_test").first().price == 5.0
+    prepared.unpersist()
