@@ -392,6 +392,7 @@ def streaming_market_summary_by_city(spark: SparkSession, tables: str) -> DataFr
     state, checkpoint = _stream_folders(spark, tables, "market_summary_by_city")
     incremental.maintain(incremental.table_stream(spark, tables, "listings"), incremental.market_partials,
                          state, checkpoint)
+    incremental.compact_when_due(spark, state, incremental.MARKET_PARTIAL, ["city"])
     return incremental.market_summary(incremental.committed_partials(spark, state, incremental.MARKET_PARTIAL))
 
 
@@ -400,6 +401,7 @@ def streaming_document_frequencies(spark: SparkSession, tables: str) -> DataFram
     state, checkpoint = _stream_folders(spark, tables, "document_frequencies")
     incremental.maintain(incremental.table_stream(spark, tables, "listings"),
                          incremental.document_frequency_partials, state, checkpoint)
+    incremental.compact_when_due(spark, state, incremental.DF_PARTIAL, ["term"])
     return incremental.document_frequency_totals(
         incremental.committed_partials(spark, state, incremental.DF_PARTIAL))
 
@@ -409,6 +411,7 @@ def streaming_guest_bookings(spark: SparkSession, tables: str) -> DataFrame:
     state, checkpoint = _stream_folders(spark, tables, "guest_bookings")
     incremental.maintain(incremental.table_stream(spark, tables, "reviews"),
                          incremental.guest_booking_partials(_listings(spark, tables)), state, checkpoint)
+    incremental.compact_when_due(spark, state, incremental.GUEST_PARTIAL, ["city", "reviewer_id", "reviewer_name"])
     return incremental.guest_booking_totals(incremental.committed_partials(spark, state, incremental.GUEST_PARTIAL))
 
 
@@ -417,6 +420,7 @@ def streaming_host_income(spark: SparkSession, tables: str) -> DataFrame:
     state, checkpoint = _stream_folders(spark, tables, "host_income")
     incremental.maintain(incremental.table_stream(spark, tables, "calendar"),
                          incremental.host_income_partials(_listings(spark, tables)), state, checkpoint)
+    incremental.compact_when_due(spark, state, incremental.HOST_PARTIAL, ["city", "host_id", "host_name"])
     return incremental.host_income_totals(incremental.committed_partials(spark, state, incremental.HOST_PARTIAL))
 
 
@@ -425,6 +429,7 @@ def streaming_listing_income(spark: SparkSession, tables: str) -> DataFrame:
     state, checkpoint = _stream_folders(spark, tables, "listing_income")
     incremental.maintain(incremental.table_stream(spark, tables, "calendar"), incremental.taken_day_partials,
                          state, checkpoint)
+    incremental.compact_when_due(spark, state, incremental.TAKEN_PARTIAL, ["listing_id"])
     return incremental.listing_income_totals(
         incremental.committed_partials(spark, state, incremental.TAKEN_PARTIAL), _listings(spark, tables))
 

@@ -15,8 +15,9 @@ Exactly once, across stops and restarts:
 
 No state lives in executor memory, so the number of keys (guests, terms)
 is bounded only by storage, and late rows simply count when they arrive.
-Partials grow with the number of batches; readers merge them with one
-aggregation that Spark combines map-side.
+Readers merge partials with one aggregation that Spark combines map-side;
+``compact`` folds committed batches into a base snapshot so the number of
+files read stays bounded as batches accumulate.
 """
 
 from __future__ import annotations
@@ -90,15 +91,73 @@ def maintain(
     return writer.start()
 
 
-def committed_partials(spark: SparkSession, state: str, schema: str) -> DataFrame:
-    """Partials of committed batches only (one attempt per batch)."""
-    winners = _ledger(spark, state).groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+BASE_LEDGER_SCHEMA = "upto bigint, snapshot string"
+
+
+def _bases(spark: SparkSession, state: str) -> DataFrame:
+    try:
+        return spark.read.schema(BASE_LEDGER_SCHEMA).parquet(f"{state}/bases")
+    except AnalysisException:
+        return spark.createDataFrame([], BASE_LEDGER_SCHEMA)
+
+
+def committed_partials(spark: SparkSession, state: str, schema: str, through: int | None = None) -> DataFrame:
+    """Partials of committed batches only (one attempt per batch), read on
+    top of the newest compacted base, if any; ``through`` stops at a batch."""
+    latest = _bases(spark, state).orderBy(F.col("upto").desc()).limit(1).collect()
+    upto = latest[0]["upto"] if latest else -1
+    ledger = _ledger(spark, state).where(F.col("batch_id") > upto)
+    if through is not None:
+        ledger = ledger.where(F.col("batch_id") <= through)
+    winners = ledger.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     try:
         parts = spark.read.option("basePath", f"{state}/partials").schema(
             f"{schema}, batch_id bigint, attempt string").parquet(f"{state}/partials")
+        parts = parts.join(winners, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
     except AnalysisException:
-        return spark.createDataFrame([], schema)
-    return parts.join(winners, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
+        parts = spark.createDataFrame([], schema)
+    if latest:
+        parts = spark.read.schema(schema).parquet(f"{state}/base/{latest[0]['snapshot']}").unionByName(parts)
+    return parts
+
+
+def compact(spark: SparkSession, state: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Fold every committed batch into one new base snapshot.
+
+    ``merge`` combines partials into partials of the same schema (the job's
+    sum by key).  The snapshot is written into a new folder and then
+    recorded; readers switch to it only once it is recorded, and nothing
+    earlier is removed, so a compaction that dies half way changes nothing.
+    Run it between stream runs.
+    """
+    done = _ledger(spark, state).agg(F.max("batch_id")).first()[0]
+    if done is None:
+        return
+    latest = _bases(spark, state).agg(F.max("upto")).first()[0]
+    if latest is not None and latest >= done:
+        return
+    snapshot = f"upto-{done}-{uuid.uuid4().hex}"
+    current = committed_partials(spark, state, schema, through=done)
+    columns = [field.split()[0] for field in schema.split(", ")]
+    merge(current).select(columns).write.mode("errorifexists").parquet(f"{state}/base/{snapshot}")
+    spark.createDataFrame([(done, snapshot)], BASE_LEDGER_SCHEMA).write.mode("append").parquet(f"{state}/bases")
+
+
+def compact_when_due(spark: SparkSession, state: str, schema: str, keys: list[str], every: int = 64) -> None:
+    """Compact once ``every`` committed batches have accumulated on top of
+    the newest base."""
+    upto = _bases(spark, state).agg(F.max("upto")).first()[0]
+    pending = _ledger(spark, state).where(F.col("batch_id") > (upto if upto is not None else -1)).count()
+    if pending >= every:
+        compact(spark, state, schema, merge_by_sum(keys))
+
+
+def merge_by_sum(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """A merge for ``compact``: partials summed per key, same columns."""
+    def merge(partials: DataFrame) -> DataFrame:
+        values = [c for c in partials.columns if c not in keys]
+        return partials.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+    return merge
 
 
 # -- the jobs ------------------------------------------------------------------

@@ -94,3 +94,25 @@ def test_stream_jobs_equal_batch_on_table_folder(spark, tables, scratch_dir):
     got = I.document_frequency_totals(I.committed_partials(spark, state, I.DF_PARTIAL))
     want = keywords.document_frequencies(listings).select("term", "df")
     assert _rows(got) == _rows(want)
+
+
+def test_compaction_keeps_totals(spark, scratch_dir):
+    state = os.path.join(scratch_dir, "state")
+    batches = [spark.createDataFrame(rows, "description string") for rows in
+               ([("a b",), ("b",)], [("b c",)], [("a",), ("c c",)])]
+    for batch_id, batch in enumerate(batches[:2]):
+        I.document_frequency_partials(batch).write.parquet(
+            os.path.join(state, "partials", f"batch_id={batch_id}", "attempt=x"))
+        spark.createDataFrame([(batch_id, "x")], I.LEDGER_SCHEMA).write.mode("append").parquet(
+            os.path.join(state, "ledger"))
+    before = dict(I.document_frequency_totals(I.committed_partials(spark, state, I.DF_PARTIAL)).collect())
+    I.compact(spark, state, I.DF_PARTIAL, I.merge_by_sum(["term"]))
+    after = dict(I.document_frequency_totals(I.committed_partials(spark, state, I.DF_PARTIAL)).collect())
+    assert before == after == {"a": 1, "b": 3, "c": 1}
+    # A batch committed after the compaction is read on top of the base.
+    I.document_frequency_partials(batches[2]).write.parquet(os.path.join(state, "partials", "batch_id=2", "attempt=y"))
+    spark.createDataFrame([(2, "y")], I.LEDGER_SCHEMA).write.mode("append").parquet(os.path.join(state, "ledger"))
+    final = dict(I.document_frequency_totals(I.committed_partials(spark, state, I.DF_PARTIAL)).collect())
+    assert final == {"a": 2, "b": 3, "c": 2}
+    I.compact(spark, state, I.DF_PARTIAL, I.merge_by_sum(["term"]))
+    assert dict(I.document_frequency_totals(I.committed_partials(spark, state, I.DF_PARTIAL)).collect()) == final
