@@ -40,7 +40,10 @@ def read_tsv(spark: SparkSession, path: str) -> DataFrame:
     All files under ``path`` share the header.
     """
     lines = spark.read.text(path)
-    first = lines.first()
+    # The header is the first line of the first file in name order (Spark
+    # orders splits by size, so the first row read may come from any file).
+    files = sorted(lines.inputFiles())
+    first = spark.read.text(files[0]).first() if files else None
     if first is None:
         raise ValueError(f"no header line in {path}")
     header = first["value"]

@@ -100,3 +100,11 @@ def test_ingest_calendar_partitioned_by_date(spark, scratch_dir):
     assert out.columns == ["listing_id", "date", "available"]
     assert out.where(F.col("available") == "").count() == 1 and out.count() == 3
     assert out.where("date = DATE'2016-12-01'").count() == 2
+
+
+def test_read_tsv_on_a_written_folder(spark, scratch_dir):
+    df = spark.range(0, 500, 1, 4).select(F.col("id"), (F.col("id") * 2).cast("string").alias("twice"))
+    folder = os.path.join(scratch_dir, "multi")
+    tsv.write_tsv(df, folder)
+    back = tsv.read_tsv(spark, folder)
+    assert back.columns == ["id", "twice"] and back.count() == 500
