@@ -169,6 +169,7 @@ def alternatives(
     radius_km: float | None = None,
     n: int | None = None,
     bounded_requests: bool = False,
+    pair_join: str = "auto",
 ) -> DataFrame:
     """Ranked alternatives for a table of requests.
 
@@ -178,7 +179,9 @@ def alternatives(
     level and candidates are keyed on each level in use.  A literal ``n``
     lets Spark cut each group to n rows before the shuffle.  Set
     ``bounded_requests`` only when the request table is known to be small
-    (a few literal anchors), to broadcast it.
+    (a few literal anchors), to broadcast it; ``pair_join="shuffle"`` joins
+    requests and candidates on the cell key through a shuffle, for request
+    tables as large as the listings.
 
     Output: request_key, rank, listing_id, listing_name,
     number_of_common_amenities, distance, price.
@@ -188,15 +191,22 @@ def alternatives(
         F.col("a_price").isNotNull() & F.col("a_lat").isNotNull() & F.col("a_lon").isNotNull()
     ).withColumn("cap", F.col("a_price") * (F.lit(1.0) + F.col("price_pct") / F.lit(100.0)))
 
+    # Per-request radii and limits need two small facts about the batch,
+    # fetched in one job: the grid levels in use (a handful of small
+    # integers, whatever the number of requests) and the largest n.
+    batch = None
+    if radius_km is None or n is None:
+        batch = requests.agg(
+            F.array_sort(F.collect_set(grid_level(F.col("radius_km")))).alias("levels"),
+            F.max("n").alias("largest"),
+        ).first()
     if radius_km is not None:
         levels = None
         asks = asks.withColumn("level", F.lit(0)).withColumn("cell_km", F.lit(max(radius_km, 1e-3)))
     else:
         asks = asks.withColumn("level", grid_level(F.col("radius_km")))
         asks = asks.withColumn("cell_km", level_cell_km(F.col("level")))
-        # The grid levels in use: a handful of small integers, whatever the
-        # number of requests.
-        levels = sorted(r[0] for r in requests.select(grid_level(F.col("radius_km"))).distinct().collect())
+        levels = list(batch["levels"] or [])
 
     probe = with_neighbour_cells(asks, "a_lat", "a_lon", F.col("cell_km")).select(
         "request_key", "anchor_id", "date", "level", "radius_km", "n", "cap", "a_lat", "a_lon", "a_tokens",
@@ -215,10 +225,14 @@ def alternatives(
         candidates = candidates.withColumn("level", F.explode(F.array(*[F.lit(v) for v in levels] or [F.lit(0)])))
         candidates = with_grid_cell(candidates, "latitude", "longitude", level_cell_km(F.col("level")))
 
-    # A bounded request table is broadcast.  Otherwise both sides are
-    # shuffled on the cell key: pair generation then spreads over many
-    # tasks, and adaptive execution splits cells that hold many listings.
-    probe = F.broadcast(probe) if bounded_requests else probe.hint("merge")
+    # A bounded request table is broadcast.  When every listing is an
+    # anchor, both sides are shuffled on the cell key: pair generation then
+    # spreads over many tasks and adaptive execution splits dense cells.
+    # Otherwise the planner decides from measured sizes.
+    if bounded_requests:
+        probe = F.broadcast(probe)
+    elif pair_join == "shuffle":
+        probe = probe.hint("merge")
     pairs = candidates.join(probe, ["date", "level", "band", "cell", "room_type"])
     distance = haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("latitude"), F.col("longitude"))
     pairs = pairs.withColumn("distance", distance).where(
@@ -237,7 +251,7 @@ def alternatives(
     if n is None:
         # Per-request limits: cut every request to the batch's largest n
         # per task before the shuffle, then apply each request's own n.
-        largest = requests.agg(F.max("n")).first()[0] or 0
+        largest = batch["largest"] or 0
         top = ranked(best, ["request_key"], order + [F.col("listing_id").asc()], int(largest))
         top = top.where(F.col("rank") <= F.col("n"))
     else:
@@ -277,7 +291,7 @@ def alternatives_for_all_listings(
     """Up to ``n`` alternatives for every distinct listing id at once."""
     ids = listings.where(F.col("id").isNotNull()).select(F.col("id").alias("anchor_id")).distinct()
     requests = _fixed_requests(ids, date, price_pct, radius_km, n)
-    out = alternatives(listings, calendar, requests, radius_km=radius_km, n=n)
+    out = alternatives(listings, calendar, requests, radius_km=radius_km, n=n, pair_join="shuffle")
     return out.withColumnRenamed("request_key", "anchor_id")
 
 
