@@ -95,3 +95,22 @@ def test_keyword_request_validation(spark):
     assert per_request == {1: 2, 2: 3, 8: 2}
     top = answers.where("request_id = 2 AND rank = 1").first()
     assert top.term == "a"
+
+
+@pytest.mark.parametrize("name", ["market_summary_by_city", "host_income_by_city", "listing_keywords",
+                                  "assign_neighbourhoods_full_geometry", "nearby_listing_pairs"])
+def test_repartitioning_changes_nothing(spark, odd_tables, name, monkeypatch):
+    def rows(df):
+        # Sums of doubles depend on the order of addition; compare them to 12 digits.
+        def norm(v):
+            return float(f"{v:.12g}") if isinstance(v, float) else v
+        return sorted((tuple((v is None, repr(norm(v))) for v in r) for r in df.collect()))
+
+    baseline = rows(getattr(Q, name)(spark, odd_tables))
+    original = Q._raw
+
+    def scattered(session, tables, table):
+        return original(session, tables, table).repartition(7)
+
+    monkeypatch.setattr(Q, "_raw", scattered)
+    assert rows(getattr(Q, name)(spark, odd_tables)) == baseline
