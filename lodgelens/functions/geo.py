@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
+# No two points are farther apart than half the circumference, so larger
+# cells are never needed (and the cell-width formula assumes no more).
+MAX_CELL_KM = math.pi * EARTH_RADIUS_KM
 # Widen longitude cells by this relative margin so rounding in the cell
 # computation can never split a qualifying pair across non-adjacent cells.
 _CELL_MARGIN = 1e-9
@@ -72,7 +75,7 @@ def with_grid_cell(df: DataFrame, lat: str, lon: str, cell_km: Column | float) -
     """Add ``band`` and ``cell``, the cell holding each point; rows with a
     null coordinate are dropped.  Built in stages so every generated
     expression stays small."""
-    size = cell_km if isinstance(cell_km, Column) else F.lit(float(cell_km))
+    size = F.least(cell_km if isinstance(cell_km, Column) else F.lit(float(cell_km)), F.lit(MAX_CELL_KM))
     known = df.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
     # Keys are declared non-null (coordinates were checked above), so the
     # join does not push not-null filters that would repeat the key
@@ -87,7 +90,7 @@ def with_neighbour_cells(df: DataFrame, lat: str, lon: str, cell_km: Column | fl
     """One row per cell (up to 9) that can hold a point within ``cell_km``
     of the row's point, as ``band`` and ``cell`` columns; rows with a null
     coordinate are dropped."""
-    size = cell_km if isinstance(cell_km, Column) else F.lit(float(cell_km))
+    size = F.least(cell_km if isinstance(cell_km, Column) else F.lit(float(cell_km)), F.lit(MAX_CELL_KM))
     known = df.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
     bands = known.withColumn("__offset", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
     home = F.coalesce(_band_of(F.col(lat), size), F.lit(0).cast("bigint"))

@@ -160,3 +160,10 @@ def test_batch_matches_single_requests(spark):
         for r in R.alternative_listings(df, cal, [anchor], date, pct, radius, n).collect():
             single[(key, r.rank)] = (r.listing_id, r.distance)
     assert batch == single and batch
+
+
+def test_radius_beyond_half_the_earth_finds_everything(spark):
+    rows = [(1, 0.0, 0.0), (2, 60.0, 179.9), (3, -89.5, -120.0), (4, 10.0, -179.99)]
+    df = spark.createDataFrame(rows, "id bigint, latitude double, longitude double")
+    got = {(r.id_a, r.id_b) for r in R.nearby_listing_pairs(df, 30000.0).collect()}
+    assert got == {(a, b) for a in range(1, 5) for b in range(1, 5) if a < b}
