@@ -272,6 +272,8 @@ def price_map_points(listings: DataFrame, city: str = "New York") -> DataFrame:
 # containment test is written as an edge join with an odd-count filter.
 
 def assignment_sql(full_geometry: bool) -> str:
+    """WITH clauses ending in ``assigned``: every cleaned listing row with
+    its neighbourhood, by an edge join with an odd-count filter."""
     ring_filter = "" if full_geometry else "WHERE part_idx = 1 AND ring_idx = 1"
     return (
         f"WITH prepared AS ({PREPARED_LISTINGS_SQL}), "
@@ -286,23 +288,20 @@ def assignment_sql(full_geometry: bool) -> str:
         "edges AS (SELECT feature_idx, neighbourhood, part_idx, ring[i][1] AS x1, ring[i][2] AS y1, "
         "ring[(i % len(ring)) + 1][1] AS x2, ring[(i % len(ring)) + 1][2] AS y2 FROM "
         "(SELECT *, unnest(range(1, len(ring) + 1)) AS i FROM ring_pts)), "
-        "pts AS (SELECT row_number() OVER () AS rid, id, city, longitude AS x, latitude AS y FROM prepared), "
+        "pts AS (SELECT row_number() OVER () AS rid, longitude AS x, latitude AS y, * FROM prepared), "
         "hits AS (SELECT p.rid, e.feature_idx, e.part_idx, min(e.neighbourhood) AS neighbourhood FROM pts p "
         "JOIN edges e ON least(e.y1, e.y2) < p.y AND p.y <= greatest(e.y1, e.y2) AND p.x <= greatest(e.x1, e.x2) "
         "AND (e.x1 = e.x2 OR p.x <= (p.y - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1) + e.x1) "
         "GROUP BY p.rid, e.feature_idx, e.part_idx HAVING count(*) % 2 = 1), "
         "first_hit AS (SELECT rid, arg_min(neighbourhood, feature_idx) AS neighbourhood FROM hits GROUP BY rid), "
-        "assigned AS (SELECT p.id, coalesce(f.neighbourhood, '') AS neighbourhood, p.city "
+        "assigned AS (SELECT p.*, coalesce(f.neighbourhood, '') AS neighbourhood "
         "FROM pts p LEFT JOIN first_hit f USING (rid)) "
     )
 
 
 ASSIGN_NEIGHBOURHOODS_SQL = assignment_sql(False) + "SELECT id, neighbourhood, city FROM assigned"
 ASSIGN_NEIGHBOURHOODS_FULL_GEOMETRY_SQL = assignment_sql(True) + "SELECT id, neighbourhood, city FROM assigned"
-AVG_PRICE_BY_NEIGHBOURHOOD_SQL = assignment_sql(False).replace(
-    "SELECT p.id, coalesce(f.neighbourhood, '') AS neighbourhood, p.city",
-    "SELECT p.id, coalesce(f.neighbourhood, '') AS neighbourhood, p.city, p.price",
-).replace("SELECT row_number() OVER () AS rid, id, city,", "SELECT row_number() OVER () AS rid, id, city, price,") + (
+AVG_PRICE_BY_NEIGHBOURHOOD_SQL = assignment_sql(False) + (
     "SELECT neighbourhood, city, count(*) AS listings, avg(price) AS avg_price FROM assigned "
     "GROUP BY neighbourhood, city"
 )
