@@ -40,11 +40,15 @@ def host_income(listings: DataFrame, calendar: DataFrame, cities: Sequence[str]
     """Income per (city, host_id, host_name): the listing price summed over
     every pair of a taken calendar row and a listing row of equal id."""
     days = taken_days(calendar)
-    rows = _in_cities(listings, cities).select("id", "city", "host_id", "host_name", "price")
+    # Listing rows are reduced per (id, city, host) first, so copies of a
+    # listing collapse before the join: each pair group then contributes
+    # its taken days times the sum (and the count) of its rows' prices.
+    rows = _in_cities(listings, cities).groupBy("id", "city", "host_id", "host_name").agg(
+        F.sum("price").alias("price_sum"), F.count(F.lit(1)).alias("copies"))
     pairs = rows.join(days, rows.id == days.listing_id)
     return pairs.groupBy("city", "host_id", "host_name").agg(
-        F.sum(F.col("price") * F.col("taken_days")).alias("income"),
-        F.sum("taken_days").alias("taken_days"),
+        F.sum(F.col("price_sum") * F.col("taken_days")).alias("income"),
+        F.sum(F.col("copies") * F.col("taken_days")).alias("taken_days"),
     )
 
 

@@ -31,10 +31,15 @@ from lodgelens.functions.ranking import ranked
 from lodgelens.operators.prepare import PREPARED_LISTINGS_SQL, SQL_UPPER_AMENITY_PUNCT
 
 
-def _anchor_order() -> list[Column]:
-    return [F.col("price").desc_nulls_last(), F.col("latitude").asc_nulls_last(),
-            F.col("longitude").asc_nulls_last(), F.col("room_type").asc_nulls_last(),
-            F.col("amenities").asc_nulls_last(), F.col("name").asc_nulls_last()]
+def _anchor_key() -> Column:
+    """The anchor-row order as one ascending struct: price descending with
+    nulls last, then latitude, longitude, room type, amenities and name
+    ascending with nulls last.  Each field is preceded by its null flag, so
+    the smallest struct is the first row in that order."""
+    fields = [F.col("price").isNull(), -F.col("price")]
+    for name in ("latitude", "longitude", "room_type", "amenities", "name"):
+        fields += [F.col(name).isNull(), F.col(name)]
+    return F.struct(*[f.alias(f"k{i}") for i, f in enumerate(fields)])
 
 
 def anchor_rows(listings: DataFrame, anchor_ids: Sequence[int] | DataFrame | None = None) -> DataFrame:
@@ -43,7 +48,8 @@ def anchor_rows(listings: DataFrame, anchor_ids: Sequence[int] | DataFrame | Non
 
     ``anchor_ids`` is a list of ids, a frame with an ``anchor_id`` column,
     or None for every listing id.  Columns: anchor_id, a_lat, a_lon,
-    a_price, a_room_type, a_tokens.
+    a_price, a_room_type, a_tokens.  The choice is one aggregation, so
+    copies of a listing collapse in each task before the shuffle.
     """
     rows = listings
     if isinstance(anchor_ids, DataFrame):
@@ -51,7 +57,10 @@ def anchor_rows(listings: DataFrame, anchor_ids: Sequence[int] | DataFrame | Non
         rows = rows.join(ids, "id", "left_semi")
     elif anchor_ids is not None:
         rows = rows.where(F.col("id").isin(list(anchor_ids)))
-    best = ranked(rows, ["id"], _anchor_order(), 1)
+    keyed = rows.select("id", F.struct(
+        _anchor_key().alias("key"), "latitude", "longitude", "price", "room_type", "amenities",
+    ).alias("row"))
+    best = keyed.groupBy("id").agg(F.min("row").alias("row")).select("id", "row.*")
     return best.select(
         F.col("id").alias("anchor_id"), F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"),
         F.col("price").alias("a_price"), F.col("room_type").alias("a_room_type"),
