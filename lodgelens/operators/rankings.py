@@ -242,14 +242,17 @@ def host_portfolio(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     ids, distinct cities, mean price and income from taken days (price
     summed over every taken calendar row and listing row of equal id)."""
     days = taken_days(calendar)
-    rows = listings.select("id", "city", "host_id", "host_name", "price")
+    # Copies of a listing collapse into one row per (host, id, city) before
+    # the join with the taken days.
+    rows = listings.groupBy("host_id", "host_name", "id", "city").agg(
+        F.count(F.lit(1)).alias("copies"), F.sum("price").alias("price_sum"), F.count("price").alias("priced"))
     with_days = rows.join(days, rows.id == days.listing_id, "left")
     return with_days.groupBy("host_id", "host_name").agg(
-        F.count(F.lit(1)).alias("listing_rows"),
+        F.sum("copies").cast("bigint").alias("listing_rows"),
         F.count_distinct("id").alias("listings"),
         F.count_distinct("city").alias("cities"),
-        F.avg("price").alias("avg_price"),
-        F.sum(F.col("price") * F.col("taken_days")).alias("income"),
+        F.try_divide(F.sum("price_sum"), F.sum("priced")).alias("avg_price"),
+        F.sum(F.col("price_sum") * F.col("taken_days")).alias("income"),
     )
 
 
