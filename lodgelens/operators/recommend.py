@@ -225,7 +225,11 @@ def alternatives(
     open_days = open_on(calendar, requests).withColumnRenamed("listing_id", "id")
     rows = listings.where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("price").isNotNull()
-    ).select("id", "name", "room_type", "price", "latitude", "longitude", amenity_tokens("amenities").alias("tokens"))
+    ).select("id", "name", "room_type", "price", "latitude", "longitude", "amenities").distinct()
+    # Identical copies of a listing row can only tie with each other and an
+    # id keeps one row anyway, so they collapse (map-side) before pairing.
+    rows = rows.select("id", "name", "room_type", "price", "latitude", "longitude",
+                       amenity_tokens("amenities").alias("tokens"))
     candidates = with_repeat_levels(rows, "tokens").join(open_days, "id")
     if levels is None:
         candidates = with_grid_cell(candidates.withColumn("level", F.lit(0)), "latitude", "longitude",
