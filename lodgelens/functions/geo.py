@@ -39,11 +39,6 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return 2 * F.asin(root) * F.lit(EARTH_RADIUS_KM)
 
 
-def grid_step_degrees(cell_km: float) -> float:
-    """Latitude band height for cells of ``cell_km``."""
-    return math.degrees(cell_km / EARTH_RADIUS_KM)
-
-
 def _cells_in_band(band: Column, cell_km: Column) -> Column:
     """Number of longitude cells in a latitude band (1 near the poles).
 

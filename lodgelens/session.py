@@ -9,7 +9,6 @@ published files under: the cluster's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -56,8 +55,3 @@ def work_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="lodgelens-")
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
-
-
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of a job under the shared work folder."""
-    return f"{work_dir(spark)}/{job}/run-{uuid.uuid4().hex}"

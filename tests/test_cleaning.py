@@ -127,3 +127,13 @@ def test_parse_price_and_prepared_view(spark):
     prepared = prepare.prepare_listings(raw_frame(spark, [raw_listing(price="$5")]), cache=True, view="prepared_test")
     assert spark.sql("SELECT price FROM prepared_test").first().price == 5.0
     prepared.unpersist()
+
+
+def test_keep_and_cast_columns(spark):
+    df = spark.createDataFrame([("1", "2.5", "x")], "a string, b string, c string")
+    kept = prepare.keep_columns(df, ["c", "a", "unknown"])
+    assert kept.columns == ["a", "c"]
+    cast = prepare.cast_columns(df, ["a", "b"], "double", transform=lambda c: F.concat(c, F.lit("0")))
+    row = cast.first()
+    assert (row.a, row.b, row.c) == (10.0, 2.5, "x")
+    assert prepare.cast_columns(df, ["c"], "int").first().c is None
