@@ -263,3 +263,37 @@ ORPHAN_LISTING_REFERENCES_SQL = " UNION ALL ".join(
     f"FROM {src} WHERE {key} NOT IN (SELECT id FROM listings WHERE id IS NOT NULL)"
     for src, key in (("calendar", "listing_id"), ("reviews", "listing_id"), ("neighbourhood_truth", "id"))
 )
+
+
+def price_changes(listings: DataFrame) -> DataFrame:
+    """Listing ids whose rows carry more than one distinct price (later
+    copies of a scrape): id, rows, distinct prices, lowest and highest.
+    One aggregation per id, combined map-side."""
+    per_id = listings.groupBy("id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("price").alias("prices"),
+        F.min("price").alias("lowest_price"),
+        F.max("price").alias("highest_price"),
+    )
+    return per_id.where(F.col("prices") > 1)
+
+
+def calendar_conflicts(calendar: DataFrame) -> DataFrame:
+    """(listing_id, date) pairs whose calendar rows say both open ('t') and
+    taken ('f'), with the number of rows of each flag."""
+    per_day = calendar.groupBy("listing_id", "date").agg(
+        F.count_if(F.col("available") == "t").alias("open_rows"),
+        F.count_if(F.col("available") == "f").alias("taken_rows"),
+    )
+    return per_day.where((F.col("open_rows") > 0) & (F.col("taken_rows") > 0))
+
+
+PRICE_CHANGES_SQL = WITH_PREPARED + (
+    "SELECT id, count(*) AS rows, count(DISTINCT price) AS prices, min(price) AS lowest_price, "
+    "max(price) AS highest_price FROM prepared GROUP BY id HAVING count(DISTINCT price) > 1"
+)
+CALENDAR_CONFLICTS_SQL = (
+    "SELECT listing_id, date, count(*) FILTER (WHERE available = 't') AS open_rows, "
+    "count(*) FILTER (WHERE available = 'f') AS taken_rows FROM calendar GROUP BY listing_id, date "
+    "HAVING count(*) FILTER (WHERE available = 't') > 0 AND count(*) FILTER (WHERE available = 'f') > 0"
+)

@@ -88,6 +88,16 @@ def orphan_listing_references(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def price_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Listing ids whose copies carry different prices."""
+    return prepare.price_changes(_listings(spark, tables))
+
+
+def calendar_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Listing days whose calendar rows disagree."""
+    return prepare.calendar_conflicts(_raw(spark, tables, "calendar"))
+
+
 # -- profile and market ------------------------------------------------------
 
 def distinct_counts(spark: SparkSession, tables: str) -> DataFrame:

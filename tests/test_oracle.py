@@ -18,6 +18,8 @@ CASES = {
     "reviews_as_bookings": (Q.reviews_as_bookings, prepare.REVIEW_BOOKINGS_SQL),
     "listing_cast_failures": (Q.listing_cast_failures, prepare.LISTING_CAST_FAILURES_SQL),
     "orphan_listing_references": (Q.orphan_listing_references, prepare.ORPHAN_LISTING_REFERENCES_SQL),
+    "price_changes": (Q.price_changes, prepare.PRICE_CHANGES_SQL),
+    "calendar_conflicts": (Q.calendar_conflicts, prepare.CALENDAR_CONFLICTS_SQL),
     "distinct_counts": (Q.distinct_counts, market.DISTINCT_COUNTS_SQL),
     "listings_per_city": (Q.listings_per_city, market.LISTINGS_PER_CITY_SQL),
     "numeric_summary": (Q.numeric_summary, market.NUMERIC_SUMMARY_SQL),
