@@ -389,11 +389,14 @@ def export_price_map(spark: SparkSession, tables: str) -> DataFrame:
 
 # -- streaming ---------------------------------------------------------------------
 
+# Version of the streaming state layout; a new layout starts from new folders.
+STATE_FORMAT = "state-v1"
+
 def _stream_folders(spark: SparkSession, tables: str, job: str) -> tuple[str, str]:
     """State and checkpoint folders of a streaming job over one table folder;
     the same folder resumes where the last run stopped."""
     key = hashlib.sha1(tables.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    base = f"{work_dir(spark)}/streaming/{job}/{key}"
+    base = f"{work_dir(spark)}/streaming/{job}/{STATE_FORMAT}/{key}"
     return f"{base}/state", f"{base}/checkpoint"
 
 
