@@ -3,7 +3,9 @@
 Calendar and reviews are the large fact tables.  Each is reduced to one row
 per join key before it meets the listings (taken days per listing; bookings
 per listing and guest), so the shuffle moves counts rather than raw rows and
-a listing holding a large share of all reviews is combined map-side.
+a listing holding a large share of all reviews is combined map-side; the
+per-guest rows that remain for such a listing are spread over many tasks by
+``join_spreading_hot_keys``.
 Multiplicities are kept exactly: every pair of a fact row and a listing row
 with equal id counts, as the reports define.
 """
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.ranking import ranked, ranked_across_tasks
+from lodgelens.functions.skew import join_spreading_hot_keys, rows_per_key
 from lodgelens.operators.market import NIGHTS_PER_STAY, REVIEW_RATE
 from lodgelens.operators.prepare import WITH_PREPARED
 
@@ -94,6 +97,13 @@ def listing_income(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def _reviews_per_listing(reviews: DataFrame) -> DataFrame:
+    # Review rows per listing bound the per-guest rows of a listing; counting
+    # them reads one column, where counting the per-guest rows would run the
+    # per-guest aggregation twice.
+    return rows_per_key(reviews.select("listing_id"), "listing_id")
+
+
 def guest_bookings(listings: DataFrame, reviews: DataFrame, cities: Sequence[str] | None) -> DataFrame:
     """Bookings per (city, reviewer_id, reviewer_name): one per pair of a
     review row and a listing row with equal id."""
@@ -101,7 +111,7 @@ def guest_bookings(listings: DataFrame, reviews: DataFrame, cities: Sequence[str
         F.count(F.lit(1)).alias("reviews")
     )
     per_city = _in_cities(listings, cities).groupBy("id", "city").agg(F.count(F.lit(1)).alias("copies"))
-    pairs = per_guest.join(per_city, per_guest.listing_id == per_city.id)
+    pairs = join_spreading_hot_keys(per_guest, per_city, "listing_id", "id", _reviews_per_listing(reviews))
     return pairs.groupBy("city", "reviewer_id", "reviewer_name").agg(
         F.sum(F.col("reviews") * F.col("copies")).alias("bookings")
     )
@@ -142,7 +152,7 @@ def guest_spend(
     )
     term = F.col("price") * F.lit(float(stay)) / F.lit(review_rate)
     per_listing = listings.groupBy("id").agg(F.sum(term).alias("stay_cost"))
-    pairs = per_guest.join(per_listing, per_guest.listing_id == per_listing.id)
+    pairs = join_spreading_hot_keys(per_guest, per_listing, "listing_id", "id", _reviews_per_listing(reviews))
     return pairs.groupBy("reviewer_id", "reviewer_name").agg(
         F.sum(F.col("stay_cost") * F.col("reviews")).alias("spend")
     )
@@ -262,7 +272,7 @@ def review_activity_by_month(listings: DataFrame, reviews: DataFrame) -> DataFra
     per_month = reviews.groupBy("listing_id", F.date_trunc("month", "date").cast("date").alias("month")).agg(
         F.count(F.lit(1)).alias("reviews"))
     copies = listings.groupBy("id", "city").agg(F.count(F.lit(1)).alias("copies"))
-    pairs = per_month.join(copies, per_month.listing_id == copies.id)
+    pairs = join_spreading_hot_keys(per_month, copies, "listing_id", "id", _reviews_per_listing(reviews))
     return pairs.groupBy("city", "month").agg(F.sum(F.col("reviews") * F.col("copies")).alias("bookings"))
 
 
