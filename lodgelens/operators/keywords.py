@@ -10,7 +10,10 @@ description holds the term.  Weights are computed in doubles as
 Plan: document frequencies are one explode of distinct tokens per row and
 one aggregation (combined map-side, so common words do not make a hot
 task); N is a scalar subquery, not a cross join.  Term counts per document
-reuse the partitioning by id of the document step.  Top 100 per document
+reuse the partitioning by id of the document step.  Joining term counts
+with document frequencies would send a word found in most documents to one
+task; the document frequency bounds a term's rows on the other side, so
+terms above the split threshold are spread over several tasks.  Top 100 per document
 uses a window with a literal limit, which Spark cuts per task before the
 shuffle.
 """
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions.cleaning import description_tokens, normalized_description
 from lodgelens.functions.ranking import ranked
+from lodgelens.functions.skew import join_spreading_hot_keys
 from lodgelens.operators.neighbourhoods import assignment_sql
 from lodgelens.operators.prepare import NORMALIZED_DESCRIPTIONS_SQL
 
@@ -59,7 +63,9 @@ def document_frequencies(listings: DataFrame) -> DataFrame:
 
 
 def _weights(tf: DataFrame, dfs: DataFrame, key: str) -> DataFrame:
-    joined = tf.join(dfs.select("term", "idf"), "term")
+    # df counts rows holding the term, an upper bound on the term's rows of
+    # ``tf`` (one per document or pool), so it picks the terms to split.
+    joined = join_spreading_hot_keys(tf, dfs.select("term", "idf"), "term", key_rows=dfs.select("term", "df"))
     return joined.select(key, "term", (F.col("tf") * F.col("idf")).alias("tf_idf"))
 
 

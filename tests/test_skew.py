@@ -1,5 +1,6 @@
-"""The hot-key join equals the plain join, and the queries that use it give
-the reference results when every key with more than two rows is split."""
+"""The hot-key join equals the plain join, and the queries that use it (review
+joins on listing id, keyword weights on term) give the reference results when
+every key with more than two rows is split."""
 
 from __future__ import annotations
 
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from lodgelens import queries as Q
 from lodgelens.functions.skew import HOT_KEY_ROWS_CONF, hot_keys, join_spreading_hot_keys, rows_per_key
-from lodgelens.operators import rankings
+from lodgelens.operators import keywords, rankings
 
 from tests.oracle import assert_same_rows
 
@@ -66,6 +67,9 @@ SPLIT_CASES = {
     "guest_bookings_by_city": (Q.guest_bookings_by_city, rankings.GUEST_BOOKINGS_BY_CITY_SQL),
     "top_guests_by_spend": (Q.top_guests_by_spend, rankings.TOP_GUESTS_BY_SPEND_SQL),
     "review_activity_by_month": (Q.review_activity_by_month, rankings.REVIEW_ACTIVITY_BY_MONTH_SQL),
+    "listing_keywords": (Q.listing_keywords, keywords.LISTING_KEYWORDS_SQL),
+    "neighbourhood_keywords": (Q.neighbourhood_keywords, keywords.NEIGHBOURHOOD_KEYWORDS_SQL),
+    "neighbourhood_keywords_first": (Q.neighbourhood_keywords_first, keywords.NEIGHBOURHOOD_KEYWORDS_FIRST_SQL),
 }
 
 
