@@ -1,0 +1,23 @@
+"""Intermediate tables in the cluster's shared folder.
+
+A written table cuts the plan's lineage, so a lost executor costs a re-read,
+not a recomputation, and values that depend on the partition layout (such as
+running totals) stay the same for every later use.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from lodgelens.session import work_dir
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet into a new folder below the session's shared
+    work folder and return the table read back."""
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/corpus-work/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
