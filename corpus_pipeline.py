@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.llm import bpe, line_chunks, mixing, queries, simhash, toxicity
-from lodgelens.llm.storage import saved
+from lodgelens.session import saved
 from lodgelens.llm.words import word_count
 from lodgelens.sources.tables import read_table
 

@@ -157,7 +157,7 @@ def pieces_of(texts: list[str]) -> Iterator[list[str]]:
             places = (starts - which)[~is_mark]
             per_text = np.bincount(which[~is_mark], minlength=len(group))
             cuts = places.tolist()
-            pieces = [joined[a:b] for a, b in zip(cuts, [*cuts[1:], len(joined)], strict=True)]
+            pieces = [joined[a:b] for a, b in zip(cuts, [*cuts[1:], len(joined)], strict=False)]
             at = 0
             for count in per_text.tolist():
                 yield pieces[at:at + count]

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.llm.storage import saved
+from lodgelens.session import saved
 
 
 def _large_step(links: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgelens.llm.storage import saved
+from lodgelens.session import saved
 
 ROUTING_VECTORS = 64
 NODE_VECTORS = 8192

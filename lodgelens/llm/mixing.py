@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgelens.llm.storage import saved
+from lodgelens.session import saved
 
 # Documents that one key range should hold; one range per source is sorted.
 ROWS_PER_RANGE = 200_000

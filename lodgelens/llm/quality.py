@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.llm.storage import saved
+from lodgelens.session import saved
 from lodgelens.llm.words import SPACES, WORD
 
 # A line is boilerplate if it stands in more than this share of a host's

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.llm.components import connected_components
-from lodgelens.llm.storage import saved
+from lodgelens.session import saved
 
 HASH_SEED = 42
 SEGMENT_BITS = 16
