@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgelens.session import saved
+
 
 def ranked(
     df: DataFrame,
@@ -46,27 +48,23 @@ def ranked_across_tasks(
     ``row_number`` over a window partitioned by the group sends every row of
     a group to one task; a group holding a third of all rows would rank a
     third of the data in one place.  Instead the rows are range-partitioned
-    on (group, order), so a large group spreads over many consecutive
-    partitions; each row is numbered within its (partition, group) slice, and
-    the rows of the same group in earlier partitions are added from a small
-    table with one row per (partition, group).  The result equals the
-    windowed ranking.
+    and sorted on (group, order), numbered where they lie, and written once.
+    Every later use reads the same numbers.  A group's rows in earlier
+    partitions are added from a small table with one row per (partition,
+    group).  The result equals the windowed ranking.
     """
     keys = [F.col(group).asc_nulls_last(), *order_by]
-    # A fixed partition count: adaptive execution never merges these
-    # partitions, so every use of the partition id sees the same layout.
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = df.repartitionByRange(parts, *keys).withColumn("__part", F.spark_partition_id())
-    local = spread.withColumn(
-        "__pos", F.row_number().over(Window.partitionBy("__part", group).orderBy(*order_by))
-    )
-    slices = local.groupBy("__part", group).agg(F.max("__pos").alias("__rows"))
+    # The row number holds the partition in its upper bits and counts up within it.
+    laid_out = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn(
+        "__row", F.monotonically_increasing_id())
+    spread = saved(laid_out, "ranking").withColumn("__part", F.shiftright("__row", 33))
+    slices = spread.groupBy("__part", group).agg(F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__rows"))
     before = Window.partitionBy(group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.select(
         F.col("__part").alias("__opart"), F.col(group).alias("__ogroup"),
-        F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"),
+        (F.coalesce(F.sum("__rows").over(before), F.lit(0)) - F.col("__first") + 1).alias("__offset"),
     )
     # Null is a group of its own, so the group key is matched null-safely.
     on = (F.col("__part") == F.col("__opart")) & F.col(group).eqNullSafe(F.col("__ogroup"))
-    joined = local.join(offsets, on, "left").drop("__opart", "__ogroup")
-    return joined.withColumn(rank_col, F.col("__offset") + F.col("__pos")).drop("__part", "__pos", "__offset")
+    joined = spread.join(offsets, on, "left")
+    return joined.withColumn(rank_col, F.col("__offset") + F.col("__row")).select(*df.columns, rank_col)

@@ -10,9 +10,9 @@ given by a hash of its other columns, and the matching small-side rows are
 copied once per slice.  All
 other keys keep slice 0.  The result is exactly the plain inner equi-join.
 
-The broadcast table of hot keys has a proven bound: at most
-``max_hot_keys`` rows (the largest keys first).  Keys beyond that still join
-exactly through the ordinary path, where adaptive execution can split them.
+The broadcast table of hot keys has a proven bound of ``max_hot_keys`` rows: a
+key is hot only if it also holds more than one ``max_hot_keys``-th of all rows,
+and there can't be more such keys than that.
 The small side grows by at most the sum of the slice counts, which is at
 most the large side's rows / ``hot_key_rows`` plus the number of hot keys.
 """
@@ -35,13 +35,15 @@ def _setting(df: DataFrame, name: str, default: int) -> int:
 
 def hot_keys(key_rows: DataFrame, hot_key_rows: int, max_hot_keys: int) -> DataFrame:
     """``__hkey`` and ``__hslices`` for the keys of ``key_rows`` (a frame of
-    key and row count) with more than ``hot_key_rows`` rows, at most
-    ``max_hot_keys`` of them, the largest first."""
+    key and row count) with more than ``hot_key_rows`` rows and more than one
+    ``max_hot_keys``-th of all rows."""
     key, rows = key_rows.columns
-    largest = key_rows.where(F.col(key).isNotNull() & (F.col(rows) > hot_key_rows)).orderBy(
-        F.col(rows).desc(), F.col(key).asc()).limit(max_hot_keys)
+    total = key_rows.agg(F.sum(rows).alias("total"))
+    threshold = F.greatest(F.lit(float(hot_key_rows)), total.scalar() / F.lit(max_hot_keys))
+    largest = key_rows.withColumn("__threshold", threshold).where(
+        F.col(key).isNotNull() & (F.col(rows) > F.col("__threshold")))
     return largest.select(
-        F.col(key).alias("__hkey"), F.ceil(F.col(rows) / F.lit(hot_key_rows)).cast("int").alias("__hslices"))
+        F.col(key).alias("__hkey"), F.ceil(F.col(rows) / F.col("__threshold")).cast("int").alias("__hslices"))
 
 
 def rows_per_key(df: DataFrame, key: str) -> DataFrame:

@@ -9,6 +9,7 @@ read only their partitions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgelens.operators.prepare import PREPARED_COLUMNS, prepare_listings
 from lodgelens.sources.geojson import read_polygons
@@ -25,6 +26,11 @@ VERTEX_COLUMNS = [
 ]
 
 
+# Tasks that write one date's rows, and the most rows of a file.
+CALENDAR_SLICES = 4
+RECORDS_PER_FILE = 50_000_000
+
+
 def _ddl(columns) -> str:
     return ", ".join(f"{name} {dtype}" for name, dtype in columns)
 
@@ -40,9 +46,14 @@ def ingest_listings(spark: SparkSession, export_path: str, table_path: str) -> D
 
 
 def ingest_calendar(spark: SparkSession, export_path: str, table_path: str) -> DataFrame:
-    """Headerless calendar export to a calendar table partitioned by date."""
+    """Headerless calendar export to a calendar table partitioned by date.
+
+    Each date's rows are gathered in CALENDAR_SLICES tasks before writing, so
+    that the number of files doesn't grow with the number of input tasks.
+    """
     calendar = read_tsv_with_schema(spark, export_path, CALENDAR_COLUMNS)
-    calendar.write.mode("errorifexists").partitionBy("date").parquet(table_path)
+    slice_of = F.pmod(F.xxhash64("listing_id"), F.lit(CALENDAR_SLICES))
+    calendar.repartition("date", slice_of).write.option("maxRecordsPerFile", RECORDS_PER_FILE).mode("errorifexists").partitionBy("date").parquet(table_path)
     return spark.read.schema(_ddl(CALENDAR_COLUMNS)).parquet(table_path).select(
         *[name for name, _ in CALENDAR_COLUMNS])
 

@@ -32,6 +32,10 @@ def _first_reason(checks: list[tuple[Column, str]]) -> Column:
     return reason
 
 
+# A greater number of wanted results means all there are.
+MOST_RESULTS = 2**62
+
+
 def validate_alternative_requests(requests: DataFrame, listings: DataFrame) -> DataFrame:
     """Requests with typed parameters and a ``reason`` (null when valid).
 
@@ -47,7 +51,8 @@ def validate_alternative_requests(requests: DataFrame, listings: DataFrame) -> D
         F.when(F.col("price_sensitivity").rlike(DECIMAL_TEXT), F.col("price_sensitivity").try_cast("double"))
         .alias("price_pct"),
         F.when(F.col("radius").rlike(DECIMAL_TEXT), F.col("radius").try_cast("double")).alias("radius_km"),
-        F.when(F.col("n").rlike(INTEGER_TEXT), F.col("n").try_cast("int")).alias("results"),
+        F.when(F.col("n").rlike(INTEGER_TEXT), F.least(
+            F.col("n").try_cast("decimal(38,0)"), F.lit(MOST_RESULTS)).cast("bigint")).alias("results"),
     ).join(known, "anchor_id", "left")
     reason = _first_reason([
         (F.col("anchor_id").isNull(), "listing_id is not a listing id"),

@@ -9,8 +9,9 @@ published files under: the cluster's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit the jobs on any cluster size: adaptive execution
 # re-plans joins and partition counts from runtime sizes and splits skewed
@@ -55,3 +56,16 @@ def work_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="lodgelens-")
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet into a new folder below the session's shared
+    work folder and return the table read back.
+
+    That cuts the plan's lineage, so a lost executor costs a re-read, and values
+    that depend on the partition layout stay the same for every later use.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/work/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -70,6 +70,8 @@ def read_tsv_with_schema(
 
     def typed(i: int, dtype: str) -> Column:
         raw = F.col("fields")[i]
+        if dtype == "date":  # a cast alone would read '2016-12' as a day
+            return F.when(raw.rlike(r"^\d{4}-\d{2}-\d{2}$"), raw.try_cast(dtype))
         return raw if dtype == "string" else F.when(raw != "", raw.try_cast(dtype))
 
     return fields.select([typed(i, dtype).alias(name) for i, (name, dtype) in enumerate(columns)])

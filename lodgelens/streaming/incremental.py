@@ -37,12 +37,19 @@ LEDGER_SCHEMA = "batch_id bigint, attempt string"
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A table of a table folder read as a stream of appended Parquet files
-    (files named ``<name>.parquet`` in the folder)."""
+    """A table of a table folder read as a stream of appended Parquet files.
+
+    A table stored as a folder grows by part files, and each new one is new
+    input.  A table that is one file, ``<name>.parquet``, is read once.
+    """
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if file_system.getFileStatus(hadoop_path).isDirectory():
+        return reader.parquet(path)
     return (
-        spark.readStream.schema(schema)
+        reader
         .option("pathGlobFilter", f"{name}.parquet")
         .parquet(tables_dir)
     )
