@@ -55,8 +55,8 @@ CONTINUES = {
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 END_MARK = 0x110000  # stands between texts; no code point
 # Pieces held by a task's cache before it starts anew, and characters cut up at a time.
-CACHED_PIECES = 500_000
-CHARACTERS_AT_ONCE = 4_000_000
+CACHED_PIECES = 200_000
+CHARACTERS_AT_ONCE = 500_000
 # Ids from one kept offset to the next.
 OFFSET_STEP = 256
 
