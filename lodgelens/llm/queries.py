@@ -110,9 +110,7 @@ def most_similar_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, tables: str) -> toxicity.ToxicityModel:
     """A model fitted to the labelled documents outside the held-out fifth."""
     documents, labels = read_table(spark, tables, "documents"), read_table(spark, tables, "labels")
-    learnt = labels.where(~held_out(labels["doc_id"])).select(F.col("doc_id").alias("labelled_id"), "toxic")
-    labelled = documents.select("doc_id", "text").join(learnt, F.col("doc_id") == F.col("labelled_id"))
-    return toxicity.fit_on_sample(labelled, "text", "toxic", "doc_id")
+    return toxicity.fit_on_sample(documents, labels.where(~held_out(labels["doc_id"])), "doc_id", "text", "toxic")
 
 
 def held_out(doc_id: Column) -> Column:

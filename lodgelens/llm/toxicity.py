@@ -37,6 +37,9 @@ MARKING_RATIO = 30
 # Words that one chain holds; a longer text is a row of chains.
 CHAIN_WORDS = 64
 ROUNDS = 40
+# Scored words that a task remembers, and characters scored at a time.
+CACHED_WORDS = 200_000
+CHARACTERS_AT_ONCE = 1_000_000
 # One in so many chains without a marked word is learnt from.
 HARMLESS_PART = 5
 STEP = 0.5
@@ -58,9 +61,10 @@ def chains(scores: np.ndarray) -> np.ndarray:
     return out.reshape(rows, CHAIN_WORDS)
 
 
-def forward_backward(scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's probability of being toxic, and the expected number of
-    moves from tag to tag, for chains of log scores and move potentials."""
+def forward_backward(scores: np.ndarray, moves: np.ndarray,
+                     count_moves: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
+    """Each word's probability of being toxic, and if asked for, the expected
+    number of moves from tag to tag, for chains of log scores and move potentials."""
     n, length = scores.shape
     toxic = np.exp(np.clip(scores, -30, 30))
     ahead, back = np.empty((length, n)), np.empty((length, n))
@@ -76,6 +80,8 @@ def forward_backward(scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray,
         back[t] = after = one / (one + none)
     both = ahead * back
     marginal = both / (both + (1 - ahead) * (1 - back))
+    if not count_moves:
+        return marginal.T, None
     left, right = np.stack([1 - ahead[:-1], ahead[:-1]]), np.stack([1 - back[1:], back[1:] * toxic.T[1:]])
     pairs = left[:, None] * moves[:, :, None, None] * right[None]
     return marginal.T, (pairs / pairs.sum((0, 1))).sum((2, 3))
@@ -143,7 +149,7 @@ def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
     model = ToxicityModel()
     for _ in range(ROUNDS):
         per_word = bias + np.bincount(word_of, weights[feature_of], len(vocabulary))
-        marginal, expected = forward_backward(np.where(present, per_word[tokens], -30.0), np.exp(moves))
+        marginal, expected = forward_backward(np.where(present, per_word[tokens], -30.0), np.exp(moves), count_moves=True)
         wrong = np.where(present, tags - marginal, 0.0)
         by_word = np.bincount(tokens[present], wrong[present], len(vocabulary))
         slopes = [np.bincount(feature_of, by_word[word_of], len(known)) - PENALTY * weights, by_word.sum(),
@@ -193,15 +199,34 @@ def tagged_words(model: ToxicityModel, texts: Iterable[list[str]],
         yield float(p[places].sum()), places
 
 
-def fit_on_sample(labelled: DataFrame, text: str, label: str, order: str) -> ToxicityModel:
-    """Fit on SAMPLE_DOCUMENTS texts of each label at most, the first by a
-    hash of ``order``; null texts and labels and long texts are left out."""
-    short = labelled.where(F.length(text) <= SAMPLE_CHARACTERS)
-    rows = [r for value in (0, 1) for r in short.where(F.col(label) == value).orderBy(
-        F.xxhash64(order), order).select(text, label).limit(SAMPLE_DOCUMENTS).collect()]
+def fit_on_sample(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, label: str) -> ToxicityModel:
+    """Fit on SAMPLE_DOCUMENTS texts of each label at most.
+
+    The labelled ids are chosen first, by a hash, so that only their texts
+    move.  Null texts and labels are left out, and so are long texts.
+    """
+    chosen = [labels.where(F.col(label) == value).select(F.col(doc_id).alias("_chosen"), F.col(label).alias("_label")).orderBy(
+        F.xxhash64("_chosen"), "_chosen").limit(SAMPLE_DOCUMENTS) for value in (0, 1)]
+    sample = F.broadcast(chosen[0].union(chosen[1]))  # 2 * SAMPLE_DOCUMENTS rows at most
+    rows = docs.join(sample, F.col(doc_id) == F.col("_chosen")).where(F.length(text) <= SAMPLE_CHARACTERS).select(
+        text, "_label").limit(2 * SAMPLE_DOCUMENTS).collect()
+    rows.sort()
     return fit([r[0] for r in rows], [int(r[1]) for r in rows])
 
 
+def _groups(texts: list[str]) -> Iterator[list[str]]:
+    """The texts in order, in groups of about CHARACTERS_AT_ONCE."""
+    group, held = [], 0
+    for text in texts:
+        group.append(text)
+        held += len(text)
+        if held > CHARACTERS_AT_ONCE:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add ``toxicity`` (0 to 1) and ``toxic_spans`` (start and end character
     of each run of toxic words) to ``docs``.
@@ -215,10 +240,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scores = WordScores(shared.value)
         for texts in batches:
-            if len(scores) > 500_000:
+            if len(scores) > CACHED_WORDS:
                 scores.clear()
             texts = texts.fillna("").tolist()
-            found = list(tagged_words(shared.value, map(WORD.findall, texts), scores))
+            found = [x for group in _groups(texts) for x in tagged_words(shared.value, map(WORD.findall, group), scores)]
             spans = []
             for body, (_, places) in zip(texts, found, strict=True):
                 own, wanted, last = [], set(places.tolist()), -2
