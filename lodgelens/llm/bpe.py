@@ -19,13 +19,12 @@ import base64
 import functools
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 # Character classes.  An apostrophe that a contraction's letters follow has a
 # class of its own, by the number of these letters.
@@ -57,6 +56,8 @@ END_MARK = 0x110000  # stands between texts; no code point
 # Pieces held by a task's cache before it starts anew, and characters cut up at a time.
 CACHED_PIECES = 200_000
 CHARACTERS_AT_ONCE = 500_000
+# Rows of a result batch.
+ROWS_AT_ONCE = 200
 # Ids from one kept offset to the next.
 OFFSET_STEP = 256
 
@@ -272,8 +273,27 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _with_columns(docs: DataFrame, column: str, new: list[StructField],
+                  compute: Callable[[list], list[pa.Array]]) -> DataFrame:
+    """Add the columns that ``compute`` makes of the values of ``column``.
+
+    Rows come in large batches and leave in small ones, so that results don't
+    pile up in memory."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = None
+        for batch in batches:
+            names = [*batch.schema.names, *[f.name for f in new]]
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                values = part.column(batch.schema.get_field_index(column)).to_pylist()
+                yield pa.RecordBatch.from_arrays([*part.columns, *compute(values)], names=names)
+
+    return docs.mapInArrow(add, StructType([*docs.schema.fields, *new]))
+
+
 def encode_texts(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
-    """Add ``ids`` and ``offsets`` to ``docs``.
+    """Add ``ids`` and ``offsets`` to ``docs``, which must not have them yet.
 
     ``ids`` holds the text's ids packed as little-endian unsigned 32-bit
     integers.  ``offsets`` holds the byte of the UTF-8 text at which every
@@ -281,26 +301,22 @@ def encode_texts(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
     what comes before it.  A null or empty text has no ids; an empty table
     gives no rows.  ``path`` must be readable on every executor.
     """
-    kind = StructType().add("ids", BinaryType()).add("offsets", ArrayType(LongType()))
 
-    @F.pandas_udf(kind)
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(texts: list[str | None]) -> list[pa.Array]:
         vocab = vocabulary(path)
-        for texts in batches:
-            ids = [vocab.encode(pieces) for pieces in pieces_of(texts.fillna("").tolist())]
-            yield pd.DataFrame({"ids": ids, "offsets": [vocab.offsets(np.frombuffer(i, "<u4")) for i in ids]})
+        ids = [vocab.encode(pieces) for pieces in pieces_of([t or "" for t in texts])]
+        return [pa.array(ids, pa.binary()),
+                pa.array([vocab.offsets(np.frombuffer(i, "<u4")) for i in ids], pa.list_(pa.int64()))]
 
-    encoded = docs.withColumn("_encoded", encode(F.col(text)))
-    return encoded.select(*docs.columns, "_encoded.ids", "_encoded.offsets")
+    new = [StructField("ids", BinaryType()), StructField("offsets", ArrayType(LongType()))]
+    return _with_columns(docs, text, new, encode)
 
 
 def decode_ids(encoded: DataFrame, path: str, ids: str = "ids") -> DataFrame:
     """Add ``decoded``, the bytes that packed ``ids`` stand for; null ids give no bytes."""
 
-    @F.pandas_udf(BinaryType())
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def decode(many: list[bytes | None]) -> list[pa.Array]:
         vocab = vocabulary(path)
-        for many in batches:
-            yield pd.Series([vocab.decode(np.frombuffer(x or b"", "<u4")) for x in many], dtype=object)
+        return [pa.array([vocab.decode(np.frombuffer(i or b"", "<u4")) for i in many], pa.binary())]
 
-    return encoded.withColumn("decoded", decode(F.col(ids)))
+    return _with_columns(encoded, ids, [StructField("decoded", BinaryType())], decode)

@@ -70,7 +70,7 @@ def token_digests(spark: SparkSession, tables: str) -> DataFrame:
     number of ids, and digests of the ids and of the decoded bytes."""
     path = bpe.vocabulary_path(MULTILINGUAL_VOCABULARY)
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, path), path)
+    decoded = bpe.decode_ids(bpe.encode_texts(docs, path).select("doc_id", "ids"), path)
     return decoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
