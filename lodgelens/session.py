@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
+# Whether Spark deletes a query's shuffle files as soon as the query ends.
+FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str = "local[*]", app: str = "lodgelens", shuffle_partitions: int | None = None,
@@ -64,8 +66,18 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
     That cuts the plan's lineage, so a lost executor costs a re-read, and values
     that depend on the partition layout stay the same for every later use.
+    Nothing reads the write's shuffle files again, so they are freed at its end
+    and long jobs hold one step's files at a time.
     """
     spark = df.sparkSession
     path = f"{work_dir(spark)}/work/{name}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(FREE_SHUFFLE_FILES, None)
+    spark.conf.set(FREE_SHUFFLE_FILES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLE_FILES)
+        else:
+            spark.conf.set(FREE_SHUFFLE_FILES, before)
     return spark.read.schema(df.schema).parquet(path)
