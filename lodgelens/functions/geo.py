@@ -81,21 +81,31 @@ def with_grid_cell(df: DataFrame, lat: str, lon: str, cell_km: Column | float) -
     return out.withColumn("cell", cell).drop("__cells")
 
 
-def with_neighbour_cells(df: DataFrame, lat: str, lon: str, cell_km: Column | float) -> DataFrame:
+def with_neighbour_cells(df: DataFrame, lat: str, lon: str, cell_km: Column | float,
+                         onward: bool = False) -> DataFrame:
     """One row per cell (up to 9) that can hold a point within ``cell_km``
     of the row's point, as ``band`` and ``cell`` columns; rows with a null
-    coordinate are dropped."""
+    coordinate are dropped.
+
+    With ``onward``, only the point's own cell, the next one in its band and
+    those in the next band: when points are paired with each other, every two
+    neighbouring cells then meet once.  ``own_cell`` marks the point's own."""
     size = F.least(cell_km if isinstance(cell_km, Column) else F.lit(float(cell_km)), F.lit(MAX_CELL_KM))
     known = df.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-    bands = known.withColumn("__offset", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
+    bands = known.withColumn("__offset", F.explode(F.array(*[F.lit(d) for d in ((0, 1) if onward else (-1, 0, 1))])))
     home = F.coalesce(_band_of(F.col(lat), size), F.lit(0).cast("bigint"))
-    bands = bands.withColumn("band", home + F.col("__offset")).drop("__offset")
+    bands = bands.withColumn("band", home + F.col("__offset"))
     bands = bands.withColumn("__cells", _cells_in_band(F.col("band"), size))
     bands = bands.withColumn("__centre", _cell_of(F.col(lon), F.col("__cells")))
-    around = F.array_distinct(F.array(*[
-        F.coalesce(F.pmod(F.col("__centre") + d, F.col("__cells")), F.lit(0).cast("bigint")) for d in (-1, 0, 1)
-    ]))
-    return bands.withColumn("cell", F.explode(around)).drop("__cells", "__centre")
+    back, here, ahead = [
+        F.coalesce(F.pmod(F.col("__centre") + d, F.col("__cells")), F.lit(0).cast("bigint")) for d in (-1, 0, 1)]
+    around = F.array(back, here, ahead)
+    if onward:
+        around = F.when(F.col("__offset") == 0, F.array(here, ahead)).otherwise(around)
+    cells = bands.withColumn("cell", F.explode(F.array_distinct(around)))
+    if onward:
+        cells = cells.withColumn("own_cell", (F.col("__offset") == 0) & (F.col("cell") == F.col("__centre")))
+    return cells.drop("__cells", "__centre", "__offset")
 
 
 def grid_level(radius_km: Column) -> Column:

@@ -13,7 +13,10 @@ best row; the first ``n`` are returned.
 Plan: candidates meet anchors in one equi-join on (stay date, grid level,
 grid cell, room type), so no pair is formed between listings farther apart
 than a cell or of another room type; the exact haversine and price tests
-then run on the few pairs left.  Availability is a distinct (listing, date)
+then run on the few pairs left.  Cells with very many pairs are split over
+several tasks.  Each task keeps n rows per request before anything is
+shuffled; only ids with several different rows are ranked on their own first.
+Availability is a distinct (listing, date)
 table restricted to the requested dates before the join.  The same plan
 serves one anchor, a batch of requests and every listing at once.
 """
@@ -28,7 +31,9 @@ from pyspark.sql import functions as F
 from lodgelens.functions.cleaning import amenity_tokens
 from lodgelens.functions.geo import grid_level, haversine_km, level_cell_km, with_grid_cell, with_neighbour_cells
 from lodgelens.functions.ranking import ranked
+from lodgelens.functions.skew import join_spreading_dense_keys
 from lodgelens.operators.prepare import PREPARED_LISTINGS_SQL, SQL_UPPER_AMENITY_PUNCT
+from lodgelens.session import saved
 
 
 def _anchor_key() -> Column:
@@ -125,15 +130,8 @@ def amenity_overlap(listings: DataFrame, anchor_id: int) -> DataFrame:
     )
 
 
-def _within_radius(points: DataFrame, anchors: DataFrame, radius_km: float, broadcast: bool) -> DataFrame:
-    """Pairs of anchors and listing rows within ``radius_km`` (inclusive),
-    found through one equi-join on grid cells of the radius's size."""
-    cell_km = max(radius_km, 1e-3)
-    probe = with_neighbour_cells(anchors, "a_lat", "a_lon", cell_km)
-    cells = points.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    cells = with_grid_cell(cells, "latitude", "longitude", cell_km)
-    probe = F.broadcast(probe) if broadcast else probe.hint("merge")
-    pairs = cells.join(probe, ["band", "cell"])
+def _near_enough(pairs: DataFrame, radius_km: float) -> DataFrame:
+    """Pairs within ``radius_km`` (inclusive), with their ``distance``."""
     distance = haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("latitude"), F.col("longitude"))
     return pairs.withColumn("distance", distance).where(F.col("distance") <= F.lit(radius_km))
 
@@ -143,8 +141,11 @@ def listings_within_radius(listings: DataFrame, anchor_ids: Sequence[int], radiu
     an anchor row (the anchor's own rows included, repeats kept).  The
     anchor table holds one row per given id, so broadcasting it is safe."""
     anchors = anchor_rows(listings, anchor_ids).where(F.col("a_lat").isNotNull() & F.col("a_lon").isNotNull())
-    pairs = _within_radius(listings.select("id", "latitude", "longitude"), anchors, radius_km, broadcast=True)
-    return pairs.select("anchor_id", "id", "distance")
+    cell_km = max(radius_km, 1e-3)
+    cells = with_grid_cell(listings.select("id", "latitude", "longitude"), "latitude", "longitude", cell_km)
+    probe = with_neighbour_cells(anchors, "a_lat", "a_lon", cell_km)
+    pairs = cells.join(F.broadcast(probe), ["band", "cell"])
+    return _near_enough(pairs, radius_km).select("anchor_id", "id", "distance")
 
 
 def open_on(calendar: DataFrame, dates: DataFrame) -> DataFrame:
@@ -230,7 +231,8 @@ def alternatives(
     # id keeps one row anyway, so they collapse (map-side) before pairing.
     rows = rows.select("id", "name", "room_type", "price", "latitude", "longitude",
                        amenity_tokens("amenities").alias("tokens"))
-    candidates = with_repeat_levels(rows, "tokens").join(open_days, "id")
+    several = rows.groupBy("id").agg((F.count(F.lit(1)) > 1).alias("several"))
+    candidates = with_repeat_levels(rows, "tokens").join(open_days.join(several, "id"), "id")
     if levels is None:
         candidates = with_grid_cell(candidates.withColumn("level", F.lit(0)), "latitude", "longitude",
                                     max(radius_km, 1e-3))
@@ -238,15 +240,17 @@ def alternatives(
         candidates = candidates.withColumn("level", F.explode(F.array(*[F.lit(v) for v in levels] or [F.lit(0)])))
         candidates = with_grid_cell(candidates, "latitude", "longitude", level_cell_km(F.col("level")))
 
-    # A bounded request table is broadcast.  When every listing is an
-    # anchor, both sides are shuffled on the cell key: pair generation then
-    # spreads over many tasks and adaptive execution splits dense cells.
-    # Otherwise the planner decides from measured sizes.
+    # A bounded request table is broadcast.  Otherwise both sides are counted
+    # per cell and dense cells split, so they are written once and read from
+    # there.  When every listing is an anchor, both are shuffled on the cell
+    # key; else the planner decides from measured sizes.
+    cell_key = ["date", "level", "band", "cell", "room_type"]
     if bounded_requests:
-        probe = F.broadcast(probe)
-    elif pair_join == "shuffle":
-        probe = probe.hint("merge")
-    pairs = candidates.join(probe, ["date", "level", "band", "cell", "room_type"])
+        pairs = candidates.join(F.broadcast(probe), cell_key)
+    else:
+        pairs = join_spreading_dense_keys(
+            saved(candidates, "candidates"), saved(probe, "requests"), cell_key,
+            method="merge" if pair_join == "shuffle" else None)
     distance = haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("latitude"), F.col("longitude"))
     pairs = pairs.withColumn("distance", distance).where(
         (F.col("price") <= F.col("cap")) & (F.col("distance") <= F.col("radius_km"))
@@ -254,13 +258,15 @@ def alternatives(
     scored = pairs.select(
         "request_key", "n", F.col("id").alias("listing_id"), F.col("name").alias("listing_name"),
         shared_amenities_by_levels("tokens", F.col("a_tokens")).alias("number_of_common_amenities"),
-        "distance", "price",
+        "distance", "price", "several",
     )
     order = [F.col("number_of_common_amenities").desc(), F.col("listing_name").desc(),
              F.col("distance").desc(), F.col("price").desc()]
-    # An id keeps only its best row, then the first n rows per request
-    # remain; both windows cut rows per task before their shuffle.
-    best = ranked(scored, ["request_key", "listing_id"], order, 1).drop("rank")
+    # An id keeps only its best row.  Only ids with several rows need a ranking
+    # for that; all others go straight on, so that each task cuts them to the
+    # first n rows per request before the shuffle.
+    best = scored.where(~F.col("several")).unionByName(
+        ranked(scored.where("several"), ["request_key", "listing_id"], order, 1).drop("rank"))
     if n is None:
         # Per-request limits: cut every request to the batch's largest n
         # per task before the shuffle, then apply each request's own n.
@@ -310,14 +316,21 @@ def alternatives_for_all_listings(
 
 def nearby_listing_pairs(listings: DataFrame, radius_km: float = 1.0) -> DataFrame:
     """id_a < id_b, distance for pairs of distinct (id, latitude, longitude)
-    triples within ``radius_km``, found through the grid self-join."""
+    triples within ``radius_km``.  Every two neighbouring grid cells meet
+    once, and cells with very many pairs are split over several tasks."""
     points = listings.where(
         F.col("id").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     ).select("id", "latitude", "longitude").distinct()
-    anchors = points.select(F.col("id").alias("anchor_id"), F.col("latitude").alias("a_lat"),
-                            F.col("longitude").alias("a_lon"))
-    pairs = _within_radius(points, anchors, radius_km, broadcast=False).where(F.col("anchor_id") < F.col("id"))
-    return pairs.select(F.col("anchor_id").alias("id_a"), F.col("id").alias("id_b"), "distance")
+    cell_km = max(radius_km, 1e-3)
+    others = points.select(F.col("id").alias("a_id"), F.col("latitude").alias("a_lat"),
+                           F.col("longitude").alias("a_lon"))
+    pairs = join_spreading_dense_keys(
+        with_grid_cell(points, "latitude", "longitude", cell_km),
+        with_neighbour_cells(others, "a_lat", "a_lon", cell_km, onward=True), ["band", "cell"], method="merge")
+    # Points of one cell meet in both directions, all others in one.
+    once = F.when(F.col("own_cell"), F.col("a_id") < F.col("id")).otherwise(F.col("a_id") != F.col("id"))
+    return _near_enough(pairs.where(once), radius_km).select(
+        F.least("a_id", "id").alias("id_a"), F.greatest("a_id", "id").alias("id_b"), "distance")
 
 
 # ---------------------------------------------------------------------------

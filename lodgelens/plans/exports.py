@@ -2,11 +2,11 @@
 New York price map, and answers to request batches.
 
 Each export writes UTF-8 tab-separated text with a header line into a new
-run folder ``<root>/<job>/run-<UTC time>-<id>``; run folder names sort by
-time, so the newest one is the job's current output and earlier runs are
-left untouched for the caller's retention policy.  The returned DataFrame
-is the written output read back, so what a job returns is exactly what it
-published.
+run folder ``<root>/<job>/run-<UTC time>-<id>``.  Once all its files are there,
+the run is recorded as finished.  The finished run that started last is the
+job's current output: ``current_run`` finds it, ``current_assignments`` and
+``read_current`` read it for later jobs.  A failed run is never recorded, and
+earlier runs are left untouched for the caller's retention policy.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.operators import neighbourhoods
+from lodgelens.session import saved
 from lodgelens.sources.tsv import read_tsv_with_schema, write_tsv
 
 
@@ -27,9 +28,30 @@ def new_run_folder(root: str, job: str) -> str:
     return f"{root.rstrip('/')}/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def publish(df: DataFrame, folder: str, schema: list[tuple[str, str]], single_file: bool = False) -> DataFrame:
-    """Write ``df`` as tab-separated text and return it read back typed."""
-    write_tsv(df.select([name for name, _ in schema]), folder, header=True, single_file=single_file)
+def record_run(spark: SparkSession, folder: str) -> None:
+    """Record the run in ``folder`` as finished."""
+    job_folder, run = folder.rsplit("/", 1)
+    spark.range(0, 1, 1, 1).select(F.lit(run).alias("run")).write.mode("append").text(f"{job_folder}/finished")
+
+
+def current_run(spark: SparkSession, root: str, job: str) -> str:
+    """The folder of the job's current output; an error if no run has finished."""
+    job_folder = f"{root.rstrip('/')}/{job}"
+    return f"{job_folder}/{spark.read.text(f'{job_folder}/finished').agg(F.max('value')).first()[0]}"
+
+
+def read_current(spark: SparkSession, root: str, job: str, schema: list[tuple[str, str]], part: str = "") -> DataFrame:
+    """The job's current output, typed.  Request batches have the parts
+    ``answers`` and ``rejected``."""
+    return read_tsv_with_schema(spark, f"{current_run(spark, root, job)}/{part}".rstrip("/"), schema, header=True)
+
+
+def publish(df: DataFrame, root: str, job: str, schema: list[tuple[str, str]]) -> DataFrame:
+    """Make ``df`` the job's current output and return it read back typed, so
+    that what a job returns is what it published."""
+    folder = new_run_folder(root, job)
+    write_tsv(df.select([name for name, _ in schema]), folder, header=True)
+    record_run(df.sparkSession, folder)
     return read_tsv_with_schema(df.sparkSession, folder, schema, header=True)
 
 
@@ -47,7 +69,13 @@ REJECTED_SCHEMA = [("request_id", "bigint"), ("reason", "string")]
 def export_neighbourhood_assignments(listings: DataFrame, polygons: DataFrame, root: str) -> DataFrame:
     """Publish id, neighbourhood, city of every listing row."""
     assignments = neighbourhoods.assign_neighbourhoods(listings, polygons)
-    return publish(assignments, new_run_folder(root, "neighbourhood_assignments"), ASSIGNMENT_SCHEMA)
+    return publish(assignments, root, "neighbourhood_assignments", ASSIGNMENT_SCHEMA)
+
+
+def current_assignments(spark: SparkSession, root: str) -> DataFrame:
+    """The neighbourhoods published last, for jobs that need them without
+    locating every listing again, such as keywords or amenities per neighbourhood."""
+    return read_current(spark, root, "neighbourhood_assignments", ASSIGNMENT_SCHEMA)
 
 
 def export_neighbourhood_amenities(listings: DataFrame, polygons: DataFrame, root: str) -> DataFrame:
@@ -56,15 +84,14 @@ def export_neighbourhood_amenities(listings: DataFrame, polygons: DataFrame, roo
     assignments = neighbourhoods.assign_neighbourhoods(listings, polygons)
     sets = neighbourhoods.amenities_by_neighbourhood(listings, assignments)
     text = sets.select("neighbourhood", "city", F.array_join("amenities", ",").alias("amenities"))
-    written = publish(text.orderBy("neighbourhood", "city"), new_run_folder(root, "neighbourhood_amenities"),
-                      AMENITY_SCHEMA)
+    written = publish(text.orderBy("neighbourhood", "city"), root, "neighbourhood_amenities", AMENITY_SCHEMA)
     return written.select("neighbourhood", "city", F.split("amenities", ",", -1).alias("amenities"))
 
 
 def export_price_map(listings: DataFrame, root: str, city: str = "New York") -> DataFrame:
     """Publish id, lat, lon, price of one city's listings for a price map."""
     points = neighbourhoods.price_map_points(listings, city)
-    return publish(points, new_run_folder(root, "price_map"), PRICE_MAP_SCHEMA)
+    return publish(points, root, "price_map", PRICE_MAP_SCHEMA)
 
 
 def publish_request_answers(
@@ -72,7 +99,11 @@ def publish_request_answers(
     schema: list[tuple[str, str]],
 ) -> DataFrame:
     """Write a batch's answers and its rejected requests (with reasons)
-    side by side in one run folder; return the answers read back."""
+    side by side in one run folder.  The answers returned are the typed rows:
+    in the text, a tab or line break inside a value is a blank."""
     folder = new_run_folder(root, job)
     write_tsv(rejected.select([name for name, _ in REJECTED_SCHEMA]), f"{folder}/rejected", header=True)
-    return publish(answers, f"{folder}/answers", schema)
+    typed = saved(answers.select([F.col(name).cast(dtype).alias(name) for name, dtype in schema]), job)
+    write_tsv(typed, f"{folder}/answers", header=True)
+    record_run(spark, folder)
+    return typed

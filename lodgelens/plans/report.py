@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.operators import market, neighbourhoods, prepare, rankings
-from lodgelens.plans.exports import AMENITY_SCHEMA, ASSIGNMENT_SCHEMA, PRICE_MAP_SCHEMA, new_run_folder
+from lodgelens.plans.exports import AMENITY_SCHEMA, ASSIGNMENT_SCHEMA, PRICE_MAP_SCHEMA, new_run_folder, record_run
 from lodgelens.sources.tsv import write_tsv
 
 
@@ -72,6 +72,7 @@ def rental_report(
     }
     for name, (df, schema) in exports.items():
         write_tsv(df.select([c for c, _ in schema]), f"{run}/{name}.tsv")
+    record_run(spark, run)
 
     counts = [
         spark.read.parquet(f"{run}/{name}").select(
