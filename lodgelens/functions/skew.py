@@ -63,32 +63,33 @@ def rows_per_key(df: DataFrame, *keys: str) -> DataFrame:
 def join_spreading_hot_keys(
     big: DataFrame,
     small: DataFrame,
-    key: str | Sequence[str],
+    key: str,
     small_key: str | None = None,
     key_rows: DataFrame | None = None,
     hot_key_rows: int | None = None,
     max_hot_keys: int | None = None,
-    method: str | None = None,
 ) -> DataFrame:
-    """Inner join of ``big`` and ``small`` on ``big[key] == small[small_key]``,
-    or on all of several key columns that have the same names on both sides.
+    """Inner join of ``big`` and ``small`` on ``big[key] == small[small_key]``.
 
     Columns are those of both sides; when the key names are equal the key
-    appears once.  ``key_rows`` (keys, rows) estimates the rows of ``big``
+    appears once.  ``key_rows`` (key, rows) estimates the rows of ``big``
     per key from a cheaper source, such as a one-column scan of the table
     ``big`` was aggregated from; without it ``big`` is counted, which runs
     its plan a second time.  The estimate only decides which keys are
     split, never which rows match.  ``hot_key_rows`` and ``max_hot_keys``
     default to the session settings ``lodgelens.skew.hotKeyRows``
-    (1,000,000) and ``lodgelens.skew.maxHotKeys`` (10,000).  ``method`` is a
-    join hint such as "merge"; without it the planner chooses.
+    (1,000,000) and ``lodgelens.skew.maxHotKeys`` (10,000).
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    small_keys = [small_key] if small_key else keys
     rows = hot_key_rows or _setting(big, HOT_KEY_ROWS_CONF, HOT_KEY_ROWS)
     most = max_hot_keys or _setting(big, MAX_HOT_KEYS_CONF, MAX_HOT_KEYS)
-    counted = key_rows if key_rows is not None else rows_per_key(big, *keys)
-    hot = F.broadcast(hot_keys(counted, rows, most))
+    counted = key_rows if key_rows is not None else rows_per_key(big, key)
+    return _join_in_slices(big, small, [key], [small_key or key], hot_keys(counted, rows, most))
+
+
+def _join_in_slices(big: DataFrame, small: DataFrame, keys: list[str], small_keys: list[str], hot: DataFrame,
+                    method: str | None = None) -> DataFrame:
+    """The join itself, with the keys of ``hot`` cut into their slices."""
+    hot = F.broadcast(hot)
     helpers = [*[f"__hkey{i}" for i in range(len(keys))], "__hslices"]
 
     def matches(left: Sequence[str], right: str) -> Column:
@@ -125,10 +126,16 @@ def join_spreading_dense_keys(
     ``lodgelens.skew.pairsPerTask`` (10,000,000).
 
     Both sides are counted per key first, so they should be cheap to read
-    twice.  The rows of ``left`` are split and those of ``right`` copied.
+    twice.  There are at most ``lodgelens.skew.maxHotKeys`` dense keys; without
+    any, this is a plain join.  Otherwise the rows of ``left`` are split and
+    those of ``right`` copied.  ``method`` is a join hint such as "merge".
     """
+    keys = list(keys)
     most = pairs_per_task or _setting(left, PAIRS_PER_TASK_CONF, PAIRS_PER_TASK)
     others = rows_per_key(right, *keys).withColumnRenamed("rows", "others")
-    pairs = rows_per_key(left, *keys).join(others, list(keys)).select(
-        *keys, (F.col("rows") * F.col("others")).alias("pairs"))
-    return join_spreading_hot_keys(left, right, keys, key_rows=pairs, hot_key_rows=most, method=method)
+    pairs = rows_per_key(left, *keys).join(others, keys).select(*keys, (F.col("rows") * F.col("others")).alias("pairs"))
+    dense = hot_keys(pairs, most, _setting(left, MAX_HOT_KEYS_CONF, MAX_HOT_KEYS))
+    found = dense.collect()
+    if not found:
+        return left.join(right.hint(method) if method else right, keys)
+    return _join_in_slices(left, right, keys, keys, left.sparkSession.createDataFrame(found, dense.schema), method)
