@@ -8,6 +8,10 @@ words that is aligned is its coverage.
 Stretches to align are found through rare words.  At a required coverage, only
 so many template words can be missing, so at least one of the rarest few must
 be there; each place where one stands gives a stretch around it.
+
+Licenses of one family differ in a word or two.  Phrases in braces decide: the
+stretch must hold each of them with no other word in between.  Only the word
+"version" may come or go there, and "v3", "3" and "3.0" are the same.
 """
 
 from __future__ import annotations
@@ -24,13 +28,60 @@ from pyspark.sql import functions as F
 LEAST_COVERAGE = 0.8
 WORD = re.compile(r"[^\W_]+(?:[.][0-9]+)*")
 
-# Short notices and license texts by SPDX-like name.
-TEMPLATES = {
-    "MIT": "Released under the MIT License",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
+VERSION_NUMBER = re.compile(r"^v(?=[0-9])|(?:[.]0)+$")
+VERSION_WORDS = {"version", "v", "either"}
+PHRASE = re.compile(r"\{(.*?)\}", re.DOTALL)
+
+GNU_LICENSES = {
+    "GPL": ("General Public License", ("1.0", "2.0", "3.0")),
+    "LGPL": ("Lesser General Public License", ("2.1", "3.0")),
+    "AGPL": ("Affero General Public License", ("3.0",)),
+}
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CREATIVE_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+
+def family_notices() -> dict[str, tuple[str, ...]]:
+    """Short notices of the licenses that come in variants and versions."""
+    notices = {}
+    for short, (name, versions) in GNU_LICENSES.items():
+        for version in versions:
+            notices[f"{short}-{version}"] = (
+                f"This work is licensed under the {{GNU {name}, version {version}}}",
+                f"Licensed under the {{GNU {name}, version {version}}}",
+                f"Licensed under the {{{short} {version}}}",
+                f"Licensed under the {{{short}v{version.removesuffix('.0')}}}")
+    for short, name in CREATIVE_COMMONS.items():
+        for version in CREATIVE_COMMONS_VERSIONS:
+            # Before version 4.0, the variant was called NoDerivs.
+            names = {name, name.replace("NoDerivatives", "NoDerivs")}
+            notices[f"CC-{short}-{version}"] = (
+                f"Licensed under {{CC {short} {version}}}",
+                *(f"This work is licensed under a {{Creative Commons {n} {version}}} International License"
+                  for n in sorted(names)))
+    for name, title in (("Apache", "Apache License"), ("MPL", "Mozilla Public License")):
+        for version in ("1.0", "1.1", "2.0"):
+            notices[f"{name}-{version}"] = (f"Licensed under the {{{title}, Version {version}}}",)
+    for clauses in "234":
+        notices[f"BSD-{clauses}-Clause"] = (
+            f"Licensed under the {{BSD {clauses}-Clause}} License", f"Licensed under the {{{clauses}-Clause BSD}} License")
+    return notices
+
+
+# Short notices and license texts by SPDX-like name; a name can have several wordings.
+TEMPLATES: dict[str, str | tuple[str, ...]] = {
+    **family_notices(),
+    "MIT": "Released under the {MIT License}",
+    "ISC": "Released under the {ISC License}",
+    "Unlicense": "Released under the {Unlicense}",
+    "CC0-1.0": ("Licensed under {CC0 1.0}", "Released under {Creative Commons Zero}"),
     "all-rights-reserved": "All rights reserved",
     "MIT-text": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -42,8 +93,18 @@ TEMPLATES = {
 }
 
 
+def plain_word(word: str) -> str:
+    """A word as it is compared: small letters, and one spelling of a version."""
+    return VERSION_NUMBER.sub("", word.lower()) if word[-1].isdigit() else word.lower()
+
+
 def words_of(text: str) -> list[str]:
-    return WORD.findall(text.lower())
+    return [plain_word(w) for w in WORD.findall(text)]
+
+
+def phrase_in(words: list[str]) -> str:
+    """Words without those around version numbers, each between blanks."""
+    return f" {' '.join(w for w in words if w not in VERSION_WORDS)} "
 
 
 def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
@@ -82,17 +143,23 @@ def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
 class Scanner:
     """Finds templates in texts."""
 
-    def __init__(self, templates: dict[str, str], coverage: float) -> None:
+    def __init__(self, templates: dict[str, str | tuple[str, ...]], coverage: float) -> None:
         self.coverage = coverage
-        self.templates = {name: words_of(text) for name, text in templates.items()}
+        self.templates = []
+        for name, wordings in templates.items():
+            for text in [wordings] if isinstance(wordings, str) else wordings:
+                phrases = [phrase_in(words_of(p)) for p in PHRASE.findall(text)]
+                template = words_of(text)
+                self.templates.append((name, template, Counter(template), phrases, set(" ".join(phrases).split())))
 
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
         """Name, coverage, and first and last character of each notice."""
         matches = list(WORD.finditer(text))
-        words = [m.group().lower() for m in matches]
+        words = [plain_word(m.group()) for m in matches]
         present, places, spans = set(words), None, []
-        for name, template in self.templates.items():
-            distinct = Counter(template)
+        for name, template, distinct, phrases, deciding in self.templates:
+            if not deciding <= present:
+                continue
             missing = int(len(template) * (1 - self.coverage) + 1e-9)
             if sum(n for w, n in distinct.items() if w not in present) > missing:
                 continue
@@ -111,8 +178,11 @@ class Scanner:
                                       for j, t in enumerate(template) if t == w for i in places.get(w, ())):
                 found = align(words[max(0, start):stop], template)
                 share = len(found) / len(template)
-                if share >= self.coverage:
-                    first, last = (max(0, start) + found[k][0] for k in (0, -1))
+                if share < self.coverage:
+                    continue
+                first, last = (max(0, start) + found[k][0] for k in (0, -1))
+                held = phrase_in(words[first:last + 1]) if phrases else ""
+                if all(p in held for p in phrases):
                     spans.append((-len(found), -share, last - first, first, last, name))
         # Of notices that overlap, the one with most aligned words counts.
         ends: list[int] = []
@@ -125,10 +195,12 @@ class Scanner:
         return [(name, share, matches[a].start(), matches[b].end()) for a, b, name, share in taken]
 
 
-def scan_licenses(docs: DataFrame, text: str = "text", templates: dict[str, str] | None = None,
+def scan_licenses(docs: DataFrame, text: str = "text",
+                  templates: dict[str, str | tuple[str, ...]] | None = None,
                   coverage: float = LEAST_COVERAGE) -> DataFrame:
     """Add ``licenses`` to ``docs``: name, coverage, and start and end character
-    of every notice whose words are covered to at least ``coverage``.
+    of every notice whose words are covered to at least ``coverage`` and whose
+    deciding phrases are there.
 
     Null and empty texts hold none.  A repeated notice is reported each time.
     An empty table gives no rows.

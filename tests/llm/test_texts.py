@@ -120,6 +120,27 @@ def test_license_notices_are_found_once_each(spark):
     assert found == {0: ["MIT", "MIT"], 1: ["CC-BY-NC-4.0"], 2: [], 3: [], 4: [], 5: ["MIT-text"]}
 
 
+def test_sibling_licenses_are_told_apart():
+    scanner = licenses.Scanner(licenses.TEMPLATES, licenses.LEAST_COVERAGE)
+    expected = {
+        "This work is licensed under the GNU General Public License, version 2": "GPL-2.0",
+        "This work is licensed under the GNU General Public License, version 3": "GPL-3.0",
+        "This work is licensed under the GNU Lesser General Public License, version 3": "LGPL-3.0",
+        "Licensed under the GNU Affero General Public License v3.0": "AGPL-3.0",
+        "Licensed under the GPLv2": "GPL-2.0",
+        "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "Licensed under CC BY-NC-ND 3.0": "CC-BY-NC-ND-3.0",
+        "Licensed under CC BY 4.0": "CC-BY-4.0",
+        "This work is licensed under a Creative Commons Attribution-NoDerivs 3.0 Unported License": "CC-BY-ND-3.0",
+        "Licensed under the Apache License, Version 1.1": "Apache-1.1",
+        "Licensed under the Apache License 2.0": "Apache-2.0",
+        "Licensed under the 3-Clause BSD License": "BSD-3-Clause",
+    }
+    assert {t: [x[0] for x in scanner.scan(f"Some words. {t}. More words.")] for t in expected} == {
+        t: [name] for t, name in expected.items()}
+    assert scanner.scan("Licensed under the Apache License, Version 7.0") == []
+
+
 def test_preferences_share_their_prompt(spark):
     schema = "conv_id bigint, turn bigint, role string, text string"
     start = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello"), (1, 2, "user", None), (None, 0, "user", "lost")]
