@@ -10,8 +10,8 @@ so many template words can be missing, so at least one of the rarest few must
 be there; each place where one stands gives a stretch around it.
 
 Licenses of one family differ in a word or two.  Phrases in braces decide: the
-stretch must hold each of them with no other word in between.  Only the word
-"version" may come or go there, and "v3", "3" and "3.0" are the same.
+stretch must hold each of them with no other word in between.  Only "version"
+and a few small words may come or go there, and "v3", "3" and "3.0" are the same.
 """
 
 from __future__ import annotations
@@ -25,11 +25,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens.llm.license_texts import LICENSE_TEXTS
+
 LEAST_COVERAGE = 0.8
 WORD = re.compile(r"[^\W_]+(?:[.][0-9]+)*")
 
 VERSION_NUMBER = re.compile(r"^v(?=[0-9])|(?:[.]0)+$")
-VERSION_WORDS = {"version", "v", "either"}
+LOOSE_WORDS = {"version", "v", "either", "the"}
 PHRASE = re.compile(r"\{(.*?)\}", re.DOTALL)
 
 GNU_LICENSES = {
@@ -54,8 +56,8 @@ def family_notices() -> dict[str, tuple[str, ...]]:
     for short, (name, versions) in GNU_LICENSES.items():
         for version in versions:
             notices[f"{short}-{version}"] = (
-                f"This work is licensed under the {{GNU {name}, version {version}}}",
-                f"Licensed under the {{GNU {name}, version {version}}}",
+                f"This work is licensed {{under the GNU {name}, version {version}}}",
+                f"Licensed {{under the GNU {name}, version {version}}}",
                 f"Licensed under the {{{short} {version}}}",
                 f"Licensed under the {{{short}v{version.removesuffix('.0')}}}")
     for short, name in CREATIVE_COMMONS.items():
@@ -78,6 +80,7 @@ def family_notices() -> dict[str, tuple[str, ...]]:
 # Short notices and license texts by SPDX-like name; a name can have several wordings.
 TEMPLATES: dict[str, str | tuple[str, ...]] = {
     **family_notices(),
+    **LICENSE_TEXTS,
     "MIT": "Released under the {MIT License}",
     "ISC": "Released under the {ISC License}",
     "Unlicense": "Released under the {Unlicense}",
@@ -103,8 +106,8 @@ def words_of(text: str) -> list[str]:
 
 
 def phrase_in(words: list[str]) -> str:
-    """Words without those around version numbers, each between blanks."""
-    return f" {' '.join(w for w in words if w not in VERSION_WORDS)} "
+    """Words without those that may come or go, each between blanks."""
+    return f" {' '.join(w for w in words if w not in LOOSE_WORDS)} "
 
 
 def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:

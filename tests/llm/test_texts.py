@@ -120,6 +120,21 @@ def test_license_notices_are_found_once_each(spark):
     assert found == {0: ["MIT", "MIT"], 1: ["CC-BY-NC-4.0"], 2: [], 3: [], 4: [], 5: ["MIT-text"]}
 
 
+def test_changed_copies_of_every_license_are_found():
+    """Each template as a wrapped comment, with one word in twelve replaced outside the deciding phrases."""
+    scanner = licenses.Scanner(licenses.TEMPLATES, licenses.LEAST_COVERAGE)
+    for name, wordings in licenses.TEMPLATES.items():
+        for text in [wordings] if isinstance(wordings, str) else wordings:
+            words, inside = [], False
+            for i, word in enumerate(text.split()):
+                inside = inside or "{" in word
+                words.append("altered" if i % 12 == 11 and not inside else word.strip("{}"))
+                inside = inside and "}" not in word
+            copy = "\n".join("# " + " ".join(words[i:i + 9]) for i in range(0, len(words), 9))
+            found = scanner.scan(f"Some code\n{copy}\nmore code follows here")
+            assert [x[0] for x in found] == [name], (name, copy)
+
+
 def test_sibling_licenses_are_told_apart():
     scanner = licenses.Scanner(licenses.TEMPLATES, licenses.LEAST_COVERAGE)
     expected = {
@@ -139,6 +154,7 @@ def test_sibling_licenses_are_told_apart():
     assert {t: [x[0] for x in scanner.scan(f"Some words. {t}. More words.")] for t in expected} == {
         t: [name] for t, name in expected.items()}
     assert scanner.scan("Licensed under the Apache License, Version 7.0") == []
+    assert scanner.scan("It names the GNU Lesser General Public License, Version 2.1, and others") == []
 
 
 def test_preferences_share_their_prompt(spark):
