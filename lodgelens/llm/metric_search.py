@@ -31,7 +31,8 @@ ROUTING_VECTORS = 64
 NODE_VECTORS = 8192
 PAGE_VECTORS = 256
 BLOCK_QUERIES = 4096
-# Distances are rounded; a bound counts only if it is clear of rounding.
+# Distances are rounded, the more the longer the vectors are; a bound counts only
+# if it is clear of rounding by this share of their length.
 SLACK = 1e-6
 
 
@@ -73,16 +74,17 @@ class Node:
         """The k best (score, -id) within distance ``reach``; ties at the end included."""
         point = np.append(query.astype(np.float64), 0.0)
         square = float((point**2).sum()) + length**2
+        slack = SLACK * square**0.5
         waiting = [(max(0.0, abs(to_route - own) - radius), i) for i, (_, own, radius, *_) in enumerate(self.pages)]
         heapq.heapify(waiting)
         best: list[tuple[int, int]] = []
-        while waiting and waiting[0][0] <= reach + SLACK:
+        while waiting and waiting[0][0] <= reach + slack:
             _, i = heapq.heappop(waiting)
             entry, _, radius, within, ids, vectors = self.pages[i]
             to_entry = float(np.sqrt(((point - entry) ** 2).sum()))
-            if to_entry - radius > reach + SLACK:
+            if to_entry - radius > reach + slack:
                 continue
-            left = (np.abs(to_entry - within) <= reach + SLACK) & (ids != query_id)
+            left = (np.abs(to_entry - within) <= reach + slack) & (ids != query_id)
             scores = vectors[left] @ query
             for pair in zip(scores.tolist(), (-ids[left]).tolist(), strict=True):
                 if len(best) < k:
@@ -171,9 +173,11 @@ def top_by_inner_product(vectors: DataFrame, queries: DataFrame, k: int) -> Data
     square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
     to_beat = found.groupBy("query_id").agg(F.min("score").alias("least"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
     reach = to_beat.join(queries.select(F.col("vec_id").alias("query_id"), square.alias("square")), "query_id").select(
-        "query_id", F.sqrt(F.greatest(F.lit(0.0), F.col("square") + length**2 - 2 * F.col("least"))).alias("reach"))
+        "query_id", F.sqrt(F.greatest(F.lit(0.0), F.col("square") + length**2 - 2 * F.col("least"))).alias("reach"),
+        (SLACK * F.sqrt(F.col("square") + length**2)).alias("slack"))
     others = visits.where("visit > 1").join(reach, "query_id", "left").withColumn(
-        "reach", F.coalesce("reach", F.lit(float("inf")))).where(F.col("bound") <= F.col("reach") + SLACK)
+        "reach", F.coalesce("reach", F.lit(float("inf")))).where(
+        F.col("bound") <= F.col("reach") + F.coalesce("slack", F.lit(0.0)))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.union(answer(others)).withColumn("rank", rank).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
