@@ -261,6 +261,15 @@ class Vocabulary:
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
+    def decode_range(self, ids: np.ndarray, offsets: np.ndarray, start: int, stop: int | None) -> bytes:
+        """Bytes ``start`` to ``stop`` of the text, from the ids around them only."""
+        if not len(ids) or stop is not None and stop <= start:
+            return b""
+        first = int(np.searchsorted(offsets, start, "right")) - 1
+        last = len(ids) if stop is None else int(np.searchsorted(offsets, stop)) * OFFSET_STEP
+        skipped = int(offsets[first])
+        return self.decode(ids[first * OFFSET_STEP:last])[start - skipped:None if stop is None else stop - skipped]
+
 
 @functools.cache
 def vocabulary(path: str) -> Vocabulary:
@@ -273,9 +282,9 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _with_columns(docs: DataFrame, column: str, new: list[StructField],
-                  compute: Callable[[list], list[pa.Array]]) -> DataFrame:
-    """Add the columns that ``compute`` makes of the values of ``column``.
+def _with_columns(docs: DataFrame, columns: list[str], new: list[StructField],
+                  compute: Callable[..., list[pa.Array]]) -> DataFrame:
+    """Add the columns that ``compute`` makes of the values of ``columns``.
 
     Rows come in large batches and leave in small ones, so that results don't
     pile up in memory."""
@@ -286,8 +295,8 @@ def _with_columns(docs: DataFrame, column: str, new: list[StructField],
             names = [*batch.schema.names, *[f.name for f in new]]
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
-                values = part.column(batch.schema.get_field_index(column)).to_pylist()
-                yield pa.RecordBatch.from_arrays([*part.columns, *compute(values)], names=names)
+                values = [part.column(batch.schema.get_field_index(c)).to_pylist() for c in columns]
+                yield pa.RecordBatch.from_arrays([*part.columns, *compute(*values)], names=names)
 
     return docs.mapInArrow(add, StructType([*docs.schema.fields, *new]))
 
@@ -309,14 +318,29 @@ def encode_texts(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
                 pa.array([vocab.offsets(np.frombuffer(i, "<u4")) for i in ids], pa.list_(pa.int64()))]
 
     new = [StructField("ids", BinaryType()), StructField("offsets", ArrayType(LongType()))]
-    return _with_columns(docs, text, new, encode)
+    return _with_columns(docs, [text], new, encode)
+
 
+def decode_ids(encoded: DataFrame, path: str, ids: str = "ids", start: int = 0, stop: int | None = None,
+               offsets: str = "offsets") -> DataFrame:
+    """Add ``decoded``, the bytes that packed ``ids`` stand for; null ids give no bytes.
 
-def decode_ids(encoded: DataFrame, path: str, ids: str = "ids") -> DataFrame:
-    """Add ``decoded``, the bytes that packed ``ids`` stand for; null ids give no bytes."""
+    With ``start`` or ``stop``, counted in bytes of the text from 0, only that
+    part is decoded; this needs the ``offsets`` of the encoding.
+    """
+    if start < 0 or stop is not None and stop < 0:
+        raise ValueError("start and stop count from the beginning of the text")
 
     def decode(many: list[bytes | None]) -> list[pa.Array]:
         vocab = vocabulary(path)
         return [pa.array([vocab.decode(np.frombuffer(i or b"", "<u4")) for i in many], pa.binary())]
 
-    return _with_columns(encoded, ids, [StructField("decoded", BinaryType())], decode)
+    def decode_part(many: list[bytes | None], places: list[list[int] | None]) -> list[pa.Array]:
+        vocab = vocabulary(path)
+        return [pa.array([vocab.decode_range(np.frombuffer(i or b"", "<u4"), np.array(p or [], np.int64), start, stop)
+                          for i, p in zip(many, places, strict=True)], pa.binary())]
+
+    new = [StructField("decoded", BinaryType())]
+    if start == 0 and stop is None:
+        return _with_columns(encoded, [ids], new, decode)
+    return _with_columns(encoded, [ids, offsets], new, decode_part)

@@ -42,6 +42,24 @@ def test_encoding_keeps_odd_rows(spark, vocabulary_file):
     assert bpe.encode_texts(docs.limit(0), vocabulary_file).count() == 0
 
 
+def test_parts_of_texts_are_decoded_alone(spark, vocabulary_file):
+    rng = random.Random(7)
+    texts = ["", None, "short", "".join(rng.choice(["né ", "word ", "漢字", "12 ", "\n"]) for _ in range(3000))]
+    docs = spark.createDataFrame([(i, t, "a", "x") for i, t in enumerate(texts)], DOCS)
+    encoded = bpe.encode_texts(docs, vocabulary_file).cache()
+    for start, stop in ((0, 3), (2, None), (1000, 1001), (3000, 7001), (5, 5), (10**6, None)):
+        rows = bpe.decode_ids(encoded, vocabulary_file, start=start, stop=stop).collect()
+        assert {r.doc_id: bytes(r.decoded) for r in rows} == {
+            i: (t or "").encode()[start:stop] for i, t in enumerate(texts)}
+    vocab = bpe.vocabulary(vocabulary_file)
+    ids = np.frombuffer(vocab.encode(next(iter(bpe.pieces_of([texts[3]])))), "<u4").copy()
+    offsets = vocab.offsets(ids)
+    # Ids far from the part are not looked at.
+    ids[:bpe.OFFSET_STEP] = 2**31
+    start = int(offsets[1]) + 10
+    assert vocab.decode_range(ids, offsets, start, start + 50) == texts[3].encode()[start:start + 50]
+
+
 def brute_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
