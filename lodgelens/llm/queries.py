@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.llm import bpe, licenses, line_chunks, metric_search, mixing, quality, sharding, simhash, toxicity
+from lodgelens.llm import (
+    bpe, filter_audit, half_index, licenses, line_chunks, metric_search, mixing, quality, sharding, simhash, toxicity,
+    turn_repair,
+)
 from lodgelens.llm.words import word_count
 from lodgelens.sources.tables import read_table
 
@@ -132,3 +139,74 @@ def license_notices(spark: SparkSession, tables: str) -> DataFrame:
     there, and where."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     return licenses.scan_licenses(docs).select("doc_id", F.inline("licenses"))
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five cleaning filters remove from each source, at each step of
+    every order in which they can be applied, with the labelled documents lost."""
+    failed = filter_audit.failed_filters(read_table(spark, tables, "documents"))
+    labels = read_table(spark, tables, "labels").groupBy("doc_id").agg(
+        (F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic"))
+    return filter_audit.audit_filters(failed.join(labels, "doc_id", "left"))
+
+
+def damaged_turns(turns: DataFrame) -> DataFrame:
+    """Turns with faults put in by a hash of their place: of twenty, one each is
+    dropped, emptied, left without sentence ends, repeated, or given to the user."""
+    conv, turn, role, text = (F.coalesce(F.col(c).cast("string"), F.lit(" ")) for c in ("conv_id", "turn", "role", "text"))
+    hit = F.crc32(F.concat(conv, F.lit(":"), turn).cast("binary")) % 20
+    copies = F.when(hit == 0, 0).when(hit == 3, 2).otherwise(1)
+    damaged = F.when(hit == 1, "").when(hit == 2, F.regexp_replace(text, "[.!?]", "")).otherwise(text)
+    rows = turns.select("conv_id", "turn", F.when(hit == 4, "user").otherwise(role).alias("role"), damaged.alias("text"),
+                        F.explode(F.array_repeat(F.lit(0), copies)))
+    return rows.select("conv_id", "turn", "role", "text")
+
+
+def _lines_digest(turns: DataFrame) -> DataFrame:
+    """``conv_id`` (as text) and the SHA-256 of its ``role:text`` lines in order of ``position``.
+
+    A digest depends on all earlier lines, so a conversation is read in one
+    task; its lines pass through one by one."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("conversation", pa.string()), ("repaired_sha256", pa.string())])
+        current, state = None, None
+        for batch in batches:
+            done = []
+            for key, new, line in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if new:
+                    done += [(current, state.hexdigest())] if state else []
+                    current, state = key, hashlib.sha256(line)
+                else:
+                    state.update(b"\n" + line)
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.string()) for x in (zip(*done) if done else ([], []))], schema=schema)
+        if state:
+            yield pa.RecordBatch.from_pylist([{"conversation": current, "repaired_sha256": state.hexdigest()}], schema)
+
+    lines = turns.select(F.col("conv_id").cast("string").alias("conversation"), "position",
+                         F.concat_ws(":", "role", "text").cast("binary").alias("line"))
+    ordered = lines.repartition("conversation").sortWithinPartitions("conversation", "position")
+    return ordered.select("conversation", F.col("position") == 0, "line").mapInArrow(
+        digest, "conversation string, repaired_sha256 string")
+
+
+def repaired_conversations(spark: SparkSession, tables: str) -> DataFrame:
+    """Every conversation, damaged on purpose: its faults, the cheapest repair
+    and a digest of the repaired text."""
+    turns = read_table(spark, tables, "conversations")
+    audits, repaired = turn_repair.repair_conversations(damaged_turns(turns))
+    key = F.col("conv_id").cast("string")
+    rows = turns.select("conv_id").distinct().join(
+        audits.withColumnRenamed("conv_id", "known"), F.col("conv_id").eqNullSafe(F.col("known")), "left").join(
+        _lines_digest(repaired), key.eqNullSafe(F.col("conversation")), "left")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return rows.select(
+        "conv_id", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in counts],
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The SEARCH_RANKS nearest other vectors found for each vector whose id is divisible by QUERY_STEP."""
+    vectors = read_table(spark, tables, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    return half_index.nearest_vectors(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0), SEARCH_RANKS)
