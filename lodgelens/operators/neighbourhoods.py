@@ -187,6 +187,29 @@ def avg_price_by_neighbourhood(listings: DataFrame, polygons: DataFrame) -> Data
     )
 
 
+def market_report(listings: DataFrame, calendar: DataFrame, reviews: DataFrame, polygons: DataFrame) -> DataFrame:
+    """Per (neighbourhood, city): listing rows, hosts, mean price, taken and open
+    calendar days, occupancy, income from taken days at list price, and bookings.
+
+    Every listing row counts with every calendar and review row of its id.
+    Both tables are reduced to one row a listing before they meet the listings.
+    """
+    days = calendar.groupBy(F.col("listing_id").alias("id")).agg(
+        F.count_if(F.col("available") == "f").alias("taken"), F.count_if(F.col("available") == "t").alias("open"))
+    booked = reviews.groupBy(F.col("listing_id").alias("id")).agg(F.count(F.lit(1)).alias("booked"))
+    located = with_neighbourhood(listings.select("id", "host_id", "city", "price", "latitude", "longitude"), polygons)
+    rows = located.join(days, "id", "left").join(booked, "id", "left")
+    none = F.lit(0).cast("bigint")
+    totals = rows.groupBy("neighbourhood", "city").agg(
+        F.count(F.lit(1)).alias("listings"), F.count_distinct("host_id").alias("hosts"), F.avg("price").alias("avg_price"),
+        F.coalesce(F.sum("taken"), none).alias("taken_days"), F.coalesce(F.sum("open"), none).alias("open_days"),
+        F.sum(F.when(F.col("taken") > 0, F.col("price") * F.col("taken"))).alias("income"),
+        F.coalesce(F.sum("booked"), none).alias("bookings"))
+    occupancy = F.try_divide(F.col("taken_days").cast("double"), F.col("taken_days") + F.col("open_days"))
+    return totals.select("neighbourhood", "city", "listings", "hosts", "avg_price", "taken_days", "open_days",
+                         occupancy.alias("occupancy"), "income", "bookings")
+
+
 def label_agreement(predicted: DataFrame, truth: DataFrame) -> DataFrame:
     """Compare predicted (id, neighbourhood) rows with truth labels.
 
@@ -305,6 +328,17 @@ AVG_PRICE_BY_NEIGHBOURHOOD_SQL = assignment_sql(False) + (
     "SELECT neighbourhood, city, count(*) AS listings, avg(price) AS avg_price FROM assigned "
     "GROUP BY neighbourhood, city"
 )
+NEIGHBOURHOOD_MARKET_REPORT_SQL = assignment_sql(False) + (
+    ", taken AS (SELECT a.rid, count(*) AS n FROM assigned a JOIN calendar c ON c.listing_id = a.id WHERE available = 'f' GROUP BY 1), "
+    "opened AS (SELECT a.rid, count(*) AS n FROM assigned a JOIN calendar c ON c.listing_id = a.id WHERE available = 't' GROUP BY 1), "
+    "booked AS (SELECT a.rid, count(*) AS n FROM assigned a JOIN reviews r ON r.listing_id = a.id GROUP BY 1), "
+    "totals AS (SELECT neighbourhood, city, count(*) AS listings, count(DISTINCT host_id) AS hosts, avg(price) AS avg_price, "
+    "coalesce(sum(t.n), 0)::BIGINT AS taken_days, coalesce(sum(o.n), 0)::BIGINT AS open_days, sum(price * t.n) AS income, "
+    "coalesce(sum(b.n), 0)::BIGINT AS bookings FROM assigned a LEFT JOIN taken t USING (rid) LEFT JOIN opened o USING (rid) "
+    "LEFT JOIN booked b USING (rid) GROUP BY neighbourhood, city) "
+    "SELECT neighbourhood, city, listings, hosts, avg_price, taken_days, open_days, "
+    "taken_days::DOUBLE / nullif(taken_days + open_days, 0) AS occupancy, income, bookings FROM totals"
+)
 NEIGHBOURHOOD_EVALUATION_SQL = assignment_sql(False) + (
     ", predicted AS (SELECT id, neighbourhood FROM assigned WHERE city = 'Seattle') "
     "SELECT (SELECT count(*) FROM predicted) AS total, "

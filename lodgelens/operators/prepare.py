@@ -48,6 +48,13 @@ VALIDATED_COLUMNS = (
     "accommodates", "minimum_nights", "price", "number_of_reviews", "reviews_per_month",
 )
 TYPE_OF = dict(PREPARED_COLUMNS)
+# How the text of each listing field is read, by the type it gets.
+LISTING_CASTS = [
+    ("bigint", ("id", "host_id"), C.integer_from_text),
+    ("int", ("zipcode", "accommodates", "minimum_nights"), C.integer_from_text),
+    ("double", DECIMAL_COLUMNS, C.decimal_from_text),
+    ("double", PRICE_COLUMNS, C.price_from_text),
+]
 
 
 def keep_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -85,7 +92,7 @@ def parse_price(df: DataFrame, column: str = "price") -> DataFrame:
     return df.withColumn(column, C.price_from_text(F.col(column)))
 
 
-def prepare_listings(raw: DataFrame, cache: bool = False, view: str | None = None) -> DataFrame:
+def prepare_listings(raw: DataFrame, cache: bool = False, view: str | None = None, also: Sequence[str] = ()) -> DataFrame:
     """Typed listings from raw text listings.
 
     One row per input row, in any order; repeats stay.  Text columns are
@@ -95,15 +102,15 @@ def prepare_listings(raw: DataFrame, cache: bool = False, view: str | None = Non
     becomes null.  ``availability_30`` is dropped.  A column missing from
     the export becomes a null column of its type.  ``cache`` keeps the
     result for repeated use; ``view`` also exposes it to SQL under that name.
+    Columns named in ``also`` are kept as they are, after the others.
     """
-    types = dict(raw.dtypes)
-    exprs = []
-    for name, dtype in PREPARED_COLUMNS:
-        if name not in types:
-            exprs.append(F.lit(None).cast(dtype).alias(name))
-            continue
-        exprs.append(cleaned_value(name, F.col(name), types[name] == "string").alias(name))
-    out = raw.select(exprs)
+    out = keep_columns(raw, [*TYPE_OF, *also])
+    texts = {name for name, dtype in raw.dtypes if dtype == "string"}
+    for dtype, columns, transform in LISTING_CASTS:
+        out = cast_columns(out, [c for c in columns if c in texts], dtype, transform)
+        out = cast_columns(out, [c for c in columns if c in raw.columns and c not in texts], dtype)
+    out = out.select(*[F.col(name) if name in out.columns else F.lit(None).cast(dtype).alias(name)
+                       for name, dtype in PREPARED_COLUMNS], *also)
     if cache:
         out = out.cache()
     if view:
@@ -206,7 +213,7 @@ def _sql_decimal(x: str) -> str:
     return rf"CASE WHEN regexp_matches({t}, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN TRY_CAST({t} AS DOUBLE) END"
 
 
-def _sql_price(x: str) -> str:
+def sql_price(x: str) -> str:
     t = rf"replace(regexp_replace({_sql_strip(x)}, '^\$+|\$+$', '', 'g'), ',', '')"
     return _sql_decimal(t)
 
@@ -221,7 +228,7 @@ def _sql_cleaned(name: str, x: str | None = None) -> str:
     if name in DECIMAL_COLUMNS:
         return _sql_decimal(x)
     if name in PRICE_COLUMNS:
-        return _sql_price(x)
+        return sql_price(x)
     return x
 
 

@@ -46,13 +46,16 @@ def read_current(spark: SparkSession, root: str, job: str, schema: list[tuple[st
     return read_tsv_with_schema(spark, f"{current_run(spark, root, job)}/{part}".rstrip("/"), schema, header=True)
 
 
-def publish(df: DataFrame, root: str, job: str, schema: list[tuple[str, str]]) -> DataFrame:
-    """Make ``df`` the job's current output and return it read back typed, so
-    that what a job returns is what it published."""
+def publish(df: DataFrame, root: str, job: str, schema: list[tuple[str, str]], order_by: tuple[str, ...] = ()) -> DataFrame:
+    """Make ``df`` the job's current output, in order of ``order_by`` if given, and return its typed rows.
+
+    They are computed once, so what is returned is what was published, except
+    that in the text a tab or line break inside a value is a blank."""
+    typed = saved(df.select([F.col(name).cast(dtype).alias(name) for name, dtype in schema]), job)
     folder = new_run_folder(root, job)
-    write_tsv(df.select([name for name, _ in schema]), folder, header=True)
+    write_tsv(typed.orderBy(*order_by) if order_by else typed, folder, header=True)
     record_run(df.sparkSession, folder)
-    return read_tsv_with_schema(df.sparkSession, folder, schema, header=True)
+    return typed
 
 
 ASSIGNMENT_SCHEMA = [("id", "bigint"), ("neighbourhood", "string"), ("city", "string")]
@@ -82,10 +85,10 @@ def export_neighbourhood_amenities(listings: DataFrame, polygons: DataFrame, roo
     """Publish the distinct amenities per neighbourhood and city, rows
     ordered by neighbourhood, each set joined by ','; return them as lists."""
     assignments = neighbourhoods.assign_neighbourhoods(listings, polygons)
-    sets = neighbourhoods.amenities_by_neighbourhood(listings, assignments)
+    sets = saved(neighbourhoods.amenities_by_neighbourhood(listings, assignments), "amenity-sets")
     text = sets.select("neighbourhood", "city", F.array_join("amenities", ",").alias("amenities"))
-    written = publish(text.orderBy("neighbourhood", "city"), root, "neighbourhood_amenities", AMENITY_SCHEMA)
-    return written.select("neighbourhood", "city", F.split("amenities", ",", -1).alias("amenities"))
+    publish(text, root, "neighbourhood_amenities", AMENITY_SCHEMA, ("neighbourhood", "city"))
+    return sets
 
 
 def export_price_map(listings: DataFrame, root: str, city: str = "New York") -> DataFrame:

@@ -14,7 +14,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgelens.operators import keywords, market, neighbourhoods, prepare, rankings, recommend
+from lodgelens.operators import availability, history, keywords, loyalty, market, neighbourhoods, prepare, rankings, recommend
 from lodgelens.plans import exports, requests
 from lodgelens.plans.report import rental_report as _report
 from lodgelens.session import work_dir
@@ -98,6 +98,21 @@ def calendar_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     return prepare.calendar_conflicts(_raw(spark, tables, "calendar"))
 
 
+def listing_snapshot(spark: SparkSession, tables: str) -> DataFrame:
+    """The current listings table, from the latest copy of every listing."""
+    return history.listing_snapshot(_raw(spark, tables, "listing_scrapes"))
+
+
+def listing_price_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every listing's prices over time, as periods."""
+    return history.price_history(_raw(spark, tables, "listing_scrapes"))
+
+
+def bookable_periods(spark: SparkSession, tables: str) -> DataFrame:
+    """Periods of open days that are long enough for each listing's minimum stay."""
+    return availability.bookable_periods(_listings(spark, tables), _raw(spark, tables, "calendar"))
+
+
 # -- profile and market ------------------------------------------------------
 
 def distinct_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -217,6 +232,16 @@ def top_guests_by_spend(spark: SparkSession, tables: str) -> DataFrame:
     return rankings.top_guests_by_spend(_listings(spark, tables), _raw(spark, tables, "reviews"))
 
 
+def guest_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """How many of the guests of a year booked again in later years."""
+    return loyalty.guest_retention(_raw(spark, tables, "reviews"))
+
+
+def host_cancellations(spark: SparkSession, tables: str) -> DataFrame:
+    """How often, and how late, each host cancelled on guests."""
+    return loyalty.host_cancellations(_listings(spark, tables), _raw(spark, tables, "reviews"))
+
+
 # -- neighbourhoods -------------------------------------------------------------
 
 def _boundaries(spark: SparkSession, tables: str) -> DataFrame:
@@ -242,6 +267,12 @@ def avg_price_by_neighbourhood(spark: SparkSession, tables: str) -> DataFrame:
     return neighbourhoods.avg_price_by_neighbourhood(_listings(spark, tables), _boundaries(spark, tables))
 
 
+def neighbourhood_market_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Listings, hosts, prices, occupancy, income and bookings per neighbourhood."""
+    return neighbourhoods.market_report(
+        _listings(spark, tables), _raw(spark, tables, "calendar"), _raw(spark, tables, "reviews"), _boundaries(spark, tables))
+
+
 def neighbourhood_evaluation(spark: SparkSession, tables: str) -> DataFrame:
     """Computed Seattle neighbourhoods against the truth labels."""
     return neighbourhoods.neighbourhood_evaluation(

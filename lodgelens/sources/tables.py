@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 # The rental tables a folder is expected to hold.
 RENTAL_TABLES = (
     "listings", "calendar", "reviews", "neighbourhoods", "neighbourhood_truth",
-    "alternative_requests", "keyword_requests",
+    "alternative_requests", "keyword_requests", "listing_scrapes",
 )
 
 

@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = ("listings", "calendar", "reviews", "neighbourhoods", "neighbourhood_truth",
-          "alternative_requests", "keyword_requests")
+          "alternative_requests", "keyword_requests", "listing_scrapes")
 
 
 def duckdb_rows(tables_dir: str, sql: str):

@@ -31,6 +31,16 @@ def test_latest_finished_run_is_current(spark, scratch_dir):
     assert [tuple(r) for r in exports.read_current(spark, scratch_dir, "job", schema).collect()] == [(2, "b")]
 
 
+def test_published_rows_keep_tabs_and_their_text_does_not(spark, scratch_dir):
+    # Made-up names with tabs, line breaks and characters that other formats would quote.
+    names = ["a\tb", "a\r\nb", ' "q" ', "back\\slash", "é,ü", "", None]
+    schema = [("id", "bigint"), ("name", "string")]
+    rows = exports.publish(spark.createDataFrame(list(enumerate(names)), "id int, name string"), scratch_dir, "job", schema)
+    assert [r.name for r in rows.orderBy("id").collect()] == names
+    text = exports.read_current(spark, scratch_dir, "job", schema).orderBy("id").collect()
+    assert [r.name for r in text] == ["a b", "a  b", *names[2:6], ""]
+
+
 def test_later_job_reads_published_assignments(spark, tables, scratch_dir):
     listings = Q._listings(spark, tables)
     exports.export_neighbourhood_assignments(listings, Q._boundaries(spark, tables), scratch_dir)

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from lodgelens import queries as Q
-from lodgelens.operators import keywords, market, neighbourhoods, prepare, rankings, recommend
+from lodgelens.operators import availability, history, keywords, loyalty, market, neighbourhoods, prepare, rankings, recommend
 
 from tests.oracle import assert_same_rows
 
@@ -20,6 +20,12 @@ CASES = {
     "orphan_listing_references": (Q.orphan_listing_references, prepare.ORPHAN_LISTING_REFERENCES_SQL),
     "price_changes": (Q.price_changes, prepare.PRICE_CHANGES_SQL),
     "calendar_conflicts": (Q.calendar_conflicts, prepare.CALENDAR_CONFLICTS_SQL),
+    "listing_snapshot": (Q.listing_snapshot, history.LISTING_SNAPSHOT_SQL),
+    "listing_price_history": (Q.listing_price_history, history.LISTING_PRICE_HISTORY_SQL),
+    "bookable_periods": (Q.bookable_periods, availability.BOOKABLE_PERIODS_SQL),
+    "guest_retention": (Q.guest_retention, loyalty.GUEST_RETENTION_SQL),
+    "host_cancellations": (Q.host_cancellations, loyalty.HOST_CANCELLATIONS_SQL),
+    "neighbourhood_market_report": (Q.neighbourhood_market_report, neighbourhoods.NEIGHBOURHOOD_MARKET_REPORT_SQL),
     "distinct_counts": (Q.distinct_counts, market.DISTINCT_COUNTS_SQL),
     "listings_per_city": (Q.listings_per_city, market.LISTINGS_PER_CITY_SQL),
     "numeric_summary": (Q.numeric_summary, market.NUMERIC_SUMMARY_SQL),
