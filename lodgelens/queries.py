@@ -14,7 +14,9 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgelens.operators import availability, history, keywords, loyalty, market, neighbourhoods, prepare, rankings, recommend
+from lodgelens.operators import (
+    availability, history, keywords, loyalty, market, neighbourhoods, prepare, pricing, rankings, recommend, suggestions,
+)
 from lodgelens.plans import exports, requests
 from lodgelens.plans.report import rental_report as _report
 from lodgelens.session import work_dir
@@ -113,6 +115,11 @@ def bookable_periods(spark: SparkSession, tables: str) -> DataFrame:
     return availability.bookable_periods(_listings(spark, tables), _raw(spark, tables, "calendar"))
 
 
+def price_suggestions(spark: SparkSession, tables: str) -> DataFrame:
+    """A nightly price for every listing, learned from the others."""
+    return pricing.suggest_prices(_listings(spark, tables))
+
+
 # -- profile and market ------------------------------------------------------
 
 def distinct_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -237,6 +244,11 @@ def guest_retention(spark: SparkSession, tables: str) -> DataFrame:
     return loyalty.guest_retention(_raw(spark, tables, "reviews"))
 
 
+def guest_recommendations(spark: SparkSession, tables: str) -> DataFrame:
+    """Ten listings for every guest that the guest hasn't booked yet."""
+    return suggestions.recommend_to_guests(_listings(spark, tables), _raw(spark, tables, "reviews"))
+
+
 def host_cancellations(spark: SparkSession, tables: str) -> DataFrame:
     """How often, and how late, each host cancelled on guests."""
     return loyalty.host_cancellations(_listings(spark, tables), _raw(spark, tables, "reviews"))
