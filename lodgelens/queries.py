@@ -435,9 +435,10 @@ def export_price_map(spark: SparkSession, tables: str) -> DataFrame:
 # Version of the streaming state layout; a new layout starts from new folders.
 STATE_FORMAT = "state-v1"
 
-def _stream_folders(spark: SparkSession, tables: str, job: str) -> tuple[str, str]:
+def stream_folders(spark: SparkSession, tables: str, job: str) -> tuple[str, str]:
     """State and checkpoint folders of a streaming job over one table folder;
-    the same folder resumes where the last run stopped."""
+    the same folder resumes where the last run stopped.  Other jobs read the
+    current result with ``incremental.current_result(spark, state)``."""
     key = hashlib.sha1(tables.rstrip("/").encode("utf-8")).hexdigest()[:16]
     base = f"{work_dir(spark)}/streaming/{job}/{STATE_FORMAT}/{key}"
     return f"{base}/state", f"{base}/checkpoint"
@@ -445,49 +446,52 @@ def _stream_folders(spark: SparkSession, tables: str, job: str) -> tuple[str, st
 
 def streaming_market_summary_by_city(spark: SparkSession, tables: str) -> DataFrame:
     """Per-city market summary kept current as listing rows arrive."""
-    state, checkpoint = _stream_folders(spark, tables, "market_summary_by_city")
+    state, checkpoint = stream_folders(spark, tables, "market_summary_by_city")
     incremental.maintain(incremental.table_stream(spark, tables, "listings"), incremental.market_partials,
                          state, checkpoint)
     incremental.compact_when_due(spark, state, incremental.MARKET_PARTIAL, ["city"])
-    return incremental.market_summary(incremental.committed_partials(spark, state, incremental.MARKET_PARTIAL))
+    partials = incremental.committed_partials(spark, state, incremental.MARKET_PARTIAL)
+    return incremental.publish_result(incremental.market_summary(partials), state)
 
 
 def streaming_document_frequencies(spark: SparkSession, tables: str) -> DataFrame:
     """Description-word document counts kept current as listing rows arrive."""
-    state, checkpoint = _stream_folders(spark, tables, "document_frequencies")
+    state, checkpoint = stream_folders(spark, tables, "document_frequencies")
     incremental.maintain(incremental.table_stream(spark, tables, "listings"),
                          incremental.document_frequency_partials, state, checkpoint)
     incremental.compact_when_due(spark, state, incremental.DF_PARTIAL, ["term"])
-    return incremental.document_frequency_totals(
-        incremental.committed_partials(spark, state, incremental.DF_PARTIAL))
+    partials = incremental.committed_partials(spark, state, incremental.DF_PARTIAL)
+    return incremental.publish_result(incremental.document_frequency_totals(partials), state)
 
 
 def streaming_guest_bookings(spark: SparkSession, tables: str) -> DataFrame:
     """Per-city guest bookings kept current as review rows arrive."""
-    state, checkpoint = _stream_folders(spark, tables, "guest_bookings")
+    state, checkpoint = stream_folders(spark, tables, "guest_bookings")
     incremental.maintain(incremental.table_stream(spark, tables, "reviews"),
                          incremental.guest_booking_partials(_listings(spark, tables)), state, checkpoint)
     incremental.compact_when_due(spark, state, incremental.GUEST_PARTIAL, ["city", "reviewer_id", "reviewer_name"])
-    return incremental.guest_booking_totals(incremental.committed_partials(spark, state, incremental.GUEST_PARTIAL))
+    partials = incremental.committed_partials(spark, state, incremental.GUEST_PARTIAL)
+    return incremental.publish_result(incremental.guest_booking_totals(partials), state)
 
 
 def streaming_host_income(spark: SparkSession, tables: str) -> DataFrame:
     """Per-city host income kept current as calendar rows arrive."""
-    state, checkpoint = _stream_folders(spark, tables, "host_income")
+    state, checkpoint = stream_folders(spark, tables, "host_income")
     incremental.maintain(incremental.table_stream(spark, tables, "calendar"),
                          incremental.host_income_partials(_listings(spark, tables)), state, checkpoint)
     incremental.compact_when_due(spark, state, incremental.HOST_PARTIAL, ["city", "host_id", "host_name"])
-    return incremental.host_income_totals(incremental.committed_partials(spark, state, incremental.HOST_PARTIAL))
+    partials = incremental.committed_partials(spark, state, incremental.HOST_PARTIAL)
+    return incremental.publish_result(incremental.host_income_totals(partials), state)
 
 
 def streaming_listing_income(spark: SparkSession, tables: str) -> DataFrame:
     """Per-listing taken days and income kept current as calendar rows arrive."""
-    state, checkpoint = _stream_folders(spark, tables, "listing_income")
+    state, checkpoint = stream_folders(spark, tables, "listing_income")
     incremental.maintain(incremental.table_stream(spark, tables, "calendar"), incremental.taken_day_partials,
                          state, checkpoint)
     incremental.compact_when_due(spark, state, incremental.TAKEN_PARTIAL, ["listing_id"])
-    return incremental.listing_income_totals(
-        incremental.committed_partials(spark, state, incremental.TAKEN_PARTIAL), _listings(spark, tables))
+    partials = incremental.committed_partials(spark, state, incremental.TAKEN_PARTIAL)
+    return incremental.publish_result(incremental.listing_income_totals(partials, _listings(spark, tables)), state)
 
 
 # -- the whole report -------------------------------------------------------------------

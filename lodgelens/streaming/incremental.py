@@ -18,6 +18,10 @@ is bounded only by storage, and late rows simply count when they arrive.
 Readers merge partials with one aggregation that Spark combines map-side;
 ``compact`` folds committed batches into a base snapshot so the number of
 files read stays bounded as batches accumulate.
+
+After each run the merged result is published as a table of its own, in a new
+version.  ``current_result`` opens the last one that was finished, so other
+jobs can read it at any time, also while the next version is being written.
 """
 
 from __future__ import annotations
@@ -167,6 +171,36 @@ def merge_by_sum(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
     return merge
 
 
+RESULT_LEDGER_SCHEMA = "version bigint, folder string"
+
+
+def _versions(spark: SparkSession, state: str) -> DataFrame:
+    try:
+        return spark.read.schema(RESULT_LEDGER_SCHEMA).parquet(f"{state}/versions")
+    except AnalysisException:
+        return spark.createDataFrame([], RESULT_LEDGER_SCHEMA)
+
+
+def publish_result(result: DataFrame, state: str) -> DataFrame:
+    """Write ``result`` as the next version of the job's result table and return it.
+
+    The version is recorded once all its files are there; earlier versions stay."""
+    spark = result.sparkSession
+    version = (_versions(spark, state).agg(F.max("version")).first()[0] or 0) + 1
+    folder = f"version-{version}-{uuid.uuid4().hex}"
+    result.write.mode("errorifexists").parquet(f"{state}/results/{folder}")
+    spark.createDataFrame([(version, folder)], RESULT_LEDGER_SCHEMA).write.mode("append").parquet(f"{state}/versions")
+    return spark.read.schema(result.schema).parquet(f"{state}/results/{folder}")
+
+
+def current_result(spark: SparkSession, state: str) -> DataFrame:
+    """The job's result table as last published; an error if there is none."""
+    latest = _versions(spark, state).orderBy(F.desc("version"), "folder").first()
+    if latest is None:
+        raise LookupError(f"no result has been published under {state}")
+    return spark.read.parquet(f"{state}/results/{latest.folder}")
+
+
 # -- the jobs ------------------------------------------------------------------
 
 MARKET_PARTIAL = (

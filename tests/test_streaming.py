@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lodgelens.operators import keywords, market, prepare, rankings
@@ -116,3 +117,29 @@ def test_compaction_keeps_totals(spark, scratch_dir):
     assert final == {"a": 2, "b": 3, "c": 2}
     I.compact(spark, state, I.DF_PARTIAL, I.merge_by_sum(["term"]))
     assert dict(I.document_frequency_totals(I.committed_partials(spark, state, I.DF_PARTIAL)).collect()) == final
+
+
+def test_table_folder_grows_by_part_files(spark, tables, scratch_dir):
+    calendar = spark.read.parquet(f"{tables}/calendar.parquet")
+    early = F.col("date") < "2016-12-10"
+    folder = f"{scratch_dir}/calendar.parquet"
+    listings = prepare.prepare_listings(spark.read.parquet(f"{tables}/listings.parquet"))
+    state, checkpoint = f"{scratch_dir}/state", f"{scratch_dir}/checkpoint"
+    for rows in (calendar.where(early).repartition(3), calendar.where(~early | F.col("date").isNull()).repartition(2)):
+        rows.write.mode("append").parquet(folder)
+        I.maintain(I.table_stream(spark, scratch_dir, "calendar"), I.taken_day_partials, state, checkpoint)
+        got = I.listing_income_totals(I.committed_partials(spark, state, I.TAKEN_PARTIAL), listings)
+        assert _rows(got) == _rows(rankings.listing_income(listings, spark.read.parquet(folder)))
+
+
+def test_readers_see_the_last_finished_result(spark, scratch_dir):
+    with pytest.raises(LookupError):
+        I.current_result(spark, scratch_dir)
+    first, second = spark.range(3), spark.range(5)
+    assert I.publish_result(first, scratch_dir).count() == 3
+    opened = I.current_result(spark, scratch_dir)
+    # The next version has files but isn't recorded yet.
+    second.write.parquet(f"{scratch_dir}/results/version-2-unfinished")
+    assert I.current_result(spark, scratch_dir).count() == 3
+    I.publish_result(second, scratch_dir)
+    assert (opened.count(), I.current_result(spark, scratch_dir).count()) == (3, 5)
