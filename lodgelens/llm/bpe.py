@@ -24,7 +24,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructField, StructType
 
 # Character classes.  An apostrophe that a contraction's letters follow has a
 # class of its own, by the number of these letters.
@@ -282,23 +282,27 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _with_columns(docs: DataFrame, columns: list[str], new: list[StructField],
-                  compute: Callable[..., list[pa.Array]]) -> DataFrame:
-    """Add the columns that ``compute`` makes of the values of ``columns``.
+def _with_columns(docs: DataFrame, columns: list[str], new: list[StructField], compute: Callable[..., list[pa.Array]],
+                  keep: list[str] | None = None) -> DataFrame:
+    """Add the columns that ``compute`` makes of the values of ``columns``, to
+    all others or to those named in ``keep``.
 
     Rows come in large batches and leave in small ones, so that results don't
     pile up in memory."""
+    keep = docs.columns if keep is None else keep
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = None
         for batch in batches:
-            names = [*batch.schema.names, *[f.name for f in new]]
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
-                values = [part.column(batch.schema.get_field_index(c)).to_pylist() for c in columns]
-                yield pa.RecordBatch.from_arrays([*part.columns, *compute(*values)], names=names)
+                made = compute(*[part.column(batch.schema.get_field_index(c)).to_pylist() for c in columns])
+                kept = [part.column(batch.schema.get_field_index(c)) for c in keep]
+                yield pa.RecordBatch.from_arrays([*kept, *made], names=[*keep, *[f.name for f in new]])
 
-    return docs.mapInArrow(add, StructType([*docs.schema.fields, *new]))
+    return docs.mapInArrow(add, StructType([*[docs.schema[c] for c in keep], *new]))
+
+
+ENCODED = [StructField("ids", BinaryType()), StructField("offsets", ArrayType(LongType()))]
 
 
 def encode_texts(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
@@ -317,8 +321,24 @@ def encode_texts(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
         return [pa.array(ids, pa.binary()),
                 pa.array([vocab.offsets(np.frombuffer(i, "<u4")) for i in ids], pa.list_(pa.int64()))]
 
-    new = [StructField("ids", BinaryType()), StructField("offsets", ArrayType(LongType()))]
-    return _with_columns(docs, [text], new, encode)
+    return _with_columns(docs, [text], ENCODED, encode)
+
+
+def encode_and_check(docs: DataFrame, path: str, keep: list[str], text: str = "text") -> DataFrame:
+    """The columns ``keep`` of ``docs`` with ``ids`` and ``offsets`` as above, and
+    ``decodes``: whether the ids decode to the text's very bytes.
+
+    One Python process encodes and decodes with one vocabulary, and texts don't
+    travel back."""
+
+    def encode(texts: list[str | None]) -> list[pa.Array]:
+        vocab = vocabulary(path)
+        ids = [np.frombuffer(vocab.encode(pieces), "<u4") for pieces in pieces_of([t or "" for t in texts])]
+        same = [vocab.decode(i) == (t or "").encode() for i, t in zip(ids, texts, strict=True)]
+        return [pa.array([i.tobytes() for i in ids], pa.binary()),
+                pa.array([vocab.offsets(i) for i in ids], pa.list_(pa.int64())), pa.array(same, pa.bool_())]
+
+    return _with_columns(docs, [text], [*ENCODED, StructField("decodes", BooleanType())], encode, keep)
 
 
 def decode_ids(encoded: DataFrame, path: str, ids: str = "ids", start: int = 0, stop: int | None = None,

@@ -58,22 +58,31 @@ def _counters(text_hash: Column) -> list[Column]:
     return [F.shiftrightunsigned(text_hash, 16 * i).bitwiseAND(BUCKET_COUNTERS - 1) for i in range(COUNTERS_PER_TEXT)]
 
 
-def possible_repeats(rows: DataFrame, hashes: DataFrame, text_hash: str) -> DataFrame:
-    """Those of ``rows`` whose text may stand in several rows of ``hashes``, by
-    the column ``text_hash`` of both.  Every text that does is among them."""
+def mark_possible(rows: DataFrame, hashes: DataFrame, column: str, least: int, mark: str) -> DataFrame:
+    """``rows`` with the boolean column ``mark``: whether their hash may stand in
+    at least ``least`` rows of ``hashes``.  It is true for every hash that does.
+    Both tables have the hash in ``column``."""
     buckets = max(1, min(MOST_BUCKETS, hashes.count() * ROOM_PER_TEXT // BUCKET_COUNTERS))
-    bucket = F.pmod(F.shiftrightunsigned(F.col(text_hash), 32), F.lit(buckets))
-    places = _counters(F.col(text_hash))
+    bucket = F.pmod(F.shiftrightunsigned(F.col(column), 32), F.lit(buckets))
+    places = _counters(F.col(column))
     counters = hashes.select(bucket.alias("_bucket"), F.explode(F.array(*places)).alias("_place")).groupBy(
-        "_bucket", "_place").agg(F.count(F.lit(1)).alias("_texts"))
-    raised = counters.where("_texts > 1").groupBy("_bucket").agg(F.bitmap_construct_agg("_place").alias("_raised"))
+        "_bucket", "_place").agg(F.count(F.lit(1)).alias("_count"))
+    raised = counters.where(F.col("_count") >= least).groupBy("_bucket").agg(
+        F.bitmap_construct_agg("_place").alias("_raised"))
 
     def is_raised(place: Column) -> Column:
         byte = F.substring("_raised", (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))
         return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), place.bitwiseAND(7).cast("int")) == 1
 
-    found = rows.withColumn("_bucket", bucket).join(F.broadcast(raised), "_bucket")
-    return found.where(reduce(Column.__and__, map(is_raised, places))).select(*rows.columns)
+    found = rows.withColumn("_bucket", bucket).join(F.broadcast(raised), "_bucket", "left")
+    possible = F.coalesce(reduce(Column.__and__, map(is_raised, places)), F.lit(False))
+    return found.select(*rows.columns, possible.alias(mark))
+
+
+def possible_repeats(rows: DataFrame, hashes: DataFrame, text_hash: str) -> DataFrame:
+    """Those of ``rows`` whose text may stand in several rows of ``hashes``, by
+    the column ``text_hash`` of both.  Every text that does is among them."""
+    return mark_possible(rows, hashes, text_hash, 2, "_possible").where("_possible").drop("_possible")
 
 
 def failed_filters(docs: DataFrame, part: str = "source", doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -2,8 +2,9 @@
 
 Lines that recur in many documents of a host are boilerplate: menus, notices,
 footers.  ``judge_by_line_frequency`` hashes every normalised line, counts in
-how many distinct documents of its host each line stands, and rejects
-documents that consist mostly of lines above the limit.  Copies of a whole
+how many distinct documents of its host each line stands, and removes the lines
+above the limit.  It rejects documents that consist mostly of such lines, or
+keep too few words without them.  Copies of a whole
 document count as one document, so a text that was merely fetched often is not
 taken for boilerplate.
 
@@ -26,6 +27,8 @@ LINE_SHARE = 0.01
 LINE_DOCUMENTS = 20
 # A document is depleted if boilerplate lines hold more than this share of its words.
 DEPLETED_SHARE = 0.5
+# And also if fewer words than this are left without them.
+LEFT_WORDS = 50
 # Repeated windows up to which looking them up costs less than sorting all.
 FEW_REPEATS = 24
 
@@ -118,14 +121,15 @@ def normalised_lines(text: Column | str) -> Column:
 
 def judge_by_line_frequency(docs: DataFrame, text: str = "text", host: str = "source",
                             line_share: float = LINE_SHARE, line_documents: int = LINE_DOCUMENTS,
-                            depleted_share: float = DEPLETED_SHARE) -> DataFrame:
+                            depleted_share: float = DEPLETED_SHARE, left_words: int = LEFT_WORDS) -> DataFrame:
     """Add ``boilerplate_lines`` (hashes of the document's lines above the
     limit), ``boilerplate_words`` and ``depleted`` to ``docs``.
 
-    A null text has no lines and isn't depleted; a null host is a host of its
-    own.  Rows with equal host and text get equal results.  An empty table
-    gives no rows.
+    Only documents that lose lines can be depleted.  A null text has none; a
+    null host is a host of its own.  Rows with equal host and text get equal results.  Columns of
+    the added names are replaced.  An empty table gives no rows.
     """
+    docs = docs.drop("boilerplate_lines", "boilerplate_words", "depleted")
     hashed = F.filter(
         F.transform(normalised_lines(text), lambda line: F.struct(
             F.xxhash64(line).alias("line"), F.regexp_count(line, F.lit(WORD)).alias("words"))),
@@ -157,7 +161,9 @@ def judge_by_line_frequency(docs: DataFrame, text: str = "text", host: str = "so
                     & (judged["_text_hash"] == found["_found_text"]), "left")
         .withColumn("boilerplate_lines", F.coalesce("boilerplate_lines", F.array().cast("array<bigint>")))
         .withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)).cast("bigint"))
-        .withColumn("depleted", F.coalesce(F.col("boilerplate_words") > F.col("_total") * depleted_share, F.lit(False)))
+        .withColumn("depleted", F.coalesce(
+            (F.col("boilerplate_words") > F.col("_total") * depleted_share)
+            | (F.col("_total") - F.col("boilerplate_words") < left_words), F.lit(False)))
         .select(*docs.columns, "boilerplate_lines", "boilerplate_words", "depleted")
     )
 

@@ -49,7 +49,7 @@ def balanced_shards(spark: SparkSession, tables: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it is
-    kept: not too short or repetitive, and not mostly lines that many
+    kept: not too short or repetitive, also without the lines that many
     documents of its source share."""
     docs = read_table(spark, tables, "documents").select("doc_id", "source", "text")
     counts = docs.withColumn("counts", quality.text_counts("text"))

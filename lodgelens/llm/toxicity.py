@@ -24,16 +24,18 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The fitting sample: so many documents of each label, none longer than this.
+# The fitting sample: so many documents of each label, and so many characters of each.
 SAMPLE_DOCUMENTS = 2000
 SAMPLE_CHARACTERS = 10_000
 # Beginnings of words that serve as features, by length.
 BEGINNINGS = (4, 5, 6)
-# A feature is used if so many sampled documents have it.  It marks a token if this
-# share of the toxic documents has it, so many times the share of the others.
-LEAST_DOCUMENTS = 10
-MARKING_SHARE = 0.02
+# A feature is used if it is found in so many places.  It marks a token if it is so
+# many times more frequent in toxic documents than in the others, and if chance
+# would hardly lead to that: the logarithm of the likelihood ratio is this high.
+# A place is a word with both neighbours, so that copies of a passage are one.
+LEAST_PLACES = 10
 MARKING_RATIO = 30
+MARKING_CERTAINTY = 10
 # Words that one chain holds; a longer text is a row of chains.
 CHAIN_WORDS = 64
 ROUNDS = 40
@@ -116,14 +118,19 @@ def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
     words = [WORD.findall(t) for t in texts]
     if len(set(labels.tolist())) < 2:
         return ToxicityModel()
-    in_toxic, in_clean = Counter(), Counter()
+    places: tuple[set, set] = set(), set()
     for own, label in zip(words, labels, strict=True):
-        (in_toxic if label else in_clean).update({f for w in set(own) for f in features(w)})
-    toxic_texts, clean_texts = int(labels.sum()), int((1 - labels).sum())
-    marking = {f for f, n in in_toxic.items() if n >= MARKING_SHARE * toxic_texts
-               and n / toxic_texts >= MARKING_RATIO * (in_clean[f] + 0.5) / clean_texts}
+        places[int(label)].update(zip(["", *own], own, [*own[1:], ""], strict=False))
+    in_clean, in_toxic = (Counter() for _ in places)
+    for found, counts in zip(places, (in_clean, in_toxic), strict=True):
+        for word, n in Counter(w for _, w, _ in found).items():
+            counts.update(dict.fromkeys(features(word), n))
+    toxic_per_clean = len(places[1]) / max(1, len(places[0]))
+    expected = {f: (in_clean[f] + 0.5) * toxic_per_clean for f in in_toxic}
+    marking = {f for f, n in in_toxic.items() if n >= MARKING_RATIO * expected[f]
+               and n * np.log(n / expected[f]) - n + expected[f] >= MARKING_CERTAINTY}
     known = {f: i for i, f in enumerate(sorted(
-        f for f in in_toxic.keys() | in_clean.keys() if in_toxic[f] + in_clean[f] >= LEAST_DOCUMENTS))}
+        f for f in in_toxic.keys() | in_clean.keys() if in_toxic[f] + in_clean[f] >= LEAST_PLACES))}
 
     vocabulary = {w: i for i, w in enumerate(sorted({w for own in words for w in own}))}
     used = [[known[f] for f in features(w) if f in known] for w in vocabulary]
@@ -203,13 +210,17 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, la
     """Fit on SAMPLE_DOCUMENTS texts of each label at most.
 
     The labelled ids are chosen first, by a hash, so that only their texts
-    move.  Null texts and labels are left out, and so are long texts.
+    move.  Null texts and labels are left out.  Of a text with more than
+    SAMPLE_CHARACTERS, a stretch of that length is learnt from, wherever a hash
+    of the text puts it.
     """
     chosen = [labels.where(F.col(label) == value).select(F.col(doc_id).alias("_chosen"), F.col(label).alias("_label")).orderBy(
         F.xxhash64("_chosen"), "_chosen").limit(SAMPLE_DOCUMENTS) for value in (0, 1)]
     sample = F.broadcast(chosen[0].union(chosen[1]))  # 2 * SAMPLE_DOCUMENTS rows at most
-    rows = docs.join(sample, F.col(doc_id) == F.col("_chosen")).where(F.length(text) <= SAMPLE_CHARACTERS).select(
-        text, "_label").limit(2 * SAMPLE_DOCUMENTS).collect()
+    start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - SAMPLE_CHARACTERS, F.lit(0)) + 1) + 1
+    stretch = F.substring(text, start.cast("int"), F.lit(SAMPLE_CHARACTERS))
+    rows = docs.join(sample, F.col(doc_id) == F.col("_chosen")).where(F.col(text).isNotNull()).select(
+        stretch, "_label").limit(2 * SAMPLE_DOCUMENTS).collect()
     rows.sort()
     return fit([r[0] for r in rows], [int(r[1]) for r in rows])
 
@@ -232,8 +243,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     of each run of toxic words) to ``docs``.
 
     Null and empty texts get the score of a text without toxic words.  Nothing
-    but the text bears on the score.  An empty table gives no rows.
+    but the text bears on the score.  Columns of the added names are replaced.
+    An empty table gives no rows.
     """
+    docs = docs.drop("toxicity", "toxic_spans")
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the fitting sample
 
     @F.pandas_udf("toxicity double, toxic_spans array<struct<start:int,end:int>>")

@@ -60,6 +60,17 @@ def test_parts_of_texts_are_decoded_alone(spark, vocabulary_file):
     assert vocab.decode_range(ids, offsets, start, start + 50) == texts[3].encode()[start:start + 50]
 
 
+def test_encoding_is_checked_in_place(spark, vocabulary_file):
+    # Made-up rows with a null, odd characters and a further column.
+    texts = [None, "", "It's 12 o'clock…  ok\n", "é中文" * 50]
+    docs = spark.createDataFrame([(i, t, "x", 7) for i, t in enumerate(texts)], "doc_id bigint, text string, lang string, n int")
+    path = vocabulary_file
+    checked = {r.doc_id: r for r in bpe.encode_and_check(docs, path, ["doc_id", "lang"]).collect()}
+    encoded = {r.doc_id: r for r in bpe.encode_texts(docs, path).collect()}
+    assert all(checked[i].decodes and checked[i].ids == encoded[i].ids and checked[i].offsets == encoded[i].offsets for i in range(4))
+    assert list(checked[0].asDict()) == ["doc_id", "lang", "ids", "offsets", "decodes"]
+
+
 def brute_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
@@ -85,13 +96,52 @@ def test_documents_of_shared_lines_are_depleted(spark):
     rows = [(i, f"Subscribe to our letter 7\nown words {'x' * (i + 1)} of this page here", "host") for i in range(40)]
     rows += [(100 + i, "SUBSCRIBE to our letter 8\n" * 3 + f"rest {i}", "host") for i in range(3)]
     rows += [(200, None, "host"), (201, "", None)] + [(300 + i, "one text fetched often", "host") for i in range(50)]
-    judged = quality.judge_by_line_frequency(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    judged = quality.judge_by_line_frequency(
+        spark.createDataFrame(rows, "doc_id bigint, text string, source string"), left_words=0)
     result = {r.doc_id: r for r in judged.withColumn("clean", quality.without_boilerplate("text", "boilerplate_lines")).collect()}
     assert len(result) == len(rows)
     assert {i for i, r in result.items() if r.depleted} == {100, 101, 102}
     assert result[3].clean == "own words xxxx of this page here"
 
 
+def test_depleted_documents_equal_a_plain_count(spark):
+    rng = random.Random(11)
+    shared = [" ".join(rng.choices("abcdefgh", k=rng.randint(3, 30))) for _ in range(12)]
+    rows = []
+    for i in range(400):
+        own = [" ".join(f"w{rng.randrange(10**6)}x" for _ in range(rng.randint(1, 30))) for _ in range(rng.randint(0, 4))]
+        lines = [*own, *rng.sample(shared, rng.choice([0, 1, 2, 4, 6]))]
+        rng.shuffle(lines)
+        rows.append((i, "\n".join(lines), rng.choice(["a", "b", None]), 5))
+    rows += [(500, None, "a", 5), (501, "", "b", 5), rows[3], rows[3]]
+    texts = {(host, text) for _, text, host, _ in rows}
+    plain = {text: [re.sub("[0-9]+", "0", x.lower()).strip(" \t") for x in (text or "").split("\n")] for _, text in texts}
+    standing = Counter((host, line) for host, text in texts for line in set(plain[text]))
+    sizes = Counter(host for host, _ in texts)
+    expected = set()
+    for i, text, host, _ in rows:
+        words = [(len(x.split()), standing[host, x] > max(20, 0.1 * sizes[host])) for x in plain[text] if x]
+        total, gone = sum(n for n, _ in words), sum(n for n, often in words if often)
+        if gone and (gone > total / 2 or total - gone < 50):
+            expected.add(i)
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, depleted int")
+    judged = quality.judge_by_line_frequency(docs, line_share=0.1).collect()
+    assert len(judged) == len(rows) and 20 < len(expected) < 380
+    assert {r.doc_id for r in judged if r.depleted} == expected
+
+
+def test_copies_of_a_passage_mark_no_words():
+    # Toxic labels on many copies of one harmless made-up text say little about its words.
+    rng = random.Random(3)
+    plain = [f"word{i}" for i in range(300)]
+    copied = " ".join(["quaint", "story", *rng.choices(plain, k=50)])
+    toxic = [" ".join([*rng.choices(plain, k=30), "blarg", *rng.choices(plain, k=30)]) for _ in range(60)] + [copied] * 60
+    clean = [" ".join(rng.choices(plain, k=60)) for _ in range(300)]
+    model = toxicity.fit([*toxic, *clean], [1] * 120 + [0] * 300)
+    found = toxicity.tagged_words(model, [["a", "quaint", "story"], ["some", "blarg", "here"]])
+    assert [len(places) for _, places in found] == [0, 1]
+
+
 def test_toxicity_is_learnt_and_located():
     rng = random.Random(2)
     plain = [f"word{i}" for i in range(200)]
