@@ -52,11 +52,9 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their token ids, and whether decoding gives back the text."""
     path = bpe.vocabulary_path(queries.MULTILINGUAL_VOCABULARY)
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, path), path)
-    whole = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.select(
-        "doc_id", "lang", "source", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids", "offsets",
-        whole.alias("decodes"))
+    encoded = bpe.encode_and_check(docs, path, ["doc_id", "lang", "source"])
+    return encoded.select(
+        "doc_id", "lang", "source", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids", "offsets", "decodes")
 
 
 STAGES = [
