@@ -15,6 +15,7 @@ Every document is then scored whole, in parallel.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -111,34 +112,42 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(slope * np.log1p(tagged) + start, -30, 30)))
 
 
+def _places_of_features(vocabulary: dict[str, int], texts: list[np.ndarray]) -> Counter:
+    """In how many places each feature stands; texts are given as their words' numbers."""
+    size = len(vocabulary) + 1
+    tokens = np.concatenate([np.append(own, size - 1) for own in texts])  # the last number stands between texts
+    neighbours = (np.roll(tokens, 1) * 1_000_003 + np.roll(tokens, -1)) % (1 << 31)
+    times = np.bincount(np.unique((tokens << 31) + neighbours) >> 31, minlength=size)
+    counts: Counter = Counter()
+    for word, number in vocabulary.items():
+        if times[number]:
+            counts.update(dict.fromkeys(features(word), int(times[number])))
+    return counts
+
+
 def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
     """Fit a model to texts and their labels (1: toxic).  Without texts of
     both labels, the model finds no word toxic."""
     labels = np.asarray(labels)
-    words = [WORD.findall(t) for t in texts]
+    words = [[sys.intern(w) for w in WORD.findall(t)] for t in texts]  # one object a word, not one a token
     if len(set(labels.tolist())) < 2:
         return ToxicityModel()
-    places: tuple[set, set] = set(), set()
-    for own, label in zip(words, labels, strict=True):
-        places[int(label)].update(zip(["", *own], own, [*own[1:], ""], strict=False))
-    in_clean, in_toxic = (Counter() for _ in places)
-    for found, counts in zip(places, (in_clean, in_toxic), strict=True):
-        for word, n in Counter(w for _, w, _ in found).items():
-            counts.update(dict.fromkeys(features(word), n))
-    toxic_per_clean = len(places[1]) / max(1, len(places[0]))
+    vocabulary = {w: i for i, w in enumerate(sorted({w for own in words for w in own}))}
+    numbers = [np.array([vocabulary[w] for w in own], np.int64) for own in words]
+    in_clean, in_toxic = (_places_of_features(vocabulary, [n for n, label in zip(numbers, labels, strict=True) if label == wanted])
+                          for wanted in (0, 1))
+    toxic_per_clean = in_toxic.total() / max(1, in_clean.total())
     expected = {f: (in_clean[f] + 0.5) * toxic_per_clean for f in in_toxic}
     marking = {f for f, n in in_toxic.items() if n >= MARKING_RATIO * expected[f]
                and n * np.log(n / expected[f]) - n + expected[f] >= MARKING_CERTAINTY}
     known = {f: i for i, f in enumerate(sorted(
         f for f in in_toxic.keys() | in_clean.keys() if in_toxic[f] + in_clean[f] >= LEAST_PLACES))}
 
-    vocabulary = {w: i for i, w in enumerate(sorted({w for own in words for w in own}))}
     used = [[known[f] for f in features(w) if f in known] for w in vocabulary]
     word_of = np.repeat(np.arange(len(used)), [len(u) for u in used])
     feature_of = np.fromiter((f for u in used for f in u), np.int64, len(word_of))
     marks = np.array([any(f in marking for f in features(w)) for w in vocabulary], bool)
 
-    numbers = [np.array([vocabulary[w] for w in own], np.int64) for own in words]
     blocks = [chains(n + 1).astype(np.int64) - 1 for n in numbers]  # -1: no word
     tokens = np.concatenate(blocks)
     present = tokens >= 0
