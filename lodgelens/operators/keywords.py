@@ -30,6 +30,7 @@ from lodgelens.functions.ranking import ranked
 from lodgelens.functions.skew import join_spreading_hot_keys
 from lodgelens.operators.neighbourhoods import assignment_sql
 from lodgelens.operators.prepare import NORMALIZED_DESCRIPTIONS_SQL
+from lodgelens.session import saved
 
 TOP_TERMS = 100
 
@@ -62,6 +63,11 @@ def document_frequencies(listings: DataFrame) -> DataFrame:
     return counts.select("term", "df", (corpus_size.cast("double") / F.col("df")).alias("idf"))
 
 
+def saved_frequencies(listings: DataFrame) -> DataFrame:
+    """Document frequencies written once, for jobs that use them several times."""
+    return saved(document_frequencies(listings), "document-frequencies")
+
+
 def _weights(tf: DataFrame, dfs: DataFrame, key: str) -> DataFrame:
     # df counts rows holding the term, an upper bound on the term's rows of
     # ``tf`` (one per document or pool), so it picks the terms to split.
@@ -74,14 +80,16 @@ def _top_terms(weights: DataFrame, key: str, k: int) -> DataFrame:
     return ranked(weights, [key], order, k).select(key, F.col("rank").cast("int"), "term", "tf_idf")
 
 
-def listing_keywords(listings: DataFrame, listing_ids: DataFrame | None = None, k: int = TOP_TERMS) -> DataFrame:
+def listing_keywords(listings: DataFrame, listing_ids: DataFrame | None = None, k: int = TOP_TERMS,
+                     frequencies: DataFrame | None = None) -> DataFrame:
     """The ``k`` highest-weighted terms of every listing (or of the ids in
-    ``listing_ids``, a one-column ``id`` frame), ties by term ascending."""
+    ``listing_ids``, a one-column ``id`` frame), ties by term ascending.
+    ``frequencies`` are those of ``saved_frequencies``, if they exist already."""
     docs = documents(listings)
     if listing_ids is not None:
         docs = docs.join(listing_ids.select("id").distinct(), "id", "left_semi")
     tf = term_frequencies(docs)
-    return _top_terms(_weights(tf, document_frequencies(listings), "id"), "id", k)
+    return _top_terms(_weights(tf, frequencies or saved_frequencies(listings), "id"), "id", k)
 
 
 def neighbourhood_members(assignments: DataFrame, names: DataFrame | None = None) -> DataFrame:
@@ -98,6 +106,7 @@ def neighbourhood_keywords(
     names: DataFrame | None = None,
     k: int = TOP_TERMS,
     mode: str = "all",
+    frequencies: DataFrame | None = None,
 ) -> DataFrame:
     """The ``k`` highest-weighted terms of every neighbourhood.
 
@@ -127,7 +136,7 @@ def neighbourhood_keywords(
         pooled = counts.join(sizes, "neighbourhood").select(
             "neighbourhood", "term", (F.col("n") / F.col("pool_tokens")).alias("tf")
         )
-    return _top_terms(_weights(pooled, document_frequencies(listings), "neighbourhood"), "neighbourhood", k)
+    return _top_terms(_weights(pooled, frequencies or saved_frequencies(listings), "neighbourhood"), "neighbourhood", k)
 
 
 # ---------------------------------------------------------------------------

@@ -172,6 +172,49 @@ def comparable_listings(
     return pairs.select("anchor_id", "id", "name", "room_type", "price")
 
 
+def _acceptable(pairs: DataFrame) -> DataFrame:
+    """Pairs within the request's price and radius, with their ``distance``."""
+    distance = haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("latitude"), F.col("longitude"))
+    return pairs.withColumn("distance", distance).where(
+        (F.col("price") <= F.col("cap")) & (F.col("distance") <= F.col("radius_km")))
+
+
+def _pairs_of_few(rows: DataFrame, probe: DataFrame, open_days: DataFrame, cell_km: float) -> DataFrame:
+    """Pairs of listing rows and a few requests, which are broadcast.  All tests
+    of place, room and price come before anything moves."""
+    placed = with_grid_cell(rows.withColumn("level", F.lit(0)), "latitude", "longitude", cell_km)
+    near = _acceptable(placed.join(F.broadcast(probe), ["level", "band", "cell", "room_type"]))
+    free = near.join(open_days, ["id", "date"], "left_semi")
+    with_tokens = free.withColumn("tokens", amenity_tokens("amenities")).drop("amenities")
+    return with_repeat_levels(with_tokens, "tokens").withColumn("several", F.lit(True))
+
+
+def _pairs_of_many(rows: DataFrame, probe: DataFrame, open_days: DataFrame, radius_km: float | None,
+                   levels: list[int] | None, pair_join: str) -> DataFrame:
+    """Pairs of listing rows and any number of requests, joined by grid cell."""
+    # Identical copies of a listing row can only tie with each other and an
+    # id keeps one row anyway, so they collapse (map-side) before pairing.
+    rows = rows.distinct().select("id", "name", "room_type", "price", "latitude", "longitude",
+                                  amenity_tokens("amenities").alias("tokens"))
+    several = rows.groupBy("id").agg((F.count(F.lit(1)) > 1).alias("several"))
+    candidates = with_repeat_levels(rows, "tokens").join(open_days.join(several, "id"), "id")
+    if levels is None:
+        candidates = with_grid_cell(candidates.withColumn("level", F.lit(0)), "latitude", "longitude",
+                                    max(radius_km, 1e-3))
+    else:
+        candidates = candidates.withColumn("level", F.explode(F.array(*[F.lit(v) for v in levels] or [F.lit(0)])))
+        candidates = with_grid_cell(candidates, "latitude", "longitude", level_cell_km(F.col("level")))
+
+    # Both sides are counted per cell and dense cells split, so they are written
+    # once and read from there.  When every listing is an anchor, both are shuffled on the cell
+    # key; else the planner decides from measured sizes.
+    cell_key = ["date", "level", "band", "cell", "room_type"]
+    pairs = join_spreading_dense_keys(
+        saved(candidates, "candidates"), saved(probe, "requests"), cell_key,
+        method="merge" if pair_join == "shuffle" else None)
+    return _acceptable(pairs)
+
+
 def alternatives(
     listings: DataFrame,
     calendar: DataFrame,
@@ -189,7 +232,8 @@ def alternatives(
     level and candidates are keyed on each level in use.  A literal ``n``
     lets Spark cut each group to n rows before the shuffle.  Set
     ``bounded_requests`` only when the request table is known to be small
-    (a few literal anchors), to broadcast it; ``pair_join="shuffle"`` joins
+    (a few literal anchors with one radius): it is then broadcast, and listings
+    move only if one of the requests can take them; ``pair_join="shuffle"`` joins
     requests and candidates on the cell key through a shuffle, for request
     tables as large as the listings.
 
@@ -226,35 +270,11 @@ def alternatives(
     open_days = open_on(calendar, requests).withColumnRenamed("listing_id", "id")
     rows = listings.where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("price").isNotNull()
-    ).select("id", "name", "room_type", "price", "latitude", "longitude", "amenities").distinct()
-    # Identical copies of a listing row can only tie with each other and an
-    # id keeps one row anyway, so they collapse (map-side) before pairing.
-    rows = rows.select("id", "name", "room_type", "price", "latitude", "longitude",
-                       amenity_tokens("amenities").alias("tokens"))
-    several = rows.groupBy("id").agg((F.count(F.lit(1)) > 1).alias("several"))
-    candidates = with_repeat_levels(rows, "tokens").join(open_days.join(several, "id"), "id")
-    if levels is None:
-        candidates = with_grid_cell(candidates.withColumn("level", F.lit(0)), "latitude", "longitude",
-                                    max(radius_km, 1e-3))
-    else:
-        candidates = candidates.withColumn("level", F.explode(F.array(*[F.lit(v) for v in levels] or [F.lit(0)])))
-        candidates = with_grid_cell(candidates, "latitude", "longitude", level_cell_km(F.col("level")))
-
-    # A bounded request table is broadcast.  Otherwise both sides are counted
-    # per cell and dense cells split, so they are written once and read from
-    # there.  When every listing is an anchor, both are shuffled on the cell
-    # key; else the planner decides from measured sizes.
-    cell_key = ["date", "level", "band", "cell", "room_type"]
+    ).select("id", "name", "room_type", "price", "latitude", "longitude", "amenities")
     if bounded_requests:
-        pairs = candidates.join(F.broadcast(probe), cell_key)
+        pairs = _pairs_of_few(rows, probe, open_days, max(radius_km, 1e-3))
     else:
-        pairs = join_spreading_dense_keys(
-            saved(candidates, "candidates"), saved(probe, "requests"), cell_key,
-            method="merge" if pair_join == "shuffle" else None)
-    distance = haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("latitude"), F.col("longitude"))
-    pairs = pairs.withColumn("distance", distance).where(
-        (F.col("price") <= F.col("cap")) & (F.col("distance") <= F.col("radius_km"))
-    )
+        pairs = _pairs_of_many(rows, probe, open_days, radius_km, levels, pair_join)
     scored = pairs.select(
         "request_key", "n", F.col("id").alias("listing_id"), F.col("name").alias("listing_name"),
         shared_amenities_by_levels("tokens", F.col("a_tokens")).alias("number_of_common_amenities"),

@@ -109,8 +109,10 @@ def answer_keyword_requests(
 
     good_ids = by_listing.where(F.col("known")).select("request_id", "id")
     good_names = by_name.where(F.col("known")).select("request_id", "neighbourhood")
-    listing_terms = keywords.listing_keywords(listings, listing_ids=good_ids.select("id"), k=k)
-    name_terms = keywords.neighbourhood_keywords(listings, assignments, names=good_names.select("neighbourhood"), k=k)
+    frequencies = keywords.saved_frequencies(listings)
+    listing_terms = keywords.listing_keywords(listings, good_ids.select("id"), k, frequencies)
+    name_terms = keywords.neighbourhood_keywords(
+        listings, assignments, good_names.select("neighbourhood"), k, frequencies=frequencies)
     answers = (
         good_ids.join(listing_terms, "id").select("request_id", "rank", "term", "tf_idf")
         .unionByName(good_names.join(name_terms, "neighbourhood").select("request_id", "rank", "term", "tf_idf"))
