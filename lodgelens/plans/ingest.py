@@ -26,8 +26,7 @@ VERTEX_COLUMNS = [
 ]
 
 
-# Tasks that write one date's rows, and the most rows of a file.
-CALENDAR_SLICES = 4
+# The most rows of a file.
 RECORDS_PER_FILE = 50_000_000
 
 
@@ -48,12 +47,13 @@ def ingest_listings(spark: SparkSession, export_path: str, table_path: str) -> D
 def ingest_calendar(spark: SparkSession, export_path: str, table_path: str) -> DataFrame:
     """Headerless calendar export to a calendar table partitioned by date.
 
-    Each date's rows are gathered in CALENDAR_SLICES tasks before writing, so
-    that the number of files doesn't grow with the number of input tasks.
+    Each date's rows are gathered before writing, so that the number of files
+    doesn't grow with the number of input tasks.  Adaptive execution splits a
+    large date over as many tasks as its size asks for.
     """
     calendar = read_tsv_with_schema(spark, export_path, CALENDAR_COLUMNS)
-    slice_of = F.pmod(F.xxhash64("listing_id"), F.lit(CALENDAR_SLICES))
-    calendar.repartition("date", slice_of).write.option("maxRecordsPerFile", RECORDS_PER_FILE).mode("errorifexists").partitionBy("date").parquet(table_path)
+    calendar.hint("rebalance", F.col("date")).write.option("maxRecordsPerFile", RECORDS_PER_FILE).mode(
+        "errorifexists").partitionBy("date").parquet(table_path)
     return spark.read.schema(_ddl(CALENDAR_COLUMNS)).parquet(table_path).select(
         *[name for name, _ in CALENDAR_COLUMNS])
 
