@@ -63,13 +63,16 @@ def rows_per_key(df: DataFrame, *keys: str) -> DataFrame:
 def join_spreading_hot_keys(
     big: DataFrame,
     small: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     small_key: str | None = None,
     key_rows: DataFrame | None = None,
     hot_key_rows: int | None = None,
     max_hot_keys: int | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join of ``big`` and ``small`` on ``big[key] == small[small_key]``.
+    """Join of ``big`` and ``small`` on ``big[key] == small[small_key]``, or on
+    several keys that both sides have; with ``how="left"``, rows of ``big``
+    without a match stay.
 
     Columns are those of both sides; when the key names are equal the key
     appears once.  ``key_rows`` (key, rows) estimates the rows of ``big``
@@ -82,12 +85,13 @@ def join_spreading_hot_keys(
     """
     rows = hot_key_rows or _setting(big, HOT_KEY_ROWS_CONF, HOT_KEY_ROWS)
     most = max_hot_keys or _setting(big, MAX_HOT_KEYS_CONF, MAX_HOT_KEYS)
-    counted = key_rows if key_rows is not None else rows_per_key(big, key)
-    return _join_in_slices(big, small, [key], [small_key or key], hot_keys(counted, rows, most))
+    keys = [key] if isinstance(key, str) else list(key)
+    counted = key_rows if key_rows is not None else rows_per_key(big, *keys)
+    return _join_in_slices(big, small, keys, [small_key] if small_key else keys, hot_keys(counted, rows, most), how=how)
 
 
 def _join_in_slices(big: DataFrame, small: DataFrame, keys: list[str], small_keys: list[str], hot: DataFrame,
-                    method: str | None = None) -> DataFrame:
+                    method: str | None = None, how: str = "inner") -> DataFrame:
     """The join itself, with the keys of ``hot`` cut into their slices."""
     hot = F.broadcast(hot)
     helpers = [*[f"__hkey{i}" for i in range(len(keys))], "__hslices"]
@@ -111,7 +115,7 @@ def _join_in_slices(big: DataFrame, small: DataFrame, keys: list[str], small_key
         .drop(*helpers)
     )
     on = matches(keys, "__skey") & (F.col("__bslice") == F.col("__sslice"))
-    joined = sliced.join(copied.hint(method) if method else copied, on).drop("__bslice", "__sslice")
+    joined = sliced.join(copied.hint(method) if method else copied, on, how).drop("__bslice", "__sslice")
     if small_keys == keys:
         return joined.drop(*renamed.values())
     return joined.withColumnsRenamed({new: name for name, new in renamed.items()})

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.cleaning import amenity_export_pieces
+from lodgelens.functions.skew import join_spreading_hot_keys
 from lodgelens.operators.prepare import PREPARED_LISTINGS_SQL
 from lodgelens.sources.geojson import parse_coordinates
 
@@ -139,16 +140,15 @@ def _contains(shape: Column, x: Column, y: Column) -> Column:
     return F.when(in_box, F.pmod(crossings(shape["edges"], x, y), 2) == 1).otherwise(F.lit(False))
 
 
-def _cell_table(polygons: DataFrame, full_geometry: bool, cell_deg: float) -> DataFrame:
-    """The cell table, broadcast when the edges it repeats across cells are
-    within BROADCAST_EDGE_LIMIT (checked on the shapes, before grouping)."""
+def _cell_table(polygons: DataFrame, full_geometry: bool, cell_deg: float) -> tuple[DataFrame, bool]:
+    """The cell table, and whether it may be broadcast: the edges it repeats
+    across cells are within BROADCAST_EDGE_LIMIT (checked on the shapes, before grouping)."""
     shapes = polygon_shapes(polygons, full_geometry)
     size = F.lit(cell_deg)
     span_x = F.floor(F.col("max_x") / size) - F.floor(F.col("min_x") / size) + 1
     span_y = F.floor(F.col("max_y") / size) - F.floor(F.col("min_y") / size) + 1
     repeated_edges = shapes.agg(F.sum(span_x * span_y * F.size("edges"))).first()[0] or 0
-    cells = shape_cells(shapes, cell_deg)
-    return F.broadcast(cells) if repeated_edges <= BROADCAST_EDGE_LIMIT else cells
+    return shape_cells(shapes, cell_deg), repeated_edges <= BROADCAST_EDGE_LIMIT
 
 
 def with_neighbourhood(
@@ -156,14 +156,28 @@ def with_neighbourhood(
 ) -> DataFrame:
     """Listings with a ``neighbourhood`` column: the name of the containing
     feature with the lowest feature_idx, '' when none contains the point or
-    a coordinate is null.  Point (x, y) is (longitude, latitude)."""
+    a coordinate is null.  Point (x, y) is (longitude, latitude).
+
+    Listings stay where they are while the cell table is small.  Otherwise they
+    move by cell; a cell that holds very many of them is split over several
+    tasks, and listings without coordinates are spread over all."""
     size = F.lit(cell_deg)
     points = listings.withColumns({
         "__cx": F.floor(F.col("longitude") / size),
         "__cy": F.floor(F.col("latitude") / size),
     })
-    cells = _cell_table(polygons, full_geometry, cell_deg).withColumnsRenamed({"cx": "__cx", "cy": "__cy"})
-    joined = points.join(cells, ["__cx", "__cy"], "left")
+    cells, small = _cell_table(polygons, full_geometry, cell_deg)
+    cells = cells.withColumnsRenamed({"cx": "__cx", "cy": "__cy"})
+    if small:
+        joined = points.join(F.broadcast(cells), ["__cx", "__cy"], "left")
+    else:
+        # A null row matches no cell, whatever its column; different columns keep such listings apart.
+        lost = F.col("longitude").isNull() | F.col("latitude").isNull()
+        spread = points.withColumns({
+            "__cx": F.when(lost, F.xxhash64(*listings.columns)).otherwise(F.col("__cx")),
+            "__cy": F.when(~lost, F.col("__cy")),
+        })
+        joined = join_spreading_hot_keys(spread, cells, ["__cx", "__cy"], how="left")
     x, y = F.col("longitude"), F.col("latitude")
     matches = F.filter("shapes", lambda s: _contains(s, x, y))
     name = F.coalesce(F.try_element_at(matches, F.lit(1))["neighbourhood"], F.lit(""))

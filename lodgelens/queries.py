@@ -15,9 +15,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.operators import (
-    availability, history, keywords, loyalty, market, neighbourhoods, prepare, pricing, rankings, recommend, suggestions,
+    availability, guests, history, keywords, loyalty, market, neighbourhoods, prepare, pricing, rankings, recommend, suggestions,
 )
-from lodgelens.plans import exports, requests
+from lodgelens.plans import exports, requests, warehouse
 from lodgelens.plans.report import rental_report as _report
 from lodgelens.session import work_dir
 from lodgelens.streaming import incremental
@@ -249,6 +249,11 @@ def guest_recommendations(spark: SparkSession, tables: str) -> DataFrame:
     return suggestions.recommend_to_guests(_listings(spark, tables), _raw(spark, tables, "reviews"))
 
 
+def review_rings(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of guests who reviewed at least three of the same listings."""
+    return guests.review_rings(_raw(spark, tables, "reviews"))
+
+
 def host_cancellations(spark: SparkSession, tables: str) -> DataFrame:
     """How often, and how late, each host cancelled on guests."""
     return loyalty.host_cancellations(_listings(spark, tables), _raw(spark, tables, "reviews"))
@@ -430,6 +435,14 @@ def export_price_map(spark: SparkSession, tables: str) -> DataFrame:
     return exports.export_price_map(_listings(spark, tables), _published_root(spark))
 
 
+def load_rental_warehouse(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish linked tables of listings, calendar days and reviews; return what
+    became of every input row."""
+    return warehouse.load_warehouse(
+        _raw(spark, tables, "listing_scrapes"), _raw(spark, tables, "calendar"), _raw(spark, tables, "reviews"),
+        _published_root(spark))
+
+
 # -- streaming ---------------------------------------------------------------------
 
 # Version of the streaming state layout; a new layout starts from new folders.

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lodgelens.functions.skew import HOT_KEY_ROWS_CONF
 from lodgelens.operators import neighbourhoods as N
 from lodgelens.sources.geojson import polygon_vertices
 
@@ -88,6 +89,22 @@ def test_grid_size_does_not_change_assignment(spark):
     assert fine == coarse and any(fine) and "" in fine
 
 
+@pytest.mark.parametrize("hot_rows", ["20", "1000000"])
+def test_listings_that_move_by_cell_get_the_same_neighbourhood(spark, monkeypatch, hot_rows):
+    rng = random.Random(5)
+    features = [("Left", "Polygon", [[[0, 0], [0.5, 0], [0.5, 1], [0, 1]]]), ("Right", "Polygon", [[[0.5, 0], [1, 0], [1, 1], [0.5, 1]]])]
+    crowded = [(0.495 + rng.random() / 100, 0.505) for _ in range(200)]
+    xy = crowded + [(None, 0.5), (0.5, None), (None, None)] * 20 + [(rng.uniform(-1, 2), 0.5) for _ in range(40)]
+    expected = assigned(spark, features, xy)
+    monkeypatch.setattr(N, "BROADCAST_EDGE_LIMIT", 0)
+    spark.conf.set(HOT_KEY_ROWS_CONF, hot_rows)
+    try:
+        moved = assigned(spark, features, xy)
+    finally:
+        spark.conf.unset(HOT_KEY_ROWS_CONF)
+    assert moved == expected and set(expected[:200]) == {"Left", "Right"} and set(expected[200:260]) == {""}
+
+
 def test_label_agreement_example(spark):
     predicted = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C"), (4, "D")], "id bigint, neighbourhood string")
     truth = spark.createDataFrame([(1, "A"), (2, "X"), (3, "C"), (5, "E")], "id bigint, neighbourhood string")

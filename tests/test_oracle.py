@@ -6,7 +6,10 @@ from __future__ import annotations
 import pytest
 
 from lodgelens import queries as Q
-from lodgelens.operators import availability, history, keywords, loyalty, market, neighbourhoods, prepare, rankings, recommend
+from lodgelens.operators import (
+    availability, guests, history, keywords, loyalty, market, neighbourhoods, prepare, rankings, recommend,
+)
+from lodgelens.plans import warehouse
 
 from tests.oracle import assert_same_rows
 
@@ -24,6 +27,8 @@ CASES = {
     "listing_price_history": (Q.listing_price_history, history.LISTING_PRICE_HISTORY_SQL),
     "bookable_periods": (Q.bookable_periods, availability.BOOKABLE_PERIODS_SQL),
     "guest_retention": (Q.guest_retention, loyalty.GUEST_RETENTION_SQL),
+    "review_rings": (Q.review_rings, guests.REVIEW_RINGS_SQL),
+    "load_rental_warehouse": (Q.load_rental_warehouse, warehouse.WAREHOUSE_OUTCOMES_SQL),
     "host_cancellations": (Q.host_cancellations, loyalty.HOST_CANCELLATIONS_SQL),
     "neighbourhood_market_report": (Q.neighbourhood_market_report, neighbourhoods.NEIGHBOURHOOD_MARKET_REPORT_SQL),
     "distinct_counts": (Q.distinct_counts, market.DISTINCT_COUNTS_SQL),
