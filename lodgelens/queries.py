@@ -10,12 +10,14 @@ have the defaults below and are parameters of the underlying operators.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.operators import (
-    availability, guests, history, keywords, loyalty, market, neighbourhoods, prepare, pricing, rankings, recommend, suggestions,
+    availability, forecast, guests, history, keywords, loyalty, market, neighbourhoods, prepare, price_effects, pricing, rankings,
+    recommend, suggestions,
 )
 from lodgelens.plans import exports, requests, warehouse
 from lodgelens.plans.report import rental_report as _report
@@ -30,6 +32,8 @@ PRICE_SENSITIVITY_PCT = 30.0
 RADIUS_KM = 10.0
 RESULTS = 20
 PAIR_RADIUS_KM = 1.0
+# The month after the last reviews.
+MONTH_TO_COME = dt.date(2016, 12, 1)
 
 # Reference SQL (DuckDB) of the recommendation queries at the defaults above.
 LISTINGS_WITHIN_RADIUS_SQL = recommend.listings_within_radius_sql(ANCHOR_ID, RADIUS_KM)
@@ -249,6 +253,17 @@ def guest_recommendations(spark: SparkSession, tables: str) -> DataFrame:
     return suggestions.recommend_to_guests(_listings(spark, tables), _raw(spark, tables, "reviews"))
 
 
+def booking_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Next month's bookings per neighbourhood, and what the last twelve months' forecasts were."""
+    return forecast.forecast_bookings(
+        _listings(spark, tables), _boundaries(spark, tables), _raw(spark, tables, "reviews"), MONTH_TO_COME)
+
+
+def amenity_price_effects(spark: SparkSession, tables: str) -> DataFrame:
+    """How much dearer each amenity makes a night, all else being equal."""
+    return price_effects.amenity_price_effects(_listings(spark, tables))
+
+
 def review_rings(spark: SparkSession, tables: str) -> DataFrame:
     """Pairs of guests who reviewed at least three of the same listings."""
     return guests.review_rings(_raw(spark, tables, "reviews"))
