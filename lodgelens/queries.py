@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.operators import (
     availability, forecast, guests, history, keywords, loyalty, market, neighbourhoods, prepare, price_effects, pricing, rankings,
-    recommend, suggestions,
+    recommend, relisted, suggestions,
 )
 from lodgelens.plans import exports, requests, warehouse
 from lodgelens.plans.report import rental_report as _report
@@ -94,6 +94,11 @@ def orphan_listing_references(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def relisted_properties(spark: SparkSession, tables: str) -> DataFrame:
+    """One id for every property, also if it was offered under several listing ids."""
+    return relisted.relisted_properties(_raw(spark, tables, "listing_scrapes"))
+
+
 def price_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Listing ids whose copies carry different prices."""
     return prepare.price_changes(_listings(spark, tables))
