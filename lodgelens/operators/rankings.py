@@ -6,6 +6,8 @@ per listing and guest), so the shuffle moves counts rather than raw rows and
 a listing holding a large share of all reviews is combined map-side; the
 per-guest rows that remain for such a listing are spread over many tasks by
 ``join_spreading_hot_keys``.
+Tables that grow with the listings meet in merge joins: a calendar file is so
+much smaller than its rows that the planner would send all of them to every task.
 Multiplicities are kept exactly: every pair of a fact row and a listing row
 with equal id counts, as the reports define.
 """
@@ -48,7 +50,7 @@ def host_income(listings: DataFrame, calendar: DataFrame, cities: Sequence[str]
     # its taken days times the sum (and the count) of its rows' prices.
     rows = _in_cities(listings, cities).groupBy("id", "city", "host_id", "host_name").agg(
         F.sum("price").alias("price_sum"), F.count(F.lit(1)).alias("copies"))
-    pairs = rows.join(days, rows.id == days.listing_id)
+    pairs = rows.join(days.hint("merge"), rows.id == days.listing_id)
     return pairs.groupBy("city", "host_id", "host_name").agg(
         F.sum(F.col("price_sum") * F.col("taken_days")).alias("income"),
         F.sum(F.col("copies") * F.col("taken_days")).alias("taken_days"),
@@ -91,7 +93,7 @@ def listing_income(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     """
     days = taken_days(calendar)
     prices = listings.groupBy("id").agg(F.sum("price").alias("price_sum"))
-    joined = days.join(prices, days.listing_id == prices.id)
+    joined = days.join(prices.hint("merge"), days.listing_id == prices.id)
     return joined.select(
         "listing_id", "taken_days", (F.col("taken_days") * F.col("price_sum")).alias("income")
     )
@@ -235,7 +237,7 @@ def occupancy_by_city_and_day(listings: DataFrame, calendar: DataFrame) -> DataF
         F.count_if(F.col("available") == "t").alias("open"),
     )
     copies = listings.groupBy("id", "city").agg(F.count(F.lit(1)).alias("copies"))
-    pairs = per_day.join(copies, per_day.listing_id == copies.id)
+    pairs = per_day.join(copies.hint("merge"), per_day.listing_id == copies.id)
     totals = pairs.groupBy("city", "date").agg(
         F.sum(F.col("taken") * F.col("copies")).alias("taken_days"),
         F.sum(F.col("open") * F.col("copies")).alias("open_days"),
@@ -256,7 +258,7 @@ def host_portfolio(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     # the join with the taken days.
     rows = listings.groupBy("host_id", "host_name", "id", "city").agg(
         F.count(F.lit(1)).alias("copies"), F.sum("price").alias("price_sum"), F.count("price").alias("priced"))
-    with_days = rows.join(days, rows.id == days.listing_id, "left")
+    with_days = rows.join(days.hint("merge"), rows.id == days.listing_id, "left")
     return with_days.groupBy("host_id", "host_name").agg(
         F.sum("copies").cast("bigint").alias("listing_rows"),
         F.count_distinct("id").alias("listings"),
@@ -272,7 +274,7 @@ def review_activity_by_month(listings: DataFrame, reviews: DataFrame) -> DataFra
     per_month = reviews.groupBy("listing_id", F.date_trunc("month", "date").cast("date").alias("month")).agg(
         F.count(F.lit(1)).alias("reviews"))
     copies = listings.groupBy("id", "city").agg(F.count(F.lit(1)).alias("copies"))
-    pairs = per_month.join(copies, per_month.listing_id == copies.id)
+    pairs = per_month.join(copies.hint("merge"), per_month.listing_id == copies.id)
     return pairs.groupBy("city", "month").agg(F.sum(F.col("reviews") * F.col("copies")).alias("bookings"))
 
 

@@ -122,3 +122,15 @@ def test_ranking_across_tasks_equals_window(spark):
     want = {tuple(r) for r in ranked(df, ["city"], order).collect()}
     got = {tuple(r) for r in ranked_across_tasks(df, "city", order).collect()}
     assert got == want
+
+
+def test_calendar_and_reviews_are_not_sent_to_every_task(spark, capsys):
+    df = listings(spark, [dict(id=1)])
+    calendar = spark.createDataFrame([(1, None, "f")], "listing_id bigint, date date, available string")
+    reviews = spark.createDataFrame([(1, None)], "listing_id bigint, date date")
+    for result in (rankings.occupancy_by_city_and_day(df, calendar), rankings.host_portfolio(df, calendar),
+                   rankings.listing_income(df, calendar), rankings.host_income(df, calendar, None),
+                   rankings.review_activity_by_month(df, reviews)):
+        result.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
