@@ -69,6 +69,7 @@ def join_spreading_hot_keys(
     hot_key_rows: int | None = None,
     max_hot_keys: int | None = None,
     how: str = "inner",
+    method: str | None = None,
 ) -> DataFrame:
     """Join of ``big`` and ``small`` on ``big[key] == small[small_key]``, or on
     several keys that both sides have; with ``how="left"``, rows of ``big``
@@ -81,13 +82,14 @@ def join_spreading_hot_keys(
     its plan a second time.  The estimate only decides which keys are
     split, never which rows match.  ``hot_key_rows`` and ``max_hot_keys``
     default to the session settings ``lodgelens.skew.hotKeyRows``
-    (1,000,000) and ``lodgelens.skew.maxHotKeys`` (10,000).
+    (1,000,000) and ``lodgelens.skew.maxHotKeys`` (10,000).  ``method`` is a
+    join hint such as "merge".
     """
     rows = hot_key_rows or _setting(big, HOT_KEY_ROWS_CONF, HOT_KEY_ROWS)
     most = max_hot_keys or _setting(big, MAX_HOT_KEYS_CONF, MAX_HOT_KEYS)
     keys = [key] if isinstance(key, str) else list(key)
     counted = key_rows if key_rows is not None else rows_per_key(big, *keys)
-    return _join_in_slices(big, small, keys, [small_key] if small_key else keys, hot_keys(counted, rows, most), how=how)
+    return _join_in_slices(big, small, keys, [small_key] if small_key else keys, hot_keys(counted, rows, most), method, how)
 
 
 def _join_in_slices(big: DataFrame, small: DataFrame, keys: list[str], small_keys: list[str], hot: DataFrame,

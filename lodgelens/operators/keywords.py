@@ -10,11 +10,13 @@ description holds the term.  Weights are computed in doubles as
 Plan: document frequencies are one explode of distinct tokens per row and
 one aggregation (combined map-side, so common words do not make a hot
 task); N is a scalar subquery, not a cross join.  Term counts per document
-reuse the partitioning by id of the document step.  Joining term counts
-with document frequencies would send a word found in most documents to one
-task; the document frequency bounds a term's rows on the other side, so
-terms above the split threshold are spread over several tasks.  Top 100 per document
-uses a window with a literal limit, which Spark cuts per task before the
+reuse the partitioning by id of the document step, and meet the members of
+neighbourhoods in merge joins: texts unfold to far more words than the planner
+expects, and it would send them all to every task.  Document frequencies are
+broadcast while the vocabulary is small.  A larger one is joined by term, which
+would send a word found in most documents to one task; the document frequency
+bounds a term's rows on the other side, so terms above the split threshold are
+spread over several tasks.  Top 100 per document uses a window with a literal limit, which Spark cuts per task before the
 shuffle.
 """
 
@@ -33,6 +35,8 @@ from lodgelens.operators.prepare import NORMALIZED_DESCRIPTIONS_SQL
 from lodgelens.session import saved
 
 TOP_TERMS = 100
+# Most terms whose document frequencies may be broadcast to every task.
+BROADCAST_TERM_LIMIT = 200_000
 
 
 def documents(listings: DataFrame) -> DataFrame:
@@ -69,9 +73,13 @@ def saved_frequencies(listings: DataFrame) -> DataFrame:
 
 
 def _weights(tf: DataFrame, dfs: DataFrame, key: str) -> DataFrame:
-    # df counts rows holding the term, an upper bound on the term's rows of
-    # ``tf`` (one per document or pool), so it picks the terms to split.
-    joined = join_spreading_hot_keys(tf, dfs.select("term", "idf"), "term", key_rows=dfs.select("term", "df"))
+    if dfs.count() <= BROADCAST_TERM_LIMIT:
+        joined = tf.join(F.broadcast(dfs.select("term", "idf")), "term")
+    else:
+        # df counts rows holding the term, an upper bound on the term's rows of
+        # ``tf`` (one per document or pool), so it picks the terms to split.
+        joined = join_spreading_hot_keys(
+            tf, dfs.select("term", "idf"), "term", key_rows=dfs.select("term", "df"), method="merge")
     return joined.select(key, "term", (F.col("tf") * F.col("idf")).alias("tf_idf"))
 
 
@@ -87,7 +95,7 @@ def listing_keywords(listings: DataFrame, listing_ids: DataFrame | None = None,
     ``frequencies`` are those of ``saved_frequencies``, if they exist already."""
     docs = documents(listings)
     if listing_ids is not None:
-        docs = docs.join(listing_ids.select("id").distinct(), "id", "left_semi")
+        docs = docs.join(listing_ids.select("id").distinct().hint("merge"), "id", "left_semi")
     tf = term_frequencies(docs)
     return _top_terms(_weights(tf, frequencies or saved_frequencies(listings), "id"), "id", k)
 
@@ -120,20 +128,21 @@ def neighbourhood_keywords(
     members = neighbourhood_members(assignments, names)
     if mode == "first":
         members = members.groupBy("neighbourhood").agg(F.min("id").alias("id"))
-    docs = documents(listings).join(members.select("id").distinct(), "id", "left_semi")
+    docs = documents(listings).join(members.select("id").distinct().hint("merge"), "id", "left_semi")
     tf = term_frequencies(docs)
     if mode == "first":
-        pooled = tf.join(members, "id").select("neighbourhood", "term", "tf")
+        pooled = tf.join(members.hint("merge"), "id").select("neighbourhood", "term", "tf")
     else:
-        in_pool = tf.join(members, "id")
+        in_pool = tf.join(members.hint("merge"), "id")
         counts = in_pool.groupBy("neighbourhood", "term").agg(F.sum("n").alias("n"))
         sizes = (
             docs.select("id", F.size("tokens").alias("tokens_in_doc"))
-            .join(members, "id")
+            .join(members.hint("merge"), "id")
             .groupBy("neighbourhood")
             .agg(F.sum("tokens_in_doc").alias("pool_tokens"))
         )
-        pooled = counts.join(sizes, "neighbourhood").select(
+        # One row for each neighbourhood.
+        pooled = counts.join(F.broadcast(sizes), "neighbourhood").select(
             "neighbourhood", "term", (F.col("n") / F.col("pool_tokens")).alias("tf")
         )
     return _top_terms(_weights(pooled, frequencies or saved_frequencies(listings), "neighbourhood"), "neighbourhood", k)

@@ -59,3 +59,24 @@ def test_neighbourhood_keywords_pool_and_first(spark):
 def test_smallest_description_is_the_document(spark):
     docs = K.documents(corpus(spark, [(1, "b b"), (1, "a")]))
     assert docs.first().tokens == ["a"]
+
+
+def test_words_of_listings_are_not_sent_to_every_task(spark, capsys):
+    listings = corpus(spark, [(1, "a a b"), (2, "a c")])
+    assignments = spark.createDataFrame([(1, "N"), (2, "N")], "id bigint, neighbourhood string")
+    for mode in ("all", "first"):
+        K.neighbourhood_keywords(listings, assignments, mode=mode).explain()
+        plan = capsys.readouterr().out
+        # Only the vocabulary and, for pools, their sizes are small.
+        assert plan.count("BroadcastHashJoin") == (2 if mode == "all" else 1) and "SortMergeJoin" in plan
+        assert "BroadcastHashJoin [id" not in plan
+
+
+def test_large_vocabularies_are_joined_by_term(spark, capsys, monkeypatch):
+    listings = corpus(spark, [(1, "a a b"), (2, "a c"), (3, "c d")])
+    expected = sorted(K.listing_keywords(listings).collect())
+    monkeypatch.setattr(K, "BROADCAST_TERM_LIMIT", 3)
+    result = K.listing_keywords(listings)
+    result.explain()
+    assert "SortMergeJoin [term" in capsys.readouterr().out
+    assert sorted(result.collect()) == expected

@@ -127,7 +127,8 @@ SPLIT_CASES = {
 
 
 @pytest.fixture()
-def split_every_key(spark):
+def split_every_key(spark, monkeypatch):
+    monkeypatch.setattr(keywords, "BROADCAST_TERM_LIMIT", 0)
     for name in (HOT_KEY_ROWS_CONF, PAIRS_PER_TASK_CONF):
         spark.conf.set(name, "2")
     yield
