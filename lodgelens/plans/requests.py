@@ -102,7 +102,7 @@ def answer_keyword_requests(
 
     by_listing = requests.where(F.col("category") == LISTING_FLAG).select(
         "request_id", _id_text(F.col("target")).alias("id"))
-    by_listing = by_listing.join(ids.withColumn("known", F.lit(True)), "id", "left")
+    by_listing = by_listing.join(ids.withColumn("known", F.lit(True)).hint("merge"), "id", "left")
     by_name = requests.where(F.col("category") == NEIGHBOURHOOD_FLAG).select(
         "request_id", F.col("target").alias("neighbourhood"))
     by_name = by_name.join(names.withColumn("known", F.lit(True)), "neighbourhood", "left")

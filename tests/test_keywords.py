@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from lodgelens.operators import keywords as K
+from lodgelens.plans.requests import answer_keyword_requests
 
 
 def corpus(spark, rows):
@@ -80,3 +81,14 @@ def test_large_vocabularies_are_joined_by_term(spark, capsys, monkeypatch):
     result.explain()
     assert "SortMergeJoin [term" in capsys.readouterr().out
     assert sorted(result.collect()) == expected
+
+
+def test_listing_ids_are_not_sent_to_every_task_to_check_requests(spark, capsys):
+    listings = corpus(spark, [(1, "a a b"), (2, "a c")])
+    assignments = spark.createDataFrame([(1, "N"), (2, "N")], "id bigint, neighbourhood string")
+    requests = spark.createDataFrame([(1, "-l", "1"), (2, "-l", "7")], "request_id bigint, category string, target string")
+    _, rejected = answer_keyword_requests(listings, assignments, requests)
+    rejected.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [id" in plan and "BroadcastHashJoin [id" not in plan
+    assert [tuple(r) for r in rejected.collect()] == [(2, "unknown listing")]
