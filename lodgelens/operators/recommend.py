@@ -18,7 +18,9 @@ several tasks.  Each task keeps n rows per request before anything is
 shuffled; only ids with several different rows are ranked on their own first.
 Availability is a distinct (listing, date)
 table restricted to the requested dates before the join.  The same plan
-serves one anchor, a batch of requests and every listing at once.
+serves one anchor and a batch of requests.  With every listing as an anchor,
+pairs grow with the square of a city's listings; ``best_matches`` compares them in
+blocks and passes on only those that can be among an anchor's best.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ from lodgelens.functions.cleaning import amenity_tokens
 from lodgelens.functions.geo import grid_level, haversine_km, level_cell_km, with_grid_cell, with_neighbour_cells
 from lodgelens.functions.ranking import ranked
 from lodgelens.functions.skew import join_spreading_dense_keys
+from lodgelens.operators.best_matches import best_matches
 from lodgelens.operators.prepare import PREPARED_LISTINGS_SQL, SQL_UPPER_AMENITY_PUNCT
 from lodgelens.session import saved
 
@@ -189,15 +192,21 @@ def _pairs_of_few(rows: DataFrame, probe: DataFrame, open_days: DataFrame, cell_
     return with_repeat_levels(with_tokens, "tokens").withColumn("several", F.lit(True))
 
 
-def _pairs_of_many(rows: DataFrame, probe: DataFrame, open_days: DataFrame, radius_km: float | None,
-                   levels: list[int] | None, pair_join: str) -> DataFrame:
-    """Pairs of listing rows and any number of requests, joined by grid cell."""
+def _open_rows(rows: DataFrame, open_days: DataFrame) -> DataFrame:
+    """Different listing rows with every open day, their amenities as ``tokens``
+    and ``several``, whether the id has several such rows."""
     # Identical copies of a listing row can only tie with each other and an
     # id keeps one row anyway, so they collapse (map-side) before pairing.
     rows = rows.distinct().select("id", "name", "room_type", "price", "latitude", "longitude",
                                   amenity_tokens("amenities").alias("tokens"))
     several = rows.groupBy("id").agg((F.count(F.lit(1)) > 1).alias("several"))
-    candidates = with_repeat_levels(rows, "tokens").join(open_days.join(several, "id"), "id")
+    return rows.join(open_days.join(several.hint("merge"), "id").hint("merge"), "id")
+
+
+def _pairs_of_many(rows: DataFrame, probe: DataFrame, open_days: DataFrame, radius_km: float | None,
+                   levels: list[int] | None) -> DataFrame:
+    """Pairs of listing rows and any number of requests, joined by grid cell."""
+    candidates = with_repeat_levels(_open_rows(rows, open_days), "tokens")
     if levels is None:
         candidates = with_grid_cell(candidates.withColumn("level", F.lit(0)), "latitude", "longitude",
                                     max(radius_km, 1e-3))
@@ -206,12 +215,10 @@ def _pairs_of_many(rows: DataFrame, probe: DataFrame, open_days: DataFrame, radi
         candidates = with_grid_cell(candidates, "latitude", "longitude", level_cell_km(F.col("level")))
 
     # Both sides are counted per cell and dense cells split, so they are written
-    # once and read from there.  When every listing is an anchor, both are shuffled on the cell
-    # key; else the planner decides from measured sizes.
+    # once and read from there.
     cell_key = ["date", "level", "band", "cell", "room_type"]
     pairs = join_spreading_dense_keys(
-        saved(candidates, "candidates"), saved(probe, "requests"), cell_key,
-        method="merge" if pair_join == "shuffle" else None)
+        saved(candidates, "candidates"), saved(probe, "requests"), cell_key)
     return _acceptable(pairs)
 
 
@@ -222,7 +229,7 @@ def alternatives(
     radius_km: float | None = None,
     n: int | None = None,
     bounded_requests: bool = False,
-    pair_join: str = "auto",
+    every_listing: bool = False,
 ) -> DataFrame:
     """Ranked alternatives for a table of requests.
 
@@ -233,9 +240,9 @@ def alternatives(
     lets Spark cut each group to n rows before the shuffle.  Set
     ``bounded_requests`` only when the request table is known to be small
     (a few literal anchors with one radius): it is then broadcast, and listings
-    move only if one of the requests can take them; ``pair_join="shuffle"`` joins
-    requests and candidates on the cell key through a shuffle, for request
-    tables as large as the listings.
+    move only if one of the requests can take them.  ``every_listing`` is for
+    request tables as large as the listings, with one radius and one n: pairs
+    that can't be among a request's best are never written.
 
     Output: request_key, rank, listing_id, listing_name,
     number_of_common_amenities, distance, price.
@@ -273,11 +280,17 @@ def alternatives(
     ).select("id", "name", "room_type", "price", "latitude", "longitude", "amenities")
     if bounded_requests:
         pairs = _pairs_of_few(rows, probe, open_days, max(radius_km, 1e-3))
+    elif every_listing:
+        placed = asks.select("request_key", "date", "radius_km", "n", "cap", "a_lat", "a_lon", "a_tokens",
+                             F.col("a_room_type").alias("room_type"))
+        # Used twice below.
+        pairs = saved(_acceptable(best_matches(placed, _open_rows(rows, open_days), radius_km, n)), "best-matches")
     else:
-        pairs = _pairs_of_many(rows, probe, open_days, radius_km, levels, pair_join)
+        pairs = _pairs_of_many(rows, probe, open_days, radius_km, levels)
+    common = F.col("common") if every_listing else shared_amenities_by_levels("tokens", F.col("a_tokens"))
     scored = pairs.select(
         "request_key", "n", F.col("id").alias("listing_id"), F.col("name").alias("listing_name"),
-        shared_amenities_by_levels("tokens", F.col("a_tokens")).alias("number_of_common_amenities"),
+        common.alias("number_of_common_amenities"),
         "distance", "price", "several",
     )
     order = [F.col("number_of_common_amenities").desc(), F.col("listing_name").desc(),
@@ -330,7 +343,7 @@ def alternatives_for_all_listings(
     """Up to ``n`` alternatives for every distinct listing id at once."""
     ids = listings.where(F.col("id").isNotNull()).select(F.col("id").alias("anchor_id")).distinct()
     requests = _fixed_requests(ids, date, price_pct, radius_km, n)
-    out = alternatives(listings, calendar, requests, radius_km=radius_km, n=n, pair_join="shuffle")
+    out = alternatives(listings, calendar, requests, radius_km=radius_km, n=n, every_listing=True)
     return out.withColumnRenamed("request_key", "anchor_id")
 
 

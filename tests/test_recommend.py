@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions.geo import haversine_km
 from lodgelens.operators import recommend as R
+from lodgelens.operators.best_matches import best_matches
 
 LISTING_SCHEMA = "id bigint, name string, room_type string, price double, latitude double, longitude double, amenities string"
 
@@ -167,3 +169,26 @@ def test_radius_beyond_half_the_earth_finds_everything(spark):
     df = spark.createDataFrame(rows, "id bigint, latitude double, longitude double")
     got = {(r.id_a, r.id_b) for r in R.nearby_listing_pairs(df, 30000.0).collect()}
     assert got == {(a, b) for a in range(1, 5) for b in range(1, 5) if a < b}
+
+
+def test_only_pairs_that_can_be_among_the_best_are_kept(spark):
+    # Made-up listings within a few hundred metres; every fifth id has two rows.
+    words = [f"a{i}" for i in range(300)]
+    rows = [(i, f"n{i % 37}", dt.date(2016, 12, 15), "Private room", 50.0 + i % 9, 47.6 + i / 1e5, -122.3, words[i % 7:i % 290:3] * 2, i % 5 == 0)
+            for i in range(250)]
+    rows += [(i, name, day, room, price + 1, lat, lon, tokens, True) for i, name, day, room, price, lat, lon, tokens, s in rows if s]
+    candidates = spark.createDataFrame(
+        rows, "id long, name string, date date, room_type string, price double, latitude double, longitude double, tokens array<string>, several boolean")
+    asks = candidates.dropDuplicates(["id"]).selectExpr(
+        "id AS request_key", "date", "room_type", "54.0D AS cap", "latitude AS a_lat", "longitude AS a_lon", "tokens AS a_tokens")
+    kept = {(r.request_key, r.id, r.price): r.common for r in best_matches(asks, candidates, 0.2, 4).collect()}
+    assert len(kept) < 250 * 12
+    for ask in asks.collect():
+        wanted = set(ask.a_tokens)
+        near = [(sum(t in wanted for t in r[7]), r[1], py_haversine(ask.a_lat, ask.a_lon, r[5], r[6]), r[4], -r[0])
+                for r in rows if r[4] <= 54 and py_haversine(ask.a_lat, ask.a_lon, r[5], r[6]) <= 0.2]
+        best = {}
+        for row in sorted(near, reverse=True):
+            best.setdefault(row[-1], row)
+        for common, _, _, price, key in sorted(best.values(), reverse=True)[:4]:
+            assert kept[(ask.request_key, -key, price)] == common
