@@ -179,6 +179,38 @@ def test_chunk_hashes_see_all_lines_in_order():
     assert first not in [h for *_, h in hashes(f"{b}\n{a}\n{c}")]
 
 
+def test_copies_of_a_passage_have_the_same_boundary():
+    rng = random.Random(11)
+
+    def shared_boundaries(text):
+        table = pd.DataFrame({"_id": [1], "_text_hash": [2], "_text": [text]})
+        rows = next(line_chunks._chunk_hashes(iter([table])))
+        return set(rows["_boundary"][rows["_new"]])
+
+    for _ in range(200):
+        def lines(n):
+            return [" ".join(rng.choice("abcdef") for _ in range(rng.randint(0, 12))) for _ in range(n)]
+
+        passage = "\n".join([*lines(rng.randint(0, 4)), "x " * rng.randint(10, 25), "y " * 10])
+        one, other = ("\n".join([*lines(3), passage, *lines(3)]) for _ in range(2))
+        assert shared_boundaries(passage) and shared_boundaries(passage) <= shared_boundaries(one) & shared_boundaries(other)
+
+
+def test_lines_go_only_if_they_equal_earlier_ones(spark, monkeypatch):
+    real = line_chunks._chunk_hashes
+
+    def colliding(batches):
+        for rows in real(batches):
+            yield rows.assign(_chunk=b"the same", _boundary=1)
+
+    monkeypatch.setattr(line_chunks, "_chunk_hashes", colliding)
+    texts = ["\n".join(f"{x}{i} " * 20 for i in range(2)) for x in "abc"]
+    rows = [(i, text) for i, text in enumerate([*texts, texts[0].split("\n")[0]])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    result = {r.doc_id: r.text for r in line_chunks.remove_repeated_passages(docs).collect()}
+    assert result == dict(rows) | {3: ""}
+
+
 def test_search_equals_brute_force(spark, monkeypatch):
     for name, value in (("NODE_VECTORS", 60), ("PAGE_VECTORS", 8), ("ROUTING_VECTORS", 5), ("BLOCK_QUERIES", 10)):
         monkeypatch.setattr(metric_search, name, value)
