@@ -3,8 +3,9 @@
 Comparing all guests of each listing would form a square of pairs for every
 popular listing.  Guests who share n listings also share one that is not among
 the n - 1 most popular of either, since all listings are put in one order.  So
-guests meet only at their less popular listings, and what a pair shares in all
-is counted from the listings of the one who reviewed fewer.
+guests meet only where at least one of them has a less popular listing.  Each
+meeting is a shared listing; the others are among the few most popular of both,
+which the guests bring along.  So no pair has to look its listings up.
 """
 
 from __future__ import annotations
@@ -31,20 +32,24 @@ def review_rings(reviews: DataFrame, least_shared: int = SHARED_LISTINGS) -> Dat
     own = Window.partitionBy("guest")
     placed = known.withColumns({
         "place": F.row_number().over(own.orderBy(F.desc("rows"), "listing_id")), "listings": F.count(F.lit(1)).over(own)})
-    meeting = saved(placed.where(F.col("place") >= least_shared).select("guest", "listing_id", "listings"), "meeting-places")
-
-    others = meeting.select("listing_id", F.col("guest").alias("other"), F.col("listings").alias("other_listings"))
-    # The guest with fewer listings comes first, so that the fewest listings are looked up.
-    fewer = F.struct("listings", "guest") < F.struct("other_listings", "other")
-    met = join_spreading_dense_keys(meeting, others, ["listing_id"]).where(fewer).select(
-        "guest", "other", "listings", "other_listings").distinct()
-    looked_up = met.join(visits, "guest")
-    both = looked_up.join(visits.withColumnRenamed("guest", "other"), ["other", "listing_id"])
-    shared = both.groupBy("guest", "other", "listings", "other_listings").agg(F.count(F.lit(1)).alias("shared_listings"))
-    either = F.col("listings") + F.col("other_listings") - F.col("shared_listings")
+    popular = F.col("place") < least_shared
+    meeting = saved(placed.where(F.col("listings") >= least_shared).select(
+        "guest", "listing_id", "listings", popular.alias("popular"),
+        F.collect_list(F.when(popular, F.col("listing_id"))).over(own).alias("most_popular")), "meeting-places")
+
+    others = meeting.select("listing_id", *[F.col(c).alias(f"other_{c}") for c in meeting.columns if c != "listing_id"])
+    met = join_spreading_dense_keys(meeting.where("NOT popular"), others, ["listing_id"]).where(
+        F.col("other_popular") | (F.col("guest") < F.col("other_guest")))
+    # Nearly all pairs meet once, so adding up before they move would only take memory.
+    pairs = met.select(
+        F.least("guest", "other_guest").alias("guest_a"), F.greatest("guest", "other_guest").alias("guest_b"),
+        F.size(F.array_intersect("most_popular", "other_most_popular")).alias("popular"),
+        (F.col("listings") + F.col("other_listings")).alias("listings")).repartition("guest_a", "guest_b")
+    shared = pairs.groupBy("guest_a", "guest_b").agg(
+        (F.count(F.lit(1)) + F.max("popular")).alias("shared_listings"), F.max("listings").alias("listings"))
     return shared.where(F.col("shared_listings") >= least_shared).select(
-        F.least("guest", "other").alias("guest_a"), F.greatest("guest", "other").alias("guest_b"), "shared_listings",
-        (F.col("shared_listings") / either).alias("overlap"))
+        "guest_a", "guest_b", "shared_listings",
+        (F.col("shared_listings") / (F.col("listings") - F.col("shared_listings"))).alias("overlap"))
 
 
 # Reference SQL (DuckDB) used by the tests; it compares all guests of every listing.

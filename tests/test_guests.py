@@ -34,3 +34,9 @@ def test_pairs_equal_a_plain_comparison(spark):
     finally:
         spark.conf.unset(PAIRS_PER_TASK_CONF)
     assert len(result) == len(expected) > 20 and set(result) == expected
+
+
+def test_pairs_are_not_joined_with_their_listings(spark):
+    rows = [(guest, listing) for guest in range(5) for listing in range(6)]
+    plan = review_rings(reviews(spark, rows))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
