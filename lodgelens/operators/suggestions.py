@@ -14,6 +14,8 @@ popular listing are spread over several tasks.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ LEAST_GUESTS = 2
 RELATED_LISTINGS = 20
 # Guests in common that expected and seen numbers are filled up with.
 DOUBT = 10.0
+# Scores that one task adds up at most; they are held in memory.
+SCORES_PER_TASK = 4_000_000
 
 
 def related_listings(booked: DataFrame, popular: DataFrame) -> DataFrame:
@@ -70,7 +74,8 @@ def recommend_to_guests(listings: DataFrame, reviews: DataFrame, results: int =
         "guest_id", F.col("candidate").alias("listing_id"), "guests_log", "evidence", F.lit(0).alias("has"))
     # Of the listings with most guests, so many that enough are left without the guest's own.
     sizes = all_booked.groupBy("guest_id").agg(F.count(F.lit(1)).alias("own"))
-    most = (sizes.agg(F.max("own")).first()[0] or 0) + results
+    largest, bookings, guests_seen = sizes.agg(F.max("own"), F.sum("own"), F.count(F.lit(1))).first()
+    most = (largest or 0) + results
     top = popular.orderBy(F.desc("guests"), "listing_id").limit(most).withColumn(
         "place", F.row_number().over(Window.orderBy(F.desc("guests"), "listing_id")))
     places = sizes.select("guest_id", F.explode(F.sequence(F.lit(1), (F.col("own") + results).cast("int"))).alias("place"))
@@ -78,7 +83,10 @@ def recommend_to_guests(listings: DataFrame, reviews: DataFrame, results: int =
     common = places.join(F.broadcast(top), "place").select(
         "guest_id", "listing_id", F.ln("guests").alias("guests_log"), F.lit(0.0).alias("evidence"), F.lit(0).alias("has"))
     own = booked.select("guest_id", "listing_id", F.lit(0.0).alias("guests_log"), F.lit(0.0).alias("evidence"), F.lit(1).alias("has"))
-    scored = spoken.union(common).union(own).groupBy("guest_id", "listing_id").agg(
+    # A booking brings many scores, so tasks are counted by scores and not by what they read.
+    scores = (bookings or 0) * (RELATED_LISTINGS + 2) + guests_seen * results
+    tasks = max(math.ceil(scores / SCORES_PER_TASK), booked.sparkSession.sparkContext.defaultParallelism)
+    scored = spoken.union(common).union(own).repartition(tasks, "guest_id", "listing_id").groupBy("guest_id", "listing_id").agg(
         F.max("has").alias("has"), (F.max("guests_log") + F.sum("evidence")).alias("score")).where("has = 0")
     return ranked(scored, ["guest_id"], [F.desc("score"), F.col("listing_id")], results).select(
         "guest_id", "rank", "listing_id", "score")

@@ -107,3 +107,13 @@ def test_guests_get_all_that_is_left_if_little_is(spark):
     day = dt.date(2016, 1, 1)
     assert recommended(spark, [1, 2, 3, 4], [(1, 1, day), (2, 2, day), (2, 3, day)]) == {1: [2, 3], 2: [1]}
     assert recommended(spark, [1], []) == {}
+
+
+def test_scores_are_spread_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(suggestions, "SCORES_PER_TASK", 10)
+    day = dt.date(2016, 1, 1)
+    table = spark.createDataFrame([(g, g % 7, day) for g in range(50)], "reviewer_id bigint, listing_id bigint, date date")
+    known = spark.createDataFrame([(i,) for i in range(7)], "id bigint")
+    # Each of 50 bookings may bring 22 scores, and each guest 10 more.
+    plan = suggestions.recommend_to_guests(known, table)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [guest_id" in plan and ", 160" in plan
