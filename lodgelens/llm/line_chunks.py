@@ -198,6 +198,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     joined = marked.where("_may_lose").join(
         cuts.hint("merge"), marked[doc_id].cast("bigint").eqNullSafe(cuts["_cut_id"])
         & (marked["_text_hash"] == cuts["_cut_hash"]), "left")
-    shorter = joined.withColumn("_cut", cut(F.col(text), F.col("_cuts"))).select(
+    # Declared nondeterministic, so that a filter on the result doesn't cut every text a second time.
+    shorter = joined.withColumn("_cut", cut.asNondeterministic()(F.col(text), F.col("_cuts"))).select(
         *[F.col("_cut.text").alias(text) if c == text else F.col(c) for c in docs.columns], "_cut.removed_lines")
     return shorter.union(marked.where(~F.col("_may_lose")).select(*docs.columns, F.lit(0).alias("removed_lines")))

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from lodgelens.functions.components import connected_components
 from lodgelens.llm import line_chunks, metric_search, mixing, sharding, simhash
@@ -211,6 +212,15 @@ def test_lines_go_only_if_they_equal_earlier_ones(spark, monkeypatch):
     assert result == dict(rows) | {3: ""}
 
 
+def test_texts_are_cut_once_if_rows_are_chosen_by_the_result(spark):
+    # A made-up passage that stands in two documents.
+    rows = [(i, "\n".join([f"head {i}", *(f"p{j} " * 12 for j in range(3))])) for i in range(2)]
+    cut = line_chunks.remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    chosen = cut.where((F.col("removed_lines") == 0) | (F.length("text") > 0))
+    assert {r.doc_id: r.text for r in chosen.collect()} == dict(rows) | {1: "head 1"}
+    assert chosen._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_search_equals_brute_force(spark, monkeypatch):
     for name, value in (("NODE_VECTORS", 60), ("PAGE_VECTORS", 8), ("ROUTING_VECTORS", 5), ("BLOCK_QUERIES", 10)):
         monkeypatch.setattr(metric_search, name, value)
