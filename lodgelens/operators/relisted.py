@@ -1,28 +1,36 @@
 """Properties that were offered under several listing ids.
 
 Two listings are linked if they lie close together and their descriptions share
-at least half of their word triples; links chain.  Neither a crowded quarter nor a
-common phrase may pair all of its listings.  So listings meet in a grid cell only
-by triples among the rarer half of their own: texts that share half of all triples
-share one of those.  Copies of a text at one place are linked to one of them first.
+at least half of their word triples; links chain.  Neighbours meet in a grid cell
+with short sketches of their triples.  A sketch tells for each of its bits whether
+an odd number of triples falls on it, so two sketches never differ in more bits
+than their texts do in triples.  That rules out nearly all pairs, and only the
+triples of the others are compared.  Copies of a text at one place are linked to
+one of them first.
 
 Triples are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelens.functions.cleaning import description_tokens, normalized_description
 from lodgelens.functions.components import connected_components
 from lodgelens.functions.geo import haversine_km, with_grid_cell, with_neighbour_cells
-from lodgelens.functions.skew import join_spreading_dense_keys, join_spreading_hot_keys, rows_per_key
+from lodgelens.functions.skew import join_spreading_dense_keys
 from lodgelens.operators.history import listing_snapshot
 from lodgelens.session import saved
 
 RADIUS_KM = 0.3
 TRIPLE_SHARE = 0.5
+# Enough bits to tell texts of some 600 words apart; longer ones are compared by their triples more often.
+SKETCH = [f"bits{i}" for i in range(16)]
 
 
 def _triples(words: str) -> Column:
@@ -32,33 +40,45 @@ def _triples(words: str) -> Column:
         F.slice(w, 1, F.size(w) - 2), lambda first, i: F.xxhash64(first, F.get(w, i + 1), F.get(w, i + 2)))))
 
 
-def _telling_triples(texts: DataFrame) -> DataFrame:
-    """``id`` and ``triple``: of every text the rarer half of its triples and one
-    more, as far as another text has them too."""
-    triples = texts.select("id", F.size("triples").alias("n"), F.explode("triples").alias("triple"))
-    frequency = saved(rows_per_key(triples, "triple"), "triple-frequencies")
-    placed = join_spreading_hot_keys(triples, frequency, "triple", key_rows=frequency).withColumn(
-        "place", F.row_number().over(Window.partitionBy("id").orderBy("rows", "triple")))
-    return placed.where((F.col("rows") > 1) & (F.col("place") <= F.col("n") - F.ceil(F.col("n") * TRIPLE_SHARE) + 1)).select("id", "triple")
+def _with_sketch(texts: DataFrame) -> DataFrame:
+    """``texts`` with the columns of SKETCH, 64 bits each, made from ``triples``."""
+    @F.pandas_udf(", ".join(f"{name} bigint" for name in SKETCH))
+    def sketch(triples: pd.Series) -> pd.DataFrame:
+        hashes = np.concatenate([np.empty(0, np.int64), *triples])
+        text = np.repeat(np.arange(len(triples)), triples.map(len))
+        bits = np.zeros(len(triples) * len(SKETCH), np.int64)
+        np.bitwise_xor.at(bits, text * len(SKETCH) + (hashes >> 6) % len(SKETCH), np.left_shift(np.int64(1), hashes & 63))
+        return pd.DataFrame(bits.reshape(-1, len(SKETCH)), columns=SKETCH)
+
+    return texts.withColumn("sketch", sketch("triples")).select(*texts.columns, "sketch.*")
+
+
+def _may_share_enough(sketch: list[str]) -> Column:
+    """Whether two texts can share enough triples, by these columns of their sketches."""
+    differing = reduce(Column.__add__, [F.bit_count(F.col(c).bitwiseXOR(F.col(f"o_{c}"))) for c in sketch])
+    return (1 + TRIPLE_SHARE) * differing <= (1 - TRIPLE_SHARE) * (F.col("n") + F.col("o_n"))
 
 
 def _links(texts: DataFrame) -> DataFrame:
     """``a`` and ``b``, ids of different texts or places that are linked."""
-    marked = saved(_telling_triples(texts).join(texts.select("id", "latitude", "longitude"), "id"), "telling-triples")
-    others = marked.select("triple", F.col("id").alias("other"), F.col("latitude").alias("o_lat"), F.col("longitude").alias("o_lon"))
+    placed = texts.select("id", "latitude", "longitude", F.size("triples").alias("n"), *SKETCH)
+    others = placed.withColumnsRenamed({c: f"o_{c}" for c in placed.columns})
     met = join_spreading_dense_keys(
-        with_grid_cell(marked, "latitude", "longitude", RADIUS_KM),
-        with_neighbour_cells(others, "o_lat", "o_lon", RADIUS_KM, onward=True), ["band", "cell", "triple"])
+        with_grid_cell(placed, "latitude", "longitude", RADIUS_KM),
+        with_neighbour_cells(others, "o_latitude", "o_longitude", RADIUS_KM, onward=True), ["band", "cell"])
     # Listings of one cell meet in both directions, all others in one.
-    once = F.when(F.col("own_cell"), F.col("id") < F.col("other")).otherwise(F.col("id") != F.col("other"))
-    near = haversine_km(F.col("latitude"), F.col("longitude"), F.col("o_lat"), F.col("o_lon")) <= RADIUS_KM
-    pairs = met.where(once & near).select("id", "other").distinct()
-    compared = pairs.join(texts.select("id", "triples"), "id").join(
-        texts.select(F.col("id").alias("other"), F.col("triples").alias("o_triples")), "other")
+    once = F.when(F.col("own_cell"), F.col("id") < F.col("o_id")).otherwise(F.col("id") != F.col("o_id"))
+    near = haversine_km(F.col("latitude"), F.col("longitude"), F.col("o_latitude"), F.col("o_longitude")) <= RADIUS_KM
+    # A part of the sketch is enough for most pairs.
+    alike = _may_share_enough(SKETCH[:4]) & _may_share_enough(SKETCH)
+    pairs = saved(met.where(once & alike & near).select("id", "o_id").distinct(), "similar-neighbours")
+    # Each side is looked up for itself, so that texts needn't move for few pairs.
+    own = pairs.join(texts.select("id", "triples"), "id")
+    other = pairs.join(texts.select(F.col("id").alias("o_id"), F.col("triples").alias("o_triples")), "o_id")
     both = F.size(F.array_intersect("triples", "o_triples"))
     either = F.size("triples") + F.size("o_triples") - F.col("both")
-    return compared.withColumn("both", both).where(F.col("both") >= TRIPLE_SHARE * either).select(
-        F.col("id").alias("a"), F.col("other").alias("b"))
+    return own.join(other, ["id", "o_id"]).withColumn("both", both).where(F.col("both") >= TRIPLE_SHARE * either).select(
+        F.col("id").alias("a"), F.col("o_id").alias("b"))
 
 
 def relisted_properties(scrapes: DataFrame) -> DataFrame:
@@ -73,7 +93,7 @@ def relisted_properties(scrapes: DataFrame) -> DataFrame:
     comparable = latest.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & (F.size("words") >= 3))
     texts = comparable.select("id", "latitude", "longitude", _triples("words").alias("triples"))
     same = Window.partitionBy("latitude", "longitude", F.xxhash64("triples"))
-    texts = saved(texts.withColumn("first", F.min("id").over(same)), "triples")
+    texts = saved(_with_sketch(texts.withColumn("first", F.min("id").over(same))), "triples")
     copies = texts.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     linked = connected_components(copies.union(_links(texts.where("id = first"))))
     properties = saved(latest.join(linked, F.col("id") == F.col("node"), "left").select(

@@ -1,10 +1,12 @@
 """Properties under several ids.  The small rows here are made up for the tests."""
 
 import datetime as dt
+import random
 from math import asin, cos, radians, sin, sqrt
 
 from lodgelens import queries as Q
 from lodgelens.functions.cleaning import description_tokens, normalized_description
+from lodgelens.operators import relisted
 from lodgelens.operators.history import listing_snapshot
 from lodgelens.operators.relisted import relisted_properties
 from lodgelens.sources.tables import read_table
@@ -45,6 +47,33 @@ def test_links_chain_by_place_and_text(spark):
     assert relisted_properties(scrapes.limit(0)).count() == 0
 
 
+def test_a_crowded_quarter_with_common_phrases_stays_small(spark, monkeypatch):
+    rng = random.Random(3)
+    listings = []
+    for i in range(300):
+        words = [rng.choice("abcdefghijkl") for _ in range(rng.choice([3, 60, 250]))]
+        if i % 5 == 0 and i:
+            # Shares about half of its triples with an earlier listing.
+            words = rng.choice(listings)[3][:]
+            for _ in range(len(words) // rng.choice([8, 10, 12])):
+                words[rng.randrange(len(words))] = "new"
+        listings.append((i, 47.6 + rng.randrange(40) / 10_000, -122.3, words))
+    scrapes = spark.createDataFrame(
+        [(i, i, dt.datetime(2016, 6, 1), str(lat), str(lon), " ".join(words)) for i, lat, lon, words in listings],
+        "copy_id bigint, listing_id bigint, scraped_at timestamp, latitude string, longitude string, description string")
+    written = []
+
+    def counted(df, name, save=relisted.saved):
+        table = save(df, name)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(relisted, "saved", counted)
+    result = {tuple(r) for r in relisted_properties(scrapes).collect()}
+    assert result == plain_properties(listings) and any(n > 1 for *_, n in result)
+    assert sum(written) < 5 * len(listings)
+
+
 def test_properties_equal_a_plain_comparison(spark, tables):
     scrapes = read_table(spark, tables, "listing_scrapes")
     listings = [tuple(r) for r in listing_snapshot(scrapes).select(
